@@ -55,7 +55,7 @@ def employee_search(staff: DataFrame, q: str | None) -> DataFrame:
     cols = staff.select(*PUBLIC_STAFF)
     if not fragment:
         return cols.filter(F.lit(False))
-    pattern = F.lit(like_pattern(fragment))
+    pattern = like_pattern(fragment)
     match = F.col("employee_code").ilike(pattern) | F.col("full_name").ilike(pattern)
     return cols.filter(match).orderBy("employee_code").limit(SEARCH_LIMIT)
 

@@ -212,7 +212,7 @@ def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BU
     ev = events_on_local_days(punches, start, end_next, tz).filter(F.col("event_type").isin("IN", "OUT"))
     row = F.struct(F.col("event_time").alias("t"), F.col("id").alias("id"), F.col("event_type").alias("ty"))
     days = ev.groupBy("employee_id", "work_date").agg(F.max(row).alias("last_io"), F.min(row).alias("first_io"))
-    opened = days.filter(F.col("last_io.ty") == "IN")
+    opened = days.filter(F.col("last_io.ty") == "IN").select("employee_id", "work_date", "last_io")
     if start is not None and end is not None:
         opened = opened.filter(F.col("work_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end))))
     closed = (days.filter(F.col("first_io.ty") == "OUT")

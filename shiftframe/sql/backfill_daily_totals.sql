@@ -1,0 +1,36 @@
+-- Stored daily totals, one row per employee and local day, DuckDB dialect, over the whole history unless noted.
+-- Instants are UTC TIMESTAMP, durations BIGINT microseconds.
+with ev as (
+  select distinct id, employee_id, event_type, event_time,
+         cast(timezone('America/Los_Angeles', event_time) as date) as work_date
+  from punches
+), f as (
+  select *,
+    lead(event_type) over w as next_type,
+    lead(event_time) over w as next_time,
+    min(case when event_type = 'OUT' then event_time end)
+      over (w rows between 1 following and unbounded following) as next_out,
+    min(case when event_type = 'IN' then event_time end)
+      over (w rows between 1 following and unbounded following) as next_in
+  from ev
+  window w as (partition by employee_id, work_date order by event_time, id)
+), d as (
+  select employee_id, work_date,
+    timezone('UTC', min(case when event_type = 'IN' then event_time end)) as in_time,
+    timezone('UTC', max(case when event_type = 'OUT' then event_time end)) as out_time,
+    cast(coalesce(sum(case when event_type = 'IN' and next_out is not null
+                             and (next_in is null or next_out < next_in)
+                           then epoch_us(next_out) - epoch_us(event_time) end), 0) as bigint) as gross_us,
+    cast(coalesce(sum(case when event_type = 'MEAL_START' and next_type = 'MEAL_END'
+                           then epoch_us(next_time) - epoch_us(event_time) end), 0) as bigint) as meal_us,
+    cast(count(case when event_type = 'PAID10_END' then 1 end) as bigint) as paid10_count,
+    cast(coalesce(sum(case when event_type = 'PAID10_START' and next_type = 'PAID10_END'
+                           then greatest(epoch_us(next_time) - epoch_us(event_time) - 600000000, 0) end), 0) as bigint)
+      as paid10_overage_us
+  from f group by employee_id, work_date
+), dn as (
+  select *, greatest(gross_us - meal_us - paid10_overage_us, 0) as net_us from d
+)
+select dn.employee_id, s.employee_code, s.full_name, dn.work_date, dn.in_time, dn.out_time,
+       dn.gross_us, dn.meal_us, dn.paid10_count, dn.paid10_overage_us, dn.net_us
+from dn join staff s on s.id = dn.employee_id

@@ -1,0 +1,22 @@
+-- IN-to-OUT pairs counted in gross time, DuckDB dialect, over the whole history unless noted.
+-- Instants are UTC TIMESTAMP, durations BIGINT microseconds.
+with ev as (
+  select distinct id, employee_id, event_type, event_time,
+         cast(timezone('America/Los_Angeles', event_time) as date) as work_date
+  from punches
+), f as (
+  select *,
+    lead(event_type) over w as next_type,
+    lead(event_time) over w as next_time,
+    min(case when event_type = 'OUT' then (event_time, id) end)
+      over (w rows between 1 following and unbounded following) as next_out,
+    min(case when event_type = 'IN' then event_time end)
+      over (w rows between 1 following and unbounded following) as next_in
+  from ev
+  window w as (partition by employee_id, work_date order by event_time, id)
+)
+select employee_id, work_date, id as in_event_id, timezone('UTC', event_time) as in_time,
+  next_out[2] as out_event_id, timezone('UTC', next_out[1]) as out_time,
+  epoch_us(next_out[1]) - epoch_us(event_time) as duration_us
+from f
+where event_type = 'IN' and next_out is not null and (next_in is null or next_out[1] < next_in)
