@@ -268,6 +268,12 @@ def timesheet_rows(report: DataFrame) -> DataFrame:
         "work_date", "employee_code")
 
 
+def timesheet_export(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
+    """The payroll timesheet: daily report rows with durations as HH:MM:SS and in/out
+    times as local hh:mm AM/PM, columns in the export's order and headings."""
+    return timesheet_rows(daily_report(spark, tables_dir, start, end, range_tz)).drop("work_date", "employee_code")
+
+
 def write_timesheet(spark, tables_dir, out_dir: str, start, end, range_tz="UTC") -> str:
     """CSV timesheet named timesheet_{start}_to_{end}, ordered by work date and code."""
     path = os.path.join(out_dir, f"timesheet_{start}_to_{end}")
