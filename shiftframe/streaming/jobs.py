@@ -136,7 +136,7 @@ def stream_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | No
         _replace_keys(spark, fresh, out, ["employee_id", "work_date"], "work_date")
 
     _run(_source(spark, tables_dir, "punches"), handle, work)
-    return _read(spark, out, R.all_days_report(T.read_punches(spark, tables_dir), staff))
+    return _read(spark, out, R.all_days_report(T.read_punches(spark, tables_dir), staff)).select(*S.DAILY_COLUMNS)
 
 
 def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     _run(_source(spark, tables_dir, "punches"), handle, work)
     empty = SS.open_items(with_work_date(T.read_punches(spark, tables_dir)))
-    return _read(spark, out, empty)
+    return _read(spark, out, empty).select(*empty.columns)
 
 
 def _bucket(col: str) -> F.Column:
