@@ -14,6 +14,15 @@ re-evaluated for every row, quadratic in the size of a busy day.
 
 Exact repeats (rows sharing an id) are removed inside the same window: copies
 are adjacent in the ordering, so no separate de-duplication shuffle is needed.
+
+Hot employee-days (a shared badge can carry a large share of all punches) are
+not sorted in one task.  A cheap count over two columns finds the days with
+more than ``hot_day_rows`` rows.  When there are none, the plan is the single
+window above.  Otherwise only the hot days are cut into time slices of
+``slice_seconds`` and windowed per slice; the facts that cross a slice boundary
+(the next slice's first row, the first OUT / IN in any later slice) come from
+the first row of each slice, stitched back with a window over at most one
+day's slices (300 for a 25-hour day with 5-minute slices).
 """
 
 from __future__ import annotations
@@ -26,6 +35,11 @@ from shiftframe.schema import BUSINESS_TZ
 
 KEYS = ("employee_id", "work_date")
 
+# Employee-days with more rows than this are split into time slices.
+HOT_DAY_ROWS = 100_000
+# Width of a slice of a hot employee-day (at most 300 slices per 25-hour day).
+SLICE_SECONDS = 300
+
 
 def with_work_date(punches: DataFrame, tz: str = BUSINESS_TZ, col: str = "event_time") -> DataFrame:
     """Add ``work_date``, the local date of ``col`` in the business zone."""
@@ -61,15 +75,7 @@ def _first_later(event_type: str, w: Window) -> Column:
                         F.struct(F.col("event_time").alias("t"), F.col("id").alias("id")))).over(later)
 
 
-def sequence_features(events: DataFrame) -> DataFrame:
-    """One row per distinct punch with what follows it within its employee-day.
-
-    Input columns: id, employee_id, event_type, event_time, work_date.
-    Added: next_type, next_time (the immediately following row), next_out and
-    next_in (structs ``{t, id}`` of the first OUT / IN strictly after the row).
-    """
-    w = backward_window()
-    rows = drop_repeats(events, w)
+def _features(rows: DataFrame, w: Window) -> DataFrame:
     return rows.select(
         "*",
         F.lag("event_type").over(w).alias("next_type"),
@@ -79,6 +85,81 @@ def sequence_features(events: DataFrame) -> DataFrame:
     )
 
 
+def hot_days(events: DataFrame, hot_day_rows: int) -> DataFrame:
+    """(employee_id, work_date) keys with more than ``hot_day_rows`` rows.
+
+    Counted map-side first, so the shuffle carries one small row per key and task.
+    At most (rows / hot_day_rows) keys qualify, which bounds the broadcast below.
+    """
+    counts = events.select(*KEYS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > hot_day_rows).select(*KEYS)
+
+
+def _whole_days(events: DataFrame) -> DataFrame:
+    w = backward_window()
+    return _features(drop_repeats(events, w), w)
+
+
+def _sliced_days(events: DataFrame, slice_seconds: int) -> DataFrame:
+    """Features for hot days, computed per time slice and stitched across slices."""
+    keys = (*KEYS, "_slice")
+    parts = events.withColumn(
+        "_slice", F.floor(F.unix_micros("event_time") / F.lit(slice_seconds * 1_000_000)).cast("long"))
+    w = backward_window(keys)
+    feats = (_features(drop_repeats(parts, w), w)
+             .withColumn("_last", F.col("next_time").isNull())
+             .withColumn("_first", F.lead("id").over(w).isNull()))
+
+    # The first row of each slice describes the slice to the slices before it.
+    stamp = F.struct(F.col("event_time").alias("t"), F.col("id").alias("id"))
+    summary = feats.filter(F.col("_first")).select(
+        *keys,
+        F.struct(F.col("event_time").alias("t"), F.col("id").alias("id"),
+                 F.col("event_type").alias("ty")).alias("_head"),
+        F.when(F.col("event_type") == "OUT", stamp).otherwise(F.col("next_out")).alias("_head_out"),
+        F.when(F.col("event_type") == "IN", stamp).otherwise(F.col("next_in")).alias("_head_in"))
+    by_slice = Window.partitionBy(*KEYS).orderBy(F.col("_slice").desc())
+    later = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    after = summary.select(
+        *keys,
+        F.lag("_head").over(by_slice).alias("_a_head"),
+        F.min("_head_out").over(later).alias("_a_out"),
+        F.min("_head_in").over(later).alias("_a_in"))
+
+    joined = feats.join(after, list(keys), "left")
+    return joined.select(
+        *events.columns,
+        F.when(F.col("_last"), F.col("_a_head.ty")).otherwise(F.col("next_type")).alias("next_type"),
+        F.when(F.col("_last"), F.col("_a_head.t")).otherwise(F.col("next_time")).alias("next_time"),
+        F.coalesce(F.col("next_out"), F.col("_a_out")).alias("next_out"),
+        F.coalesce(F.col("next_in"), F.col("_a_in")).alias("next_in"),
+    )
+
+
+def sequence_features(events: DataFrame, hot_day_rows: int | None = HOT_DAY_ROWS,
+                      slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row per distinct punch with what follows it within its employee-day.
+
+    Input columns: id, employee_id, event_type, event_time, work_date.
+    Added: next_type, next_time (the immediately following row), next_out and
+    next_in (structs ``{t, id}`` of the first OUT / IN strictly after the row).
+
+    A small job first checks for hot employee-days (more than ``hot_day_rows``
+    rows).  Without any, the plan is a single window over whole days.  Otherwise
+    cold days keep that plan and hot days are processed per time slice.
+    ``hot_day_rows=None`` skips the check.
+    """
+    if hot_day_rows is None:
+        return _whole_days(events)
+    hot = hot_days(events, hot_day_rows)
+    if hot.isEmpty():
+        return _whole_days(events)
+    hot_keys = F.broadcast(hot)
+    cold = _whole_days(events.join(hot_keys, list(KEYS), "left_anti"))
+    warm = _sliced_days(events.join(hot_keys, list(KEYS), "left_semi"), slice_seconds)
+    return cold.unionByName(warm)
+
+
 def counts_as_pair(inclusive_tie: bool = False) -> Column:
     """An IN row whose first following OUT closes it: that OUT exists and is strictly
     earlier than the next IN after the row (or there is no later IN).  With

@@ -125,3 +125,19 @@ def test_today_totals_for_unknown_code_is_one_zero_row(spark):
     assert len(rows) == 1 and rows[0].in_time is None and rows[0].net_us == 0
     rows = R.today_totals_for_code(p, s, "001", dt.datetime(2024, 5, 1, 20)).collect()
     assert rows[0].in_time == la(2024, 5, 1, 8, 0)
+
+
+def test_hot_day_slicing_gives_the_same_features(spark, data_root):
+    import os
+    from shiftframe.operators.daily import with_row_measures, measure_aggregates
+    from shiftframe.operators.sequence import sequence_features
+    from shiftframe.sources.tables import read_punches
+    from tests.helpers import spark_rows
+    ev = R.events_in_range(read_punches(spark, os.path.join(data_root, "odd")))
+    plain = sequence_features(ev, hot_day_rows=None)
+    cols = ["id", "employee_id", "work_date", "next_type", "next_time", "next_out", "next_in"]
+    for rows, seconds in ((2, 600), (5, 60), (1, 3600 * 3)):
+        sliced = sequence_features(ev, hot_day_rows=rows, slice_seconds=seconds)
+        assert spark_rows(sliced.select(*cols)) == spark_rows(plain.select(*cols))
+    daily = lambda f: with_row_measures(f).groupBy("employee_id", "work_date").agg(*measure_aggregates())
+    assert spark_rows(daily(sequence_features(ev, 2, 600))) == spark_rows(daily(plain))
