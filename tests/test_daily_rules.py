@@ -141,3 +141,15 @@ def test_hot_day_slicing_gives_the_same_features(spark, data_root):
         assert spark_rows(sliced.select(*cols)) == spark_rows(plain.select(*cols))
     daily = lambda f: with_row_measures(f).groupBy("employee_id", "work_date").agg(*measure_aggregates())
     assert spark_rows(daily(sequence_features(ev, 2, 600))) == spark_rows(daily(plain))
+
+
+def test_audit_slicing_gives_the_same_flags(spark, data_root):
+    import os
+    from shiftframe.operators.state import audit_stored_sequences
+    from shiftframe.sources.tables import read_punches
+    from tests.helpers import spark_rows
+    ev = R.events_in_range(read_punches(spark, os.path.join(data_root, "odd")))
+    plain = spark_rows(audit_stored_sequences(ev, hot_day_rows=10**12))
+    assert plain
+    for rows, seconds in ((2, 600), (1, 60), (3, 3600 * 4)):
+        assert spark_rows(audit_stored_sequences(ev, hot_day_rows=rows, slice_seconds=seconds)) == plain
