@@ -78,21 +78,21 @@ def employee_events(punches: DataFrame, ids, lo: dt.datetime | None = None,
     employee, time, id."""
     ev = punches.select("employee_id", "id", "event_type", "event_time", "meta")
     ev = restrict_ids(ev.filter(in_instant_range("event_time", lo, hi)), ids)
-    return ev.dropDuplicates(["id"]).orderBy("employee_id", "event_time", "id")
+    return ev.distinct().orderBy("employee_id", "event_time", "id")
 
 
 def local_day_events(punches: DataFrame, day, tz: str = BUSINESS_TZ) -> DataFrame:
     """Distinct punches of one local day (23, 24 or 25 hours) for every employee."""
     cols = ("id", "employee_id", "event_type", "event_time", "kiosk_id")
     ev = events_on_local_days(punches, day, day, tz, columns=cols)
-    return ev.dropDuplicates(["id"]).select(*cols, "work_date")
+    return ev.distinct().select(*cols, "work_date")
 
 
 def day_timeline(punches: DataFrame, ids, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Admin day view: every distinct punch of the employees over local days
     [start, end] with its local ``h:mm AM`` label, ordered by employee, time, id."""
     ev = restrict_ids(events_on_local_days(punches, start, end, tz), ids)
-    return (ev.dropDuplicates(["id"])
+    return (ev.distinct()
             .select("employee_id", "work_date", "id", "event_type", "event_time",
                     short_time_label("event_time", tz).alias("time_label"))
             .orderBy("employee_id", "event_time", "id"))
@@ -101,7 +101,7 @@ def day_timeline(punches: DataFrame, ids, start=None, end=None, tz: str = BUSINE
 def admin_fix_audit(punches: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Punches changed or added by administrators (meta ``admin_fix`` is JSON true),
     with the recorded reason and fix time."""
-    fixed = punches.filter(M.admin_fix_flag("meta")).dropDuplicates(["id"])
+    fixed = punches.filter(M.admin_fix_flag("meta")).distinct()
     return fixed.select(
         "id", "employee_id", "event_type", "event_time",
         local_date("event_time", tz).alias("work_date"),

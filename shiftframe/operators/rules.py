@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftframe.functions.timezone import local_date
+from shiftframe.functions.timezone import local_date, local_days_filter
 from shiftframe.schema import BUSINESS_TZ, EVENT_TYPES, PAID_BREAKS_PER_DAY
 from shiftframe.sources.tables import distinct_rows
 
@@ -39,7 +39,7 @@ def intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
     'invalid_type' (type not exactly one of the six), 'not_found' (no staff row
     with exactly this code), 'inactive'; otherwise 'ok'.
     """
-    reqs = distinct_rows(requests, "request_id")
+    reqs = distinct_rows(requests)
     codes = staff.select("employee_code", F.col("id").alias("_staff_id"), F.col("is_active").alias("_active"))
     j = reqs.join(codes, "employee_code", "left")
     blank = lambda c: F.col(c).isNull() | (F.col(c) == "")
@@ -99,23 +99,39 @@ def step(s: Column, e: Column) -> Column:
 
 # --- chunked fold ---------------------------------------------------------------------
 
-def merged_events(requests_ok: DataFrame, stored: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Stored punches (kind 0) and requests (kind 1) in one ordering per employee-day:
-    by time, stored first at equal times, then stored id / request id."""
-    req = requests_ok.select(
-        "employee_id", "work_date", F.col("received_at").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("sid"), "request_id", F.col("event_type").alias("ty"))
+KIND_STORED, KIND_REQUEST, KIND_CHECKED_OUT = 0, 1, 2
+
+
+def merged_events(checked: DataFrame, stored: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Stored punches and requests in one ordering per employee-day: by time, stored
+    first at equal times, then stored id / request id.  Requests that failed intake
+    ride along (kind 2) so that every request leaves the fold with its decision."""
+    kind = F.when(F.col("status") == "ok", F.lit(KIND_REQUEST)).otherwise(F.lit(KIND_CHECKED_OUT))
+    req = checked.select(
+        "employee_id", "work_date", F.col("received_at").alias("t"), kind.alias("kind"),
+        F.lit(None).cast("string").alias("sid"), "request_id", F.col("event_type").alias("ty"),
+        F.col("status"))
     sto = stored.select(
-        "employee_id", "work_date", F.col("event_time").alias("t"), F.lit(0).alias("kind"),
-        F.col("id").alias("sid"), F.lit(None).cast("long").alias("request_id"), F.col("event_type").alias("ty"))
+        "employee_id", "work_date", F.col("event_time").alias("t"), F.lit(KIND_STORED).alias("kind"),
+        F.col("id").alias("sid"), F.lit(None).cast("long").alias("request_id"), F.col("event_type").alias("ty"),
+        F.lit(None).cast("string").alias("status"))
     both = req.unionByName(sto)
     return both.withColumn("chunk", F.floor(F.unix_micros("t") / F.lit(chunk_seconds * 1_000_000)))
 
 
-def decide(requests_ok: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """(request_id, accepted, rule) for every request that passed intake."""
-    ev = merged_events(requests_ok, stored, chunk_seconds)
-    item = F.struct("t", "kind", "sid", "request_id", "ty")
+def step(s: Column, e: Column) -> Column:
+    """Apply one event: stored punches always, requests only when no rule is broken."""
+    ty = e.getField("ty")
+    applies = (e.getField("kind") == KIND_STORED) | (
+        (e.getField("kind") == KIND_REQUEST) & violated(ty, s).isNull())
+    return F.when(applies, transition(ty, s)).otherwise(s)
+
+
+def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """One row per request: request_id, employee_id, event_type, received_at, work_date,
+    accepted and rule (the intake status for requests that failed intake)."""
+    ev = merged_events(checked, stored, chunk_seconds)
+    item = F.struct("t", "kind", "sid", "request_id", "ty", "status")
     chunks = ev.groupBy("employee_id", "work_date", "chunk").agg(F.array_sort(F.collect_list(item)).alias("events"))
 
     states = F.sequence(F.lit(0), F.lit(23))
@@ -136,47 +152,66 @@ def decide(requests_ok: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAU
               .select("employee_id", "work_date", F.explode("_c.starts").alias("st"))
               .select("employee_id", "work_date", F.col("st.chunk").alias("chunk"), F.col("st.s").alias("s0")))
 
-    decision_t = "array<struct<request_id:bigint,rule:string>>"
+    decision_t = "array<struct<request_id:bigint,t:timestamp,ty:string,rule:string>>"
+
+    def decision(acc_s, e):
+        rule = F.when(e.getField("kind") == KIND_CHECKED_OUT, e.getField("status")).otherwise(
+            violated(e.getField("ty"), acc_s))
+        return F.struct(e.getField("request_id").alias("request_id"), e.getField("t").alias("t"),
+                        e.getField("ty").alias("ty"), rule.alias("rule"))
+
     replay = F.aggregate(
         "events",
         F.struct(F.col("s0").alias("s"), F.array().cast(decision_t).alias("out")),
         lambda acc, e: F.struct(
             step(acc.getField("s"), e).alias("s"),
-            F.when(e.getField("kind") == 1,
-                   F.concat(acc.getField("out"), F.array(F.struct(
-                       e.getField("request_id").alias("request_id"),
-                       violated(e.getField("ty"), acc.getField("s")).alias("rule")))))
+            F.when(e.getField("kind") != KIND_STORED,
+                   F.concat(acc.getField("out"), F.array(decision(acc.getField("s"), e))))
              .otherwise(acc.getField("out")).alias("out")))
-    decided = (chunks.join(starts, ["employee_id", "work_date", "chunk"])
-               .select(F.explode(replay.getField("out")).alias("d")))
-    return decided.select(F.col("d.request_id").alias("request_id"),
+    # Requests that failed intake may have no employee: match their chunks null-safely.
+    st = starts.select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
+                       F.col("chunk").alias("_c"), "s0")
+    on = (chunks["employee_id"].eqNullSafe(st["_e"]) & (chunks["work_date"] == st["_d"])
+          & (chunks["chunk"] == st["_c"]))
+    decided = (chunks.join(st, on)
+               .select("employee_id", "work_date", F.explode(replay.getField("out")).alias("d")))
+    return decided.select(F.col("d.request_id").alias("request_id"), "employee_id",
+                          F.col("d.ty").alias("event_type"), F.col("d.t").alias("received_at"), "work_date",
                           F.col("d.rule").isNull().alias("accepted"), F.col("d.rule").alias("rule"))
 
 
+def stored_on_request_days(punches: DataFrame, checked: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Distinct stored punches of the employee-days that have requests passing intake.
+
+    The local-date range of the requests is read first (one small job) and applied
+    as literal bounds on event_time, so the scan of the punch store skips
+    everything outside it before the semi-join.
+    """
+    ok = checked.filter(F.col("status") == "ok")
+    lo, hi = ok.agg(F.min("work_date"), F.max("work_date")).first()
+    ev = punches.select("id", "employee_id", "event_type", "event_time")
+    if lo is None:
+        return ev.withColumn("work_date", F.lit(None).cast("date")).filter(F.lit(False))
+    days = ok.select("employee_id", "work_date").distinct()
+    return (ev.filter(local_days_filter("event_time", lo, hi, tz))
+            .withColumn("work_date", local_date("event_time", tz))
+            .join(days, ["employee_id", "work_date"], "left_semi")
+            .distinct())
+
+
 def validate_events(requests: DataFrame, staff: DataFrame, punches: DataFrame,
                     tz: str = BUSINESS_TZ, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Accept or reject each distinct request: intake checks first, then rules V1..V13
     per employee and local day of received_at, merged with that day's stored punches."""
     checked = intake(requests, staff).withColumn("work_date", local_date("received_at", tz))
-    ok = checked.filter(F.col("status") == "ok")
-    days = ok.select("employee_id", "work_date").distinct()
-    stored = (punches.select("id", "employee_id", "event_type", "event_time")
-              .withColumn("work_date", local_date("event_time", tz))
-              .join(days, ["employee_id", "work_date"], "left_semi")
-              .dropDuplicates(["id"]))
-    decisions = decide(ok, stored, chunk_seconds)
-    out = checked.join(decisions, "request_id", "left")
-    rule = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("rule"))
-    accepted = F.coalesce(F.col("accepted") & (F.col("status") == "ok"), F.lit(False))
-    return out.select("request_id", "employee_id", "event_type", "received_at", "work_date",
-                      accepted.alias("accepted"), rule.alias("rule"))
+    return decide(checked, stored_on_request_days(punches, checked, tz), chunk_seconds)
 
 
 def record_events(validated: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored punch rows for accepted requests: deterministic new id, event_time and
     created_at = received_at, empty kiosk id as null, meta '{}'."""
     from shiftframe.operators.staff import stable_uuid
-    kiosk = distinct_rows(requests, "request_id").select("request_id", "kiosk_id")
+    kiosk = distinct_rows(requests, ["request_id", "kiosk_id"])
     acc = validated.filter(F.col("accepted")).join(kiosk, "request_id", "left")
     return acc.select(
         "request_id", stable_uuid(F.lit("punch"), F.col("request_id")).alias("id"),

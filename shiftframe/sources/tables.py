@@ -48,10 +48,11 @@ def read_activation_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "activation_requests")
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """Collapse exact repeats.
+def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
+    """Collapse exact repeats (rows equal in every column, or in ``columns``).
 
-    The tables promise that rows sharing ``key`` are copies, so de-duplicating on
-    the key alone is exact and shuffles one column's hash instead of the whole row.
+    A DISTINCT over the projected columns is a hash aggregate without buffers: it
+    removes copies map-side before the shuffle, unlike de-duplication on a key
+    column, which keeps the other columns in sort-based aggregate buffers.
     """
-    return df.dropDuplicates([key])
+    return (df if columns is None else df.select(*columns)).distinct()

@@ -82,7 +82,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, part:
 
     Only the stored partitions the batch touches are read for the check.
     """
-    rows = rows.dropDuplicates([key]).checkpoint(eager=True)
+    rows = rows.distinct().checkpoint(eager=True)
     if _exists(spark, path):
         parts = rows.select(part).distinct()
         stored = spark.read.parquet(path).join(parts, part, "left_semi").select(key)
@@ -227,7 +227,7 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     work = _work_dir(spark, "corrections", work_dir)
     log, out, totals = (os.path.join(work, p) for p in ("fix_log", "punches", "daily_totals"))
     staff = T.read_staff(spark, tables_dir)
-    base = with_work_date(T.read_punches(spark, tables_dir).dropDuplicates(["id"]))
+    base = with_work_date(T.read_punches(spark, tables_dir).distinct())
     if not _exists(spark, out):
         _replace_partitions(base, out, "work_date")
 
