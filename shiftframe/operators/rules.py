@@ -180,19 +180,19 @@ def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_C
                           F.col("d.rule").isNull().alias("accepted"), F.col("d.rule").alias("rule"))
 
 
-def stored_on_request_days(punches: DataFrame, checked: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+def stored_on_request_days(punches: DataFrame, checked: DataFrame, requests: DataFrame,
+                           tz: str = BUSINESS_TZ) -> DataFrame:
     """Distinct stored punches of the employee-days that have requests passing intake.
 
-    The local-date range of the requests is read first (one small job) and applied
+    The local-date range of the requests (one column, one small job) is applied
     as literal bounds on event_time, so the scan of the punch store skips
     everything outside it before the semi-join.
     """
-    ok = checked.filter(F.col("status") == "ok")
-    lo, hi = ok.agg(F.min("work_date"), F.max("work_date")).first()
+    lo, hi = requests.select(local_date("received_at", tz).alias("d")).agg(F.min("d"), F.max("d")).first()
     ev = punches.select("id", "employee_id", "event_type", "event_time")
     if lo is None:
         return ev.withColumn("work_date", F.lit(None).cast("date")).filter(F.lit(False))
-    days = ok.select("employee_id", "work_date").distinct()
+    days = checked.filter(F.col("status") == "ok").select("employee_id", "work_date").distinct()
     return (ev.filter(local_days_filter("event_time", lo, hi, tz))
             .withColumn("work_date", local_date("event_time", tz))
             .join(days, ["employee_id", "work_date"], "left_semi")
@@ -204,7 +204,7 @@ def validate_events(requests: DataFrame, staff: DataFrame, punches: DataFrame,
     """Accept or reject each distinct request: intake checks first, then rules V1..V13
     per employee and local day of received_at, merged with that day's stored punches."""
     checked = intake(requests, staff).withColumn("work_date", local_date("received_at", tz))
-    return decide(checked, stored_on_request_days(punches, checked, tz), chunk_seconds)
+    return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_seconds)
 
 
 def record_events(validated: DataFrame, requests: DataFrame) -> DataFrame:
