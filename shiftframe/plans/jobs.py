@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe.functions.formats import hhmmss, local_time_label
-from shiftframe.functions.timezone import day_range_bounds
+from shiftframe.functions.timezone import day_range_bounds, to_date_value
 from shiftframe.operators import corrections as C
 from shiftframe.operators import integrity as I
 from shiftframe.operators import lookup as L
@@ -27,6 +27,7 @@ from shiftframe.operators import staff as ST
 from shiftframe.operators import state as SS
 from shiftframe.schema import (ACTIVATION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES, RULE_MESSAGES)
 from shiftframe.sources import sinks
+from shiftframe.session import ensure_checkpoint_dir
 from shiftframe.sources import tables as T
 
 # Default parameter values used when a job is run without them.
@@ -38,6 +39,16 @@ DEFAULT_SEARCH = "t00000"
 DEFAULT_CODE = "POOL-01"
 
 
+def check_range(start, end) -> tuple[dt.date, dt.date]:
+    """Both dates are required and start must not come after end."""
+    if start is None or end is None:
+        raise ValueError("start and end are required (YYYY-MM-DD)")
+    lo, hi = to_date_value(start), to_date_value(end)
+    if lo > hi:
+        raise ValueError("start must be on or before end")
+    return lo, hi
+
+
 def _staff_ids(spark, tables_dir, ids):
     return L.ids_of(T.read_staff(spark, tables_dir)) if ids is None else ids
 
@@ -276,6 +287,7 @@ def timesheet_export(spark, tables_dir, start=None, end=None, range_tz="UTC") ->
 
 def write_timesheet(spark, tables_dir, out_dir: str, start, end, range_tz="UTC") -> str:
     """CSV timesheet named timesheet_{start}_to_{end}, ordered by work date and code."""
+    start, end = check_range(start, end)
     path = os.path.join(out_dir, f"timesheet_{start}_to_{end}")
     rows = timesheet_rows(daily_report(spark, tables_dir, start, end, range_tz))
     (rows.orderBy("work_date", "employee_code").drop("work_date", "employee_code")
@@ -300,6 +312,7 @@ def run_refresh(spark, tables_dir, store_path: str, since: dt.datetime = DEFAULT
     dates = fresh.select("work_date").distinct()
     kept = (stored.join(dates, "work_date", "left_semi")
             .join(fresh.select("employee_id", "work_date"), ["employee_id", "work_date"], "left_anti"))
+    ensure_checkpoint_dir(spark)
     new_parts = kept.select(*DAILY_COLUMNS).unionByName(fresh.select(*DAILY_COLUMNS)).checkpoint(eager=True)
     sinks.write_partitioned(new_parts, store_path, "work_date", ("employee_id",))
 
@@ -325,6 +338,7 @@ def run_validate(spark, tables_dir, rejects_path: str) -> DataFrame:
 def run_record_events(spark, tables_dir, store_path: str, rejects_path: str) -> None:
     """Append accepted requests to the punch store; ids are derived from request ids,
     so a rerun after a stop appends each request at most once."""
+    ensure_checkpoint_dir(spark)
     validated = validate_events(spark, tables_dir).checkpoint(eager=True)
     rows = RU.record_events(validated, T.read_punch_requests(spark, tables_dir)).drop("request_id")
     existing = spark.read.parquet(store_path) if _exists(spark, store_path) else None

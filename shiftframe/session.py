@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -60,16 +61,41 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Make ``DataFrame.checkpoint`` write to the configured shared folder.
+
+    ``spark.checkpoint.dir`` wins; the SparkContext is pointed at it when it is
+    not yet.  ``fallback`` is used only when nothing is configured (local runs);
+    without one, an unset folder is an error rather than a silent local path.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if fallback is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
+    sc.setCheckpointDir(fallback)
     return fallback
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Settings sized to the input: enough shuffle partitions that each holds about
+    ``target_partition_bytes`` before AQE coalesces small ones (AQE can merge
+    partitions but not split them, except for skewed joins)."""
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared checkpoint folder for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -56,3 +56,16 @@ def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
     column, which keeps the other columns in sort-based aggregate buffers.
     """
     return (df if columns is None else df.select(*columns)).distinct()
+
+
+def read_json_requests(spark: SparkSession, path: str, name: str = "punch_requests") -> DataFrame:
+    """Requests delivered as JSON lines (one object per request), read with the
+    table's declared schema; fields a request omits read as null."""
+    ensure_utc(spark)
+    return spark.read.schema(S.TABLES[name]).option("mode", "PERMISSIVE").json(path)
+
+
+def stream_json_requests(spark: SparkSession, path: str, name: str = "punch_requests") -> DataFrame:
+    """The same requests as a file stream of JSON lines."""
+    ensure_utc(spark)
+    return spark.readStream.schema(S.TABLES[name]).json(path)

@@ -72,3 +72,21 @@ def test_versions_and_loads(spark, data_root, scratch_dir):
     merged = spark.read.parquet(os.path.join(scratch_dir, "staff_v2"))
     assert merged.count() == merged.select("employee_code").distinct().count()
     assert "pin_hash" in merged.columns
+
+
+def test_json_requests_and_range_check(spark, scratch_dir):
+    import pytest
+    from shiftframe.sources.tables import read_json_requests
+    path = os.path.join(scratch_dir, "requests.jsonl")
+    # made-up kiosk requests for the test
+    with open(path, "w") as fh:
+        fh.write('{"request_id": 1, "received_at": "2025-01-02T08:00:00Z", "logged_at": "2025-01-02T08:00:01Z", '
+                 '"employee_code": "001", "event_type": "IN"}\n')
+        fh.write('{"request_id": 2, "received_at": "2025-01-02T09:00:00Z", "logged_at": "2025-01-02T09:00:00Z"}\n')
+    rows = read_json_requests(spark, path).orderBy("request_id").collect()
+    assert rows[0].employee_code == "001" and rows[0].kiosk_id is None
+    assert rows[1].event_type is None
+    with pytest.raises(ValueError):
+        jobs.check_range("2024-02-01", "2024-01-01")
+    with pytest.raises(ValueError):
+        jobs.check_range(None, "2024-01-01")
