@@ -25,7 +25,8 @@ from shiftframe.operators import report as R
 from shiftframe.operators import rules as RU
 from shiftframe.operators import staff as ST
 from shiftframe.operators import state as SS
-from shiftframe.schema import (ACTIVATION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES, RULE_MESSAGES)
+from shiftframe.schema import (ACTIVATION_MESSAGES, CORRECTION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES,
+                               RULE_MESSAGES)
 from shiftframe.sources import sinks
 from shiftframe.session import ensure_checkpoint_dir
 from shiftframe.sources import tables as T
@@ -358,12 +359,40 @@ def run_apply_corrections(spark, tables_dir, out_path: str, as_of: dt.datetime =
     from shiftframe.operators.sequence import with_work_date
     sinks.write_version(with_work_date(table), out_path, "work_date")
     sinks.write_rejects(intake.filter(F.col("status") != "ok"), out_path + "_rejects", "status",
-                        {"required": "employee_id, event_type, and event_time are required",
-                         "invalid_type": "Invalid event_type", "not_found": "Employee not found",
-                         "invalid_time": "Invalid event_time"})
+                        CORRECTION_MESSAGES)
     return actions
 
 
+def run_correction_intake(spark, tables_dir, rejects_path: str) -> DataFrame:
+    """Checked corrections; the rejected ones are written with their status and message."""
+    intake = correction_intake(spark, tables_dir)
+    sinks.write_rejects(intake.filter(F.col("status") != "ok"), rejects_path, "status", CORRECTION_MESSAGES)
+    return intake
+
+
+def run_add_employees(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """New staff version with the created hires appended (PINs only as hashes); rejects
+    are written beside it with their message."""
+    staff = T.read_staff(spark, tables_dir)
+    decided = ST.decide_hires(T.read_hire_requests(spark, tables_dir), staff)
+    added = ST.new_employee_rows(decided, as_of)
+    sinks.write_version(staff.select(*added.columns).unionByName(added), out_path)
+    sinks.write_rejects(decided.filter(F.col("status") != "created").drop("pin"), out_path + "_rejects",
+                        "status", HIRE_MESSAGES)
+    return decided.drop("pin")
+
+
+def run_set_active(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """New staff version with activation changes applied and stamped; rejects beside it."""
+    staff = T.read_staff(spark, tables_dir)
+    acts = T.read_activation_requests(spark, tables_dir)
+    changes = ST.set_active(acts, staff, as_of)
+    sinks.write_version(ST.apply_activation(staff, changes), out_path)
+    bad = ST.decide_activations(acts, staff).filter(F.col("status") != "ok")
+    sinks.write_rejects(bad, out_path + "_rejects", "status", ACTIVATION_MESSAGES)
+    return changes
+
+
 def run_staff_merge(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAULT_FIX_TIME) -> None:
     staff = T.read_staff(spark, tables_dir)
     hires = T.read_hire_requests(spark, tables_dir)

@@ -108,6 +108,14 @@ RULE_MESSAGES = {
     "V13": "No active paid 10-minute break to end.",
 }
 
+# Messages for rejected correction requests.
+CORRECTION_MESSAGES = {
+    "required": "employee_id, event_type, and event_time are required",
+    "invalid_type": "Invalid event_type",
+    "not_found": "Employee not found",
+    "invalid_time": "Invalid event_time",
+}
+
 # Messages for rejected employee-table changes.
 HIRE_MESSAGES = {
     "required": "employee_code, full_name, and pin are required",

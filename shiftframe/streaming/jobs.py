@@ -109,6 +109,11 @@ def _replace_keys(spark, fresh: DataFrame, path: str, keys: list[str], part: str
     _replace_partitions(fresh, path, part)
 
 
+def _with_message(df: DataFrame, reason_col: str, messages: dict) -> DataFrame:
+    msg = F.create_map(*[x for k, v in messages.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumn("message", msg[F.col(reason_col)])
+
+
 def _punch_store(spark, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
     """Append a batch of punch rows; returns (the store, the touched employee-days)."""
     rows = with_work_date(batch)
@@ -195,7 +200,8 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """
     ensure_utc(spark)
     work = _work_dir(spark, "validate", work_dir)
-    log, out, recorded = (os.path.join(work, p) for p in ("requests", "decisions", "recorded_punches"))
+    log, out, recorded, rejects = (os.path.join(work, p) for p in
+                                   ("requests", "decisions", "recorded_punches", "rejects"))
     staff = T.read_staff(spark, tables_dir)
     stored = T.read_punches(spark, tables_dir)
 
@@ -206,6 +212,8 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
         day_log = spark.read.parquet(log).join(dates, "work_date", "left_semi").drop("work_date")
         decided = RU.validate_events(day_log, staff, stored).checkpoint(eager=True)
         _replace_partitions(decided, out, "work_date")
+        _replace_partitions(_with_message(decided.filter(~F.col("accepted")), "rule", S.RULE_MESSAGES),
+                            rejects, "work_date")
         punches = RU.record_events(decided, day_log).withColumn(
             "work_date", F.to_date(F.from_utc_timestamp("event_time", S.BUSINESS_TZ)))
         _replace_partitions(punches, recorded, "work_date")
@@ -225,7 +233,7 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """
     ensure_utc(spark)
     work = _work_dir(spark, "corrections", work_dir)
-    log, out, totals = (os.path.join(work, p) for p in ("fix_log", "punches", "daily_totals"))
+    log, out, totals, rejects = (os.path.join(work, p) for p in ("fix_log", "punches", "daily_totals", "rejects"))
     staff = T.read_staff(spark, tables_dir)
     base = with_work_date(T.read_punches(spark, tables_dir).distinct())
     if not _exists(spark, out):
@@ -235,6 +243,9 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         checked = C.correction_intake(batch, staff)
         rows = checked.withColumn("log_date", F.coalesce(F.to_date("local_time"), F.lit("1970-01-01").cast("date")))
         new = _append_new(spark, rows, log, "request_id", "log_date")
+        logged = spark.read.parquet(log).join(new.select("log_date").distinct(), "log_date", "left_semi")
+        bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
+        _replace_partitions(bad, rejects, "log_date")
         days = new.filter(F.col("status") == "ok").select(F.col("log_date").alias("work_date")).distinct()
         fixes = spark.read.parquet(log).filter(F.col("status") == "ok").join(
             days.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi").drop("log_date")

@@ -90,3 +90,20 @@ def test_json_requests_and_range_check(spark, scratch_dir):
         jobs.check_range("2024-02-01", "2024-01-01")
     with pytest.raises(ValueError):
         jobs.check_range(None, "2024-01-01")
+
+
+def test_reject_files_carry_messages(spark, data_root, scratch_dir):
+    from shiftframe import schema as S
+    checked = jobs.run_request_intake(spark, tables(data_root), os.path.join(scratch_dir, "intake_rejects"))
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "intake_rejects"))
+    assert rejects.count() == checked.filter("status != 'ok'").count()
+    assert {r.message for r in rejects.select("message").distinct().collect()} <= set(S.RULE_MESSAGES.values())
+    jobs.run_correction_intake(spark, tables(data_root), os.path.join(scratch_dir, "fix_rejects"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "fix_rejects")).filter("message is null").count() == 0
+    decided = jobs.run_add_employees(spark, tables(data_root), os.path.join(scratch_dir, "staff_hired"))
+    hired = spark.read.parquet(os.path.join(scratch_dir, "staff_hired"))
+    staff_n = spark.read.parquet(os.path.join(data_root, "sf0.001", "staff.parquet")).count()
+    assert hired.count() == staff_n + decided.filter("status = 'created'").count()
+    changes = jobs.run_set_active(spark, tables(data_root), os.path.join(scratch_dir, "staff_active"))
+    active = {r.id: r.is_active for r in spark.read.parquet(os.path.join(scratch_dir, "staff_active")).collect()}
+    assert all(active[c.id] == c.is_active for c in changes.collect())
