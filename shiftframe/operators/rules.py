@@ -22,7 +22,7 @@ chunk or by the slices of one day; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftframe.functions.timezone import local_date, local_days_filter
@@ -30,6 +30,8 @@ from shiftframe.schema import BUSINESS_TZ, EVENT_TYPES, PAID_BREAKS_PER_DAY
 from shiftframe.sources.tables import distinct_rows
 
 DEFAULT_CHUNK_SECONDS = 60
+# Largest number of events folded in one array.
+DEFAULT_CHUNK_EVENTS = 256
 
 
 def intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
@@ -127,30 +129,71 @@ def step(s: Column, e: Column) -> Column:
     return F.when(applies, transition(ty, s)).otherwise(s)
 
 
-def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def _compose(first: Column, then: Column) -> Column:
+    """Transition table of applying ``first`` and then ``then`` (tables map state s to
+    the element at position s + 1)."""
+    return F.transform(first, lambda x: F.element_at(then, x + 1))
+
+
+def identity_table() -> Column:
+    """The table that leaves every one of the 24 states unchanged."""
+    return F.sequence(F.lit(0), F.lit(23))
+
+
+def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+           chunk_events: int = DEFAULT_CHUNK_EVENTS) -> DataFrame:
     """One row per request: request_id, employee_id, event_type, received_at, work_date,
-    accepted and rule (the intake status for requests that failed intake)."""
+    accepted and rule (the intake status for requests that failed intake).
+
+    Levels of the fold, each over arrays of bounded size:
+
+    * events of one employee and time slice are ranked and cut into sub-chunks of
+      at most ``chunk_events``; each sub-chunk becomes a 24-state transition table;
+    * per slice, the sub-chunk tables are composed in order, keeping each
+      sub-chunk's prefix table (the effect of the slice's earlier sub-chunks);
+    * per employee-day, the slice tables are composed in order from the empty
+      state, giving each slice's start state (at most one per slice of a day);
+    * every sub-chunk is replayed from its start state, emitting decisions.
+    """
+    keys = ["employee_id", "work_date", "chunk"]
     ev = merged_events(checked, stored, chunk_seconds)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("t", "kind", "sid", "request_id"))
+    ev = ev.withColumn("sub", F.floor((rank - 1) / F.lit(chunk_events)))
     item = F.struct("t", "kind", "sid", "request_id", "ty", "status")
-    chunks = ev.groupBy("employee_id", "work_date", "chunk").agg(F.array_sort(F.collect_list(item)).alias("events"))
-
-    states = F.sequence(F.lit(0), F.lit(23))
-    table = F.transform(states, lambda s0: F.aggregate("events", s0, lambda s, e: step(s, e)))
-    tables = chunks.select("employee_id", "work_date", "chunk", table.alias("table"))
-
-    ordered = F.array_sort(F.collect_list(F.struct("chunk", "table")))
-    start = F.struct(F.lit(0).alias("s"),
-                     F.array().cast("array<struct<chunk:bigint,s:int>>").alias("starts"))
-    compose = F.aggregate(
-        ordered, start,
-        lambda acc, c: F.struct(
-            F.element_at(c.getField("table"), acc.getField("s") + 1).alias("s"),
-            F.concat(acc.getField("starts"),
-                     F.array(F.struct(c.getField("chunk").alias("chunk"), acc.getField("s").alias("s"))))
+    subs = (ev.groupBy(*keys, "sub").agg(F.array_sort(F.collect_list(item)).alias("events"))
+            .withColumn("table", F.transform(identity_table(), lambda s0: F.aggregate("events", s0, lambda s, e: step(s, e)))))
+
+    prefix_t = "array<struct<sub:bigint,prefix:array<int>>>"
+    within = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("sub", "table"))),
+        F.struct(identity_table().alias("acc"), F.array().cast(prefix_t).alias("prefixes")),
+        lambda a, c: F.struct(
+            _compose(a.getField("acc"), c.getField("table")).alias("acc"),
+            F.concat(a.getField("prefixes"), F.array(F.struct(c.getField("sub").alias("sub"),
+                                                              a.getField("acc").alias("prefix")))).alias("prefixes")))
+    slices = subs.groupBy(*keys).agg(within.alias("_w")).select(
+        *keys, F.col("_w.acc").alias("table"), F.col("_w.prefixes").alias("prefixes"))
+
+    across = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("chunk", "table"))),
+        F.struct(F.lit(0).alias("s"), F.array().cast("array<struct<chunk:bigint,s:int>>").alias("starts")),
+        lambda a, c: F.struct(
+            F.element_at(c.getField("table"), a.getField("s") + 1).alias("s"),
+            F.concat(a.getField("starts"),
+                     F.array(F.struct(c.getField("chunk").alias("chunk"), a.getField("s").alias("s"))))
             .alias("starts")))
-    starts = (tables.groupBy("employee_id", "work_date").agg(compose.alias("_c"))
-              .select("employee_id", "work_date", F.explode("_c.starts").alias("st"))
-              .select("employee_id", "work_date", F.col("st.chunk").alias("chunk"), F.col("st.s").alias("s0")))
+    slice_starts = (slices.groupBy("employee_id", "work_date").agg(across.alias("_c"))
+                    .select("employee_id", "work_date", F.explode("_c.starts").alias("st"))
+                    .select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
+                            F.col("st.chunk").alias("_c"), F.col("st.s").alias("_s")))
+    # Requests that failed intake may have no employee: match null-safely.
+    on = (slices["employee_id"].eqNullSafe(slice_starts["_e"]) & (slices["work_date"] == slice_starts["_d"])
+          & (slices["chunk"] == slice_starts["_c"]))
+    sub_starts = (slices.join(slice_starts, on)
+                  .select(*keys, "_s", F.explode("prefixes").alias("p"))
+                  .select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
+                          F.col("chunk").alias("_c"), F.col("p.sub").alias("_b"),
+                          F.element_at(F.col("p.prefix"), F.col("_s") + 1).alias("s0")))
 
     decision_t = "array<struct<request_id:bigint,t:timestamp,ty:string,rule:string>>"
 
@@ -168,12 +211,9 @@ def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_C
             F.when(e.getField("kind") != KIND_STORED,
                    F.concat(acc.getField("out"), F.array(decision(acc.getField("s"), e))))
              .otherwise(acc.getField("out")).alias("out")))
-    # Requests that failed intake may have no employee: match their chunks null-safely.
-    st = starts.select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
-                       F.col("chunk").alias("_c"), "s0")
-    on = (chunks["employee_id"].eqNullSafe(st["_e"]) & (chunks["work_date"] == st["_d"])
-          & (chunks["chunk"] == st["_c"]))
-    decided = (chunks.join(st, on)
+    on_sub = (subs["employee_id"].eqNullSafe(sub_starts["_e"]) & (subs["work_date"] == sub_starts["_d"])
+              & (subs["chunk"] == sub_starts["_c"]) & (subs["sub"] == sub_starts["_b"]))
+    decided = (subs.join(sub_starts, on_sub)
                .select("employee_id", "work_date", F.explode(replay.getField("out")).alias("d")))
     return decided.select(F.col("d.request_id").alias("request_id"), "employee_id",
                           F.col("d.ty").alias("event_type"), F.col("d.t").alias("received_at"), "work_date",
@@ -200,11 +240,12 @@ def stored_on_request_days(punches: DataFrame, checked: DataFrame, requests: Dat
 
 
 def validate_events(requests: DataFrame, staff: DataFrame, punches: DataFrame,
-                    tz: str = BUSINESS_TZ, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    tz: str = BUSINESS_TZ, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                    chunk_events: int = DEFAULT_CHUNK_EVENTS) -> DataFrame:
     """Accept or reject each distinct request: intake checks first, then rules V1..V13
     per employee and local day of received_at, merged with that day's stored punches."""
     checked = intake(requests, staff).withColumn("work_date", local_date("received_at", tz))
-    return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_seconds)
+    return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_seconds, chunk_events)
 
 
 def record_events(validated: DataFrame, requests: DataFrame) -> DataFrame:

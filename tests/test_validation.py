@@ -11,9 +11,9 @@ from tests.days import la, punches, requests, staff
 TYPES = ("IN", "OUT", "MEAL_START", "MEAL_END", "PAID10_START", "PAID10_END")
 
 
-def decide(spark, reqs, stored=(), chunk_seconds=60, people=(("e1", "001", "Ann", True),)):
+def decide(spark, reqs, stored=(), chunk_seconds=60, people=(("e1", "001", "Ann", True),), chunk_events=256):
     out = RU.validate_events(requests(spark, reqs), staff(spark, list(people)), punches(spark, list(stored)),
-                             chunk_seconds=chunk_seconds)
+                             chunk_seconds=chunk_seconds, chunk_events=chunk_events)
     return {r.request_id: r.rule for r in out.collect()}
 
 
@@ -118,8 +118,8 @@ def test_matches_a_sequential_fold(spark, seed):
         t = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 40))
         stored.append((f"s{n:03d}", rnd.choice(list(codes.values())), rnd.choice(TYPES), t))
     expected = brute_force(reqs, stored, codes)
-    for chunk in (30, 60, 86400 * 2):
-        assert decide(spark, reqs, stored, chunk, people) == expected
+    for chunk, events in ((30, 256), (60, 3), (86400 * 2, 1), (86400 * 2, 7)):
+        assert decide(spark, reqs, stored, chunk, people, events) == expected
 
 
 def test_record_events_appends_accepted_rows_with_defaults(spark):
