@@ -2,22 +2,22 @@
 
 A request is decided by the state of its employee's local day at the moment it
 was received: stored punches always change that state, requests only when
-accepted.  That is a fold with feedback, computed without ever gathering a
-whole employee-day in one task:
-
-1. Events (stored punches and requests) are cut into chunks of one employee,
-   one local day and a short slice of time.  The clock has 24 states (clocked,
-   meal, paid break: 2 x 2 x 2; completed paid breaks: 0, 1, 2+), so a chunk's
-   effect is a table of 24 end states, one per possible start state, computed
-   by folding the chunk's sorted events from every start state.
-2. Per employee-day the chunk tables are composed in time order, giving the
-   state at the start of each chunk.  A day has at most as many chunks as time
-   slices, whatever the number of punches.
-3. Each chunk is folded once more from its known start state, emitting the
+accepted.  That is a fold with feedback.  It is computed as a parallel prefix
+without ever gathering a whole employee-day, or even a whole minute, in one
+array.  The clock has 24 states (clocked, meal, paid break: 2 x 2 x 2;
+completed paid breaks: 0, 1, 2+), so the effect of any run of events is a
+table of 24 end states, and tables compose:
+
+1. events of one employee and time slice are ranked and cut into sub-chunks of
+   at most ``chunk_events``, each folded into its table;
+2. per slice the sub-chunk tables are composed in order, keeping each
+   sub-chunk's prefix table; per employee-day the slice tables are composed
+   from the empty state, giving each slice's start state;
+3. each sub-chunk is replayed from its exact start state, emitting the
    decision for every request in it.
 
-All three steps are Spark SQL higher-order functions over arrays bounded by a
-chunk or by the slices of one day; no Python runs per row.
+All steps are Spark SQL higher-order functions over bounded arrays; no Python
+runs per row.
 """
 
 from __future__ import annotations
