@@ -1,0 +1,44 @@
+-- Payroll timesheet rows over the whole history, DuckDB dialect: durations as
+-- HH:MM:SS (hours not truncated), in/out times as local hh:mm AM/PM, '' when absent.
+with ev as (
+  select distinct id, employee_id, event_type, event_time,
+         cast(timezone('America/Los_Angeles', event_time) as date) as work_date
+  from punches
+), f as (
+  select *,
+    lead(event_type) over w as next_type,
+    lead(event_time) over w as next_time,
+    min(case when event_type = 'OUT' then event_time end)
+      over (w rows between 1 following and unbounded following) as next_out,
+    min(case when event_type = 'IN' then event_time end)
+      over (w rows between 1 following and unbounded following) as next_in
+  from ev
+  window w as (partition by employee_id, work_date order by event_time, id)
+), d as (
+  select employee_id, work_date,
+    min(case when event_type = 'IN' then event_time end) as in_time,
+    max(case when event_type = 'OUT' then event_time end) as out_time,
+    coalesce(sum(case when event_type = 'IN' and next_out is not null and (next_in is null or next_out < next_in)
+                      then epoch_us(next_out) - epoch_us(event_time) end), 0) as gross_us,
+    coalesce(sum(case when event_type = 'MEAL_START' and next_type = 'MEAL_END'
+                      then epoch_us(next_time) - epoch_us(event_time) end), 0) as meal_us,
+    count(case when event_type = 'PAID10_END' then 1 end) as paid10_count,
+    coalesce(sum(case when event_type = 'PAID10_START' and next_type = 'PAID10_END'
+                      then greatest(epoch_us(next_time) - epoch_us(event_time) - 600000000, 0) end), 0)
+      as overage_us
+  from f group by employee_id, work_date
+), r as (
+  select d.*, s.employee_code, s.full_name,
+    greatest(gross_us - meal_us - overage_us, 0) as net_us
+  from d join staff s on s.id = d.employee_id
+)
+select employee_code as "Employee Code", full_name as "Full Name", strftime(work_date, '%Y-%m-%d') as "Work Date",
+  coalesce(strftime(timezone('America/Los_Angeles', in_time), '%I:%M %p'), '') as "In Time",
+  coalesce(strftime(timezone('America/Los_Angeles', out_time), '%I:%M %p'), '') as "Out Time",
+  printf('%02d:%02d:%02d', gross_us // 3600000000, (gross_us // 60000000) % 60, (gross_us // 1000000) % 60) as "Gross Time",
+  printf('%02d:%02d:%02d', meal_us // 3600000000, (meal_us // 60000000) % 60, (meal_us // 1000000) % 60) as "Meal Total",
+  printf('%02d:%02d:%02d', net_us // 3600000000, (net_us // 60000000) % 60, (net_us // 1000000) % 60) as "Net Worked",
+  paid10_count as "Paid 10 Count",
+  printf('%02d:%02d:%02d', overage_us // 3600000000, (overage_us // 60000000) % 60, (overage_us // 1000000) % 60)
+    as "Paid10 Overage (Unpaid)"
+from r

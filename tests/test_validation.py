@@ -132,3 +132,17 @@ def test_record_events_appends_accepted_rows_with_defaults(spark):
     assert rows[1].kiosk_id is None and rows[3].kiosk_id == "K1" and rows[1].meta == "{}"
     assert rows[1].event_time == rows[1].created_at == la(2024, 5, 1, 8, 0)
     assert rows[1].id != rows[3].id
+
+
+def test_rejection_summary_counts_rejected_requests(spark, data_root):
+    import os
+    from shiftframe.plans import jobs
+    base = os.path.join(data_root, "sf0.01")
+    rows = jobs.validate_events(spark, base).collect()
+    expected = {}
+    for r in rows:
+        if not r.accepted:
+            expected[(r.work_date, r.rule)] = expected.get((r.work_date, r.rule), 0) + 1
+    got = {(r.work_date, r.rule): r.requests for r in jobs.rejection_summary(spark, base).collect()}
+    assert got == expected
+    assert sum(1 for r in rows if r.accepted) == jobs.record_events(spark, base).count()
