@@ -35,12 +35,21 @@ from shiftframe.schema import BUSINESS_TZ
 
 KEYS = ("employee_id", "work_date")
 
-# Employee-days with more rows than this are split into time slices.
+# Employee-days with more rows than this are split into time slices
+# (session setting spark.shiftframe.hotDayRows overrides it).
 HOT_DAY_ROWS = 100_000
-# Width of a slice of a hot employee-day (at most 300 slices per 25-hour day).
+# Width of a slice of a hot employee-day, at most 300 slices per 25-hour day
+# (session setting spark.shiftframe.sliceSeconds overrides it).
 SLICE_SECONDS = 300
 
 
+def hot_day_settings(df: DataFrame) -> tuple[int, int]:
+    """Threshold and slice width, from the session when set there."""
+    conf = df.sparkSession.conf
+    return (int(conf.get("spark.shiftframe.hotDayRows", str(HOT_DAY_ROWS))),
+            int(conf.get("spark.shiftframe.sliceSeconds", str(SLICE_SECONDS))))
+
+
 def with_work_date(punches: DataFrame, tz: str = BUSINESS_TZ, col: str = "event_time") -> DataFrame:
     """Add ``work_date``, the local date of ``col`` in the business zone."""
     return punches.withColumn("work_date", local_date(col, tz))
@@ -136,8 +145,8 @@ def _sliced_days(events: DataFrame, slice_seconds: int) -> DataFrame:
     )
 
 
-def sequence_features(events: DataFrame, hot_day_rows: int | None = HOT_DAY_ROWS,
-                      slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def sequence_features(events: DataFrame, hot_day_rows: int | None | str = "session",
+                      slice_seconds: int | None = None) -> DataFrame:
     """One row per distinct punch with what follows it within its employee-day.
 
     Input columns: id, employee_id, event_type, event_time, work_date.
@@ -147,10 +156,14 @@ def sequence_features(events: DataFrame, hot_day_rows: int | None = HOT_DAY_ROWS
     A small job first checks for hot employee-days (more than ``hot_day_rows``
     rows).  Without any, the plan is a single window over whole days.  Otherwise
     cold days keep that plan and hot days are processed per time slice.
-    ``hot_day_rows=None`` skips the check.
+    ``hot_day_rows=None`` skips the check; by default the threshold and the slice
+    width come from the session settings (see :func:`hot_day_settings`).
     """
     if hot_day_rows is None:
         return _whole_days(events)
+    default_rows, default_width = hot_day_settings(events)
+    hot_day_rows = default_rows if hot_day_rows == "session" else hot_day_rows
+    slice_seconds = default_width if slice_seconds is None else slice_seconds
     hot = hot_days(events, hot_day_rows)
     if hot.isEmpty():
         return _whole_days(events)

@@ -41,10 +41,11 @@ BUCKETS = 64
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
-    if work_dir:
-        return work_dir
-    root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shiftframe-checkpoints-"))
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    """The run folder: ``work_dir`` to resume a run, else a new folder under the
+    configured checkpoint directory (a local temporary one only when none is set)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = ensure_checkpoint_dir(spark, None if configured else tempfile.mkdtemp(prefix="shiftframe-"))
+    return work_dir or os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

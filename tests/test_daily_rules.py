@@ -153,3 +153,21 @@ def test_audit_slicing_gives_the_same_flags(spark, data_root):
     assert plain
     for rows, seconds in ((2, 600), (1, 60), (3, 3600 * 4)):
         assert spark_rows(audit_stored_sequences(ev, hot_day_rows=rows, slice_seconds=seconds)) == plain
+
+
+def test_session_setting_splits_hot_days_without_changing_the_report(spark, data_root):
+    import os
+    from shiftframe.sources.tables import read_punches, read_staff
+    from tests.helpers import spark_rows
+    base = os.path.join(data_root, "sf0.001")
+    p, s = read_punches(spark, base), read_staff(spark, base)
+    plain = spark_rows(R.daily_report(p, s))
+    spark.conf.set("spark.shiftframe.hotDayRows", "3")
+    spark.conf.set("spark.shiftframe.sliceSeconds", "1800")
+    try:
+        sliced = R.daily_report(p, s)
+        assert "_slice" in sliced._jdf.queryExecution().analyzed().toString()
+        assert spark_rows(sliced) == plain
+    finally:
+        spark.conf.unset("spark.shiftframe.hotDayRows")
+        spark.conf.unset("spark.shiftframe.sliceSeconds")
