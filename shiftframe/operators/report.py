@@ -31,7 +31,6 @@ def events_in_range(punches: DataFrame, start=None, end=None, range_tz: str = "U
     ``start``/``end`` of None leave that side open (whole history).  The local
     ``work_date`` is always the business-zone date, whatever ``range_tz`` is.
     """
-    ev = punches.select(*EVENT_COLUMNS)
     lo = hi = None
     if start is not None and end is not None:
         lo, hi = day_range_bounds(start, end, range_tz)
@@ -39,15 +38,40 @@ def events_in_range(punches: DataFrame, start=None, end=None, range_tz: str = "U
         lo, _ = day_range_bounds(start, start, range_tz)
     elif end is not None:
         _, hi = day_range_bounds(end, end, range_tz)
+    first_day = None if lo is None else _local_day_of(lo, tz)
+    last_day = None if hi is None else _local_day_of(hi - dt.timedelta(microseconds=1), tz)
+    ev = prune_partitions(punches, first_day, last_day).select(*EVENT_COLUMNS)
     if lo is not None or hi is not None:
         ev = ev.filter(in_instant_range("event_time", lo, hi))
     return with_work_date(ev, tz)
 
 
+def _local_day_of(instant: dt.datetime, tz: str) -> dt.date:
+    from zoneinfo import ZoneInfo
+    return instant.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(tz)).date()
+
+
+def prune_partitions(punches: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Restrict a punch store partitioned by ``work_date`` (as the clean load writes it)
+    to the local days a query can touch, so whole partitions are skipped.
+
+    Raw tables without the column pass through unchanged; the exact filters on
+    ``event_time`` still apply either way.
+    """
+    if "work_date" not in punches.columns:
+        return punches
+    cond = F.lit(True)
+    if first_day is not None:
+        cond = cond & (F.col("work_date") >= F.lit(to_date_value(first_day)))
+    if last_day is not None:
+        cond = cond & (F.col("work_date") <= F.lit(to_date_value(last_day)))
+    return punches.filter(cond)
+
+
 def events_on_local_days(punches: DataFrame, start, end, tz: str = BUSINESS_TZ,
                          columns=EVENT_COLUMNS) -> DataFrame:
     """Punches whose business-zone date lies in [start, end] (whole local days)."""
-    ev = punches.select(*columns)
+    ev = prune_partitions(punches, start, end).select(*columns)
     if start is not None and end is not None:
         ev = ev.filter(local_days_filter("event_time", start, end, tz))
     ev = with_work_date(ev, tz)
@@ -125,7 +149,13 @@ def refresh_touched_days(punches: DataFrame, staff: DataFrame, since: dt.datetim
     window, so only those days are sorted and aggregated.
     """
     keys = touched_days(punches, since)
-    ev = with_work_date(punches.select(*EVENT_COLUMNS)).join(keys, ["employee_id", "work_date"], "left_semi")
+    if "work_date" in punches.columns:
+        # A partitioned store: join on its partition column, so Spark can prune the
+        # partitions of untouched days at run time.
+        stored = punches.join(keys, ["employee_id", "work_date"], "left_semi")
+        ev = with_work_date(stored.select(*EVENT_COLUMNS))
+    else:
+        ev = with_work_date(punches.select(*EVENT_COLUMNS)).join(keys, ["employee_id", "work_date"], "left_semi")
     return with_staff(D.daily_measures(ev), staff)
 
 

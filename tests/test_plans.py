@@ -26,3 +26,21 @@ def test_no_nested_loop_or_cartesian_joins(spark, data_root):
     for name in names:
         text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
         assert "NestedLoop" not in text and "Cartesian" not in text, name
+
+
+def test_partitioned_store_prunes_days(spark, data_root, scratch_dir):
+    from shiftframe.plans import jobs as J
+    from tests.helpers import spark_rows
+    raw = os.path.join(data_root, "sf0.01")
+    store = os.path.join(scratch_dir, "tables")
+    J.run_load_punches(spark, raw, os.path.join(store, "punches.parquet"), os.path.join(scratch_dir, "quarantine"))
+    spark.read.parquet(os.path.join(raw, "staff.parquet")).write.parquet(os.path.join(store, "staff.parquet"))
+    stored = J.daily_report(spark, store, "2024-03-09", "2024-03-11", "America/Los_Angeles")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "work_date" in plan and "PartitionFilters" in stored._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    fresh = J.daily_report(spark, raw, "2024-03-09", "2024-03-11", "America/Los_Angeles")
+    assert spark_rows(stored) == spark_rows(fresh)
+    assert spark_rows(J.open_items(spark, store, "2024-11-02", "2024-11-04")) == \
+        spark_rows(J.open_items(spark, raw, "2024-11-02", "2024-11-04"))
+    assert spark_rows(J.refresh_touched_days(spark, store)) == spark_rows(J.refresh_touched_days(spark, raw))
