@@ -241,7 +241,7 @@ def cascade_delete(spark, tables_dir, ids=None) -> DataFrame:
     """Punches remaining after deleting ``ids`` (default: every deactivated employee)."""
     staff = T.read_staff(spark, tables_dir)
     doomed = L.ids_of(staff, ~F.col("is_active")) if ids is None else ids
-    return ST.cascade_delete(T.read_punches(spark, tables_dir), doomed)
+    return ST.cascade_delete(T.read_punches(spark, tables_dir), doomed, staff)
 
 
 # --- integrity and loading ------------------------------------------------------------
@@ -407,7 +407,8 @@ def run_staff_merge(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAU
 def run_cascade_delete(spark, tables_dir, out_dir: str, ids) -> None:
     staff = T.read_staff(spark, tables_dir)
     sinks.write_version(ST.staff_without(staff, ids), os.path.join(out_dir, "staff"))
-    sinks.write_version(ST.cascade_delete(T.read_punches(spark, tables_dir), ids), os.path.join(out_dir, "punches"))
+    sinks.write_version(ST.cascade_delete(T.read_punches(spark, tables_dir), ids, staff),
+                        os.path.join(out_dir, "punches"))
 
 
 def _exists(spark, path: str) -> bool:
