@@ -171,3 +171,19 @@ def test_session_setting_splits_hot_days_without_changing_the_report(spark, data
     finally:
         spark.conf.unset("spark.shiftframe.hotDayRows")
         spark.conf.unset("spark.shiftframe.sliceSeconds")
+
+
+def test_disjoint_local_ranges_union_to_the_whole_report(spark, data_root):
+    import os
+    from shiftframe.sources.tables import read_punches, read_staff
+    from tests.helpers import spark_rows
+    base = os.path.join(data_root, "sf0.001")
+    p, s = read_punches(spark, base), read_staff(spark, base)
+    tz = "America/Los_Angeles"
+    whole = R.daily_report(p, s, "2024-01-01", "2024-12-31", tz)
+    parts = [("2024-01-01", "2024-03-10"), ("2024-03-11", "2024-11-03"), ("2024-11-04", "2024-12-31")]
+    union = None
+    for a, b in parts:
+        part = R.daily_report(p, s, a, b, tz)
+        union = part if union is None else union.unionByName(part)
+    assert spark_rows(union) == spark_rows(whole)

@@ -66,3 +66,19 @@ def test_meta_parsing_and_merge(spark):
     import json
     assert json.loads(merged) == {"admin_fix": True, "reason": "fixed", "x": {"y": [1, 2]},
                                   "fixed_at": "2025-01-20T00:00:00.000000Z"}
+
+
+def test_wall_clock_conversion_matches_zoneinfo_all_year(spark):
+    from zoneinfo import ZoneInfo
+    la = ZoneInfo("America/Los_Angeles")
+    walls = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=37 * i) for i in range(0, 14500)]
+    walls += [dt.datetime(2024, 3, 10, 2, m) for m in range(0, 60, 7)] + \
+             [dt.datetime(2024, 11, 3, 1, m) for m in range(0, 60, 7)]
+    expected = []
+    for w in walls:
+        a = w.replace(tzinfo=la, fold=0).astimezone(dt.timezone.utc)
+        b = w.replace(tzinfo=la, fold=1).astimezone(dt.timezone.utc)
+        expected.append(max(a, b).replace(tzinfo=None))   # repeated or skipped hour: standard time
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(walls)], "i int, w timestamp_ntz")
+    got = {r.i: r.t for r in df.select("i", wall_clock_to_instant("w").alias("t")).collect()}
+    assert [got[i] for i in range(len(walls))] == expected
