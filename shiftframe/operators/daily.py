@@ -99,10 +99,13 @@ def zero_filled(df: DataFrame) -> DataFrame:
     return df.fillna(0, subset=["gross_us", "meal_us", "paid10_count", "paid10_overage_us", "net_us"])
 
 
-def sum_measures(daily: DataFrame, keys: list[str], extra_first: list[str] = ()) -> DataFrame:
-    """Sum daily rows per ``keys``: number of days and each measure (net sums daily nets)."""
-    aggs = [F.first(c).alias(c) for c in extra_first]
-    aggs += [F.count(F.lit(1)).cast("long").alias("days")]
+def sum_measures(daily: DataFrame, keys: list[str], carried: list[str] = ()) -> DataFrame:
+    """Sum daily rows per ``keys``: number of days and each measure (net sums daily nets).
+
+    ``carried`` columns are determined by the keys (an employee's code); they are
+    grouped on too, which keeps the aggregation hash-based.
+    """
+    aggs = [F.count(F.lit(1)).cast("long").alias("days")]
     aggs += [F.sum(c).cast("long").alias(c) for c in
              ("gross_us", "meal_us", "paid10_count", "paid10_overage_us", "net_us")]
-    return daily.groupBy(*keys).agg(*aggs)
+    return daily.groupBy(*keys, *carried).agg(*aggs)
