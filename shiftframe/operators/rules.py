@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shiftframe.functions.timezone import local_date, local_days_filter
 from shiftframe.schema import BUSINESS_TZ, EVENT_TYPES, PAID_BREAKS_PER_DAY
+from shiftframe.session import materialize
 from shiftframe.sources.tables import distinct_rows
 
 DEFAULT_CHUNK_SECONDS = 60
@@ -160,8 +161,9 @@ def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_C
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("t", "kind", "sid", "request_id"))
     ev = ev.withColumn("sub", F.floor((rank - 1) / F.lit(chunk_events)))
     item = F.struct("t", "kind", "sid", "request_id", "ty", "status")
-    subs = (ev.groupBy(*keys, "sub").agg(F.array_sort(F.collect_list(item)).alias("events"))
-            .withColumn("table", F.transform(identity_table(), lambda s0: F.aggregate("events", s0, lambda s, e: step(s, e)))))
+    subs = materialize(
+        ev.groupBy(*keys, "sub").agg(F.array_sort(F.collect_list(item)).alias("events"))
+        .withColumn("table", F.transform(identity_table(), lambda s0: F.aggregate("events", s0, lambda s, e: step(s, e)))))
 
     prefix_t = "array<struct<sub:bigint,prefix:array<int>>>"
     within = F.aggregate(
@@ -171,8 +173,8 @@ def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_C
             _compose(a.getField("acc"), c.getField("table")).alias("acc"),
             F.concat(a.getField("prefixes"), F.array(F.struct(c.getField("sub").alias("sub"),
                                                               a.getField("acc").alias("prefix")))).alias("prefixes")))
-    slices = subs.groupBy(*keys).agg(within.alias("_w")).select(
-        *keys, F.col("_w.acc").alias("table"), F.col("_w.prefixes").alias("prefixes"))
+    slices = materialize(subs.groupBy(*keys).agg(within.alias("_w")).select(
+        *keys, F.col("_w.acc").alias("table"), F.col("_w.prefixes").alias("prefixes")))
 
     across = F.aggregate(
         F.array_sort(F.collect_list(F.struct("chunk", "table"))),
@@ -244,7 +246,7 @@ def validate_events(requests: DataFrame, staff: DataFrame, punches: DataFrame,
                     chunk_events: int = DEFAULT_CHUNK_EVENTS) -> DataFrame:
     """Accept or reject each distinct request: intake checks first, then rules V1..V13
     per employee and local day of received_at, merged with that day's stored punches."""
-    checked = intake(requests, staff).withColumn("work_date", local_date("received_at", tz))
+    checked = materialize(intake(requests, staff).withColumn("work_date", local_date("received_at", tz)))
     return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_seconds, chunk_events)
 
 

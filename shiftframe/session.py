@@ -9,9 +9,10 @@ follow the runtime sizes.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -83,6 +84,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return fallback
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several later steps (a prefix
+    computation and the join back to its rows): without it Spark would rerun
+    the whole upstream, scans and shuffles included, once per consumer.  The
+    files go to ``spark.checkpoint.dir``; only when that is unset (a local run)
+    is a temporary folder used.
+    """
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ensure_checkpoint_dir(spark, None if configured else tempfile.mkdtemp(prefix="shiftframe-"))
+    return df.checkpoint(eager=True)
+
+
 def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
     """Settings sized to the input: enough shuffle partitions that each holds about
     ``target_partition_bytes`` before AQE coalesces small ones (AQE can merge
