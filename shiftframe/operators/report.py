@@ -252,3 +252,31 @@ def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BU
         F.col("last_io.t").alias("in_time"),
         F.col("first_io.t").alias("out_time"),
         micros_between(F.col("first_io.t"), F.col("last_io.t")).alias("span_us"))
+
+
+def hourly_staffing(punches: DataFrame, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Staffing curve: per local work day and hour, how many employees were on the
+    clock (worked a positive time in that hour) and how much time they worked.
+
+    Worked time is the IN-to-OUT pairs that count toward gross time.  Hours are
+    cut at UTC hour boundaries, which are the business zone's hour boundaries
+    too (its offsets are whole hours), so every bucket lasts exactly 60 minutes;
+    the repeated autumn hour appears as two rows with the same local_hour.  A
+    pair lies within one local day, so it spans at most 26 buckets.
+    """
+    from shiftframe.operators.daily import shift_pairs
+    pairs = shift_pairs(events_on_local_days(punches, start, end, tz))
+    hour = F.expr("INTERVAL 1 HOUR")
+    buckets = F.sequence(F.date_trunc("hour", F.col("in_time")),
+                         F.date_trunc("hour", F.col("out_time") - F.expr("INTERVAL 1 MICROSECOND")), hour)
+    cut = (pairs.filter(F.col("out_time") > F.col("in_time"))
+           .select("employee_id", "work_date", "in_time", "out_time", F.explode(buckets).alias("hour_start")))
+    overlap = micros_between(F.least(F.col("out_time"), F.col("hour_start") + hour),
+                             F.greatest(F.col("in_time"), F.col("hour_start")))
+    per_employee = (cut.groupBy("work_date", "hour_start", "employee_id")
+                    .agg(F.sum(overlap).alias("_us")))
+    return (per_employee.groupBy("work_date", "hour_start")
+            .agg(F.count(F.lit(1)).cast("long").alias("employees"), F.sum("_us").cast("long").alias("worked_us"))
+            .select("work_date", "hour_start",
+                    F.hour(F.from_utc_timestamp("hour_start", tz)).alias("local_hour"),
+                    "employees", "worked_us"))

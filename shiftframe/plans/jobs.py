@@ -103,6 +103,10 @@ def today_totals_for_code(spark, tables_dir, code: str = DEFAULT_CODE, as_of: dt
     return R.today_totals_for_code(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), code, as_of)
 
 
+def hourly_staffing(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return R.hourly_staffing(T.read_punches(spark, tables_dir), start, end)
+
+
 def daily_headcount(spark, tables_dir) -> DataFrame:
     return R.daily_headcount(T.read_punches(spark, tables_dir))
 

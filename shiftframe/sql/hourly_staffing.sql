@@ -1,0 +1,30 @@
+-- Staffing curve per local work day and UTC-aligned hour over the whole history, DuckDB dialect.
+-- Instants are UTC TIMESTAMP, worked time BIGINT microseconds.
+with ev as (
+  select distinct id, employee_id, event_type, timezone('UTC', event_time) as t,
+         cast(timezone('America/Los_Angeles', event_time) as date) as work_date
+  from punches
+), f as (
+  select *,
+    min(case when event_type = 'OUT' then t end)
+      over (w rows between 1 following and unbounded following) as next_out,
+    min(case when event_type = 'IN' then t end)
+      over (w rows between 1 following and unbounded following) as next_in
+  from ev
+  window w as (partition by employee_id, work_date order by t, id)
+), pairs as (
+  select employee_id, work_date, t as in_t, next_out as out_t
+  from f
+  where event_type = 'IN' and next_out is not null and (next_in is null or next_out < next_in) and next_out > t
+), b as (
+  select employee_id, work_date, in_t, out_t,
+    unnest(generate_series(date_trunc('hour', in_t), date_trunc('hour', out_t - interval 1 microsecond),
+                           interval 1 hour)) as hour_start
+  from pairs
+)
+select work_date, hour_start,
+  hour(timezone('America/Los_Angeles', timezone('UTC', hour_start))) as local_hour,
+  count(distinct employee_id) as employees,
+  cast(sum(epoch_us(least(out_t, hour_start + interval 1 hour)) - epoch_us(greatest(in_t, hour_start))) as bigint)
+    as worked_us
+from b group by work_date, hour_start
