@@ -43,6 +43,20 @@ HOT_DAY_ROWS = 100_000
 SLICE_SECONDS = 300
 
 
+# Hot-day keys are broadcast to the scan tasks only up to this many keys
+# (about 50 bytes each); beyond it Spark joins them with a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def hot_key_join_side(hot: DataFrame) -> DataFrame | None:
+    """The hot keys ready to join: None when there are none, broadcast when their
+    counted number is within MAX_BROADCAST_KEYS, otherwise left to a shuffle join."""
+    n = hot.count()
+    if n == 0:
+        return None
+    return F.broadcast(hot) if n <= MAX_BROADCAST_KEYS else hot
+
+
 def hot_day_settings(df: DataFrame) -> tuple[int, int]:
     """Threshold and slice width, from the session when set there."""
     conf = df.sparkSession.conf
@@ -98,7 +112,8 @@ def hot_days(events: DataFrame, hot_day_rows: int) -> DataFrame:
     """(employee_id, work_date) keys with more than ``hot_day_rows`` rows.
 
     Counted map-side first, so the shuffle carries one small row per key and task.
-    At most (rows / hot_day_rows) keys qualify, which bounds the broadcast below.
+    At most (rows / hot_day_rows) keys qualify; they are counted before any
+    broadcast (see :func:`hot_key_join_side`).
     """
     counts = events.select(*KEYS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") > hot_day_rows).select(*KEYS)
@@ -164,10 +179,9 @@ def sequence_features(events: DataFrame, hot_day_rows: int | None | str = "sessi
     default_rows, default_width = hot_day_settings(events)
     hot_day_rows = default_rows if hot_day_rows == "session" else hot_day_rows
     slice_seconds = default_width if slice_seconds is None else slice_seconds
-    hot = hot_days(events, hot_day_rows)
-    if hot.isEmpty():
+    hot_keys = hot_key_join_side(hot_days(events, hot_day_rows))
+    if hot_keys is None:
         return _whole_days(events)
-    hot_keys = F.broadcast(hot)
     cold = _whole_days(events.join(hot_keys, list(KEYS), "left_anti"))
     warm = _sliced_days(events.join(hot_keys, list(KEYS), "left_semi"), slice_seconds)
     return cold.unionByName(warm)

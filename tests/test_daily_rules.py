@@ -213,3 +213,15 @@ def test_hourly_staffing_on_the_long_day(spark):
             ("b", "e1", "OUT", dt.datetime(2024, 11, 3, 10, 15))]  # 02:15 PST
     got = sorted((r.local_hour, r.worked_us) for r in R.hourly_staffing(punches(spark, rows)).collect())
     assert got == [(1, 30 * MIN), (1, 60 * MIN), (2, 15 * MIN)]
+
+
+def test_many_hot_days_fall_back_to_a_shuffle_join(spark, data_root, monkeypatch):
+    import os
+    from shiftframe.operators import sequence as SQ
+    from shiftframe.sources.tables import read_punches
+    from tests.helpers import spark_rows
+    ev = R.events_in_range(read_punches(spark, os.path.join(data_root, "sf0.001")))
+    cols = ["id", "next_type", "next_time", "next_out", "next_in"]
+    plain = spark_rows(SQ.sequence_features(ev, hot_day_rows=None).select(*cols))
+    monkeypatch.setattr(SQ, "MAX_BROADCAST_KEYS", 1)
+    assert spark_rows(SQ.sequence_features(ev, hot_day_rows=2, slice_seconds=600).select(*cols)) == plain
