@@ -234,11 +234,14 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """
     ensure_utc(spark)
     work = _work_dir(spark, "corrections", work_dir)
-    log, out, totals, rejects = (os.path.join(work, p) for p in ("fix_log", "punches", "daily_totals", "rejects"))
+    log, out, totals, rejects, originals = (os.path.join(work, p) for p in
+                                            ("fix_log", "punches", "daily_totals", "rejects", "originals"))
     staff = T.read_staff(spark, tables_dir)
-    base = with_work_date(T.read_punches(spark, tables_dir).distinct())
     if not _exists(spark, out):
-        _replace_partitions(base, out, "work_date")
+        # The original punches, written once by local day: batches read only the
+        # partitions of the days they rebuild.
+        _replace_partitions(with_work_date(T.read_punches(spark, tables_dir).distinct()), originals, "work_date")
+        _replace_partitions(spark.read.parquet(originals), out, "work_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = C.correction_intake(batch, staff)
@@ -250,7 +253,7 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         days = new.filter(F.col("status") == "ok").select(F.col("log_date").alias("work_date")).distinct()
         fixes = spark.read.parquet(log).filter(F.col("status") == "ok").join(
             days.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi").drop("log_date")
-        day_rows = base.join(days, "work_date", "left_semi").drop("work_date")
+        day_rows = spark.read.parquet(originals).join(days, "work_date", "left_semi").drop("work_date")
         table, _ = C.apply_corrections(day_rows, fixes, "submitted_at")
         fresh = with_work_date(table)
         _replace_partitions(fresh, out, "work_date")
