@@ -52,6 +52,9 @@ def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A file stream over one table (a Parquet folder, or a single file in ``tables_dir``)."""
     path = T.table_path(tables_dir, name)
     reader = spark.readStream.schema(S.TABLES[name])
+    per_trigger = spark.conf.get("spark.shiftframe.maxFilesPerTrigger", None)
+    if per_trigger:
+        reader = reader.option("maxFilesPerTrigger", per_trigger)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -177,10 +180,16 @@ def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         punches, touched = _punch_store(spark, batch, store)
-        who = touched.select("employee_id").distinct()
-        latest = (punches.join(who, "employee_id", "left_semi").groupBy("employee_id")
+        # The store only grows, so an employee's latest day is the later of the day
+        # on the board and the days this batch touched.
+        shown = (spark.read.parquet(out).select("employee_id", "work_date")
+                 .join(touched.select("employee_id").distinct(), "employee_id", "left_semi")
+                 if _exists(spark, out) else touched.limit(0))
+        latest = (touched.unionByName(shown).groupBy("employee_id")
                   .agg(F.max("work_date").alias("work_date")))
-        day = punches.join(latest, ["employee_id", "work_date"], "left_semi")
+        dates = latest.select("work_date").distinct()
+        day = (punches.join(dates, "work_date", "left_semi")
+               .join(latest, ["employee_id", "work_date"], "left_semi"))
         state = SS.end_of_day_state(day)
         fresh = state.select("employee_id", "work_date", "clocked_in", "meal_active", "paid10_active",
                              "paid10_completed", SS.status_label().alias("status"),

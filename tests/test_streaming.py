@@ -56,3 +56,37 @@ def test_status_board_matches_latest_day_fold(spark, data_root, scratch_dir):
                             "paid10_completed", SS.status_label().alias("status"), "last_event_type",
                             "last_event_time")
     assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
+    """Rows arrive in three files, newest days first, so later batches carry late
+    rows for past days; the maintained tables still equal the batch jobs."""
+    import shutil
+    from pyspark.sql import functions as F
+    src = tables(data_root)
+    split = os.path.join(scratch_dir, "tables")
+    os.makedirs(split)
+    for name in ("staff", "punch_requests"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(split, f"{name}.parquet"))
+    punches = spark.read.parquet(os.path.join(src, "punches.parquet"))
+    requests = spark.read.parquet(os.path.join(src, "punch_requests.parquet"))
+    for i, cond in enumerate([F.month("event_time") >= 9, F.month("event_time").between(5, 8),
+                              F.month("event_time") <= 4]):
+        punches.filter(cond).coalesce(1).write.mode("append").parquet(os.path.join(split, "punches.parquet"))
+    os.remove(os.path.join(split, "punch_requests.parquet"))
+    for cond in [F.col("request_id") % 3 == 2, F.col("request_id") % 3 == 0, F.col("request_id") % 3 == 1]:
+        requests.filter(cond).coalesce(1).write.mode("append").parquet(
+            os.path.join(split, "punch_requests.parquet"))
+    spark.conf.set("spark.shiftframe.maxFilesPerTrigger", "1")
+    try:
+        totals = STR.stream_daily_totals(spark, split, os.path.join(scratch_dir, "t"))
+        assert spark_rows(totals) == spark_rows(jobs.backfill_daily_totals(spark, src))
+        status = STR.stream_today_status(spark, split, os.path.join(scratch_dir, "s"))
+        latest = {r.employee_id: r.work_date for r in status.collect()}
+        expected = {r.employee_id: r.d for r in jobs.backfill_daily_totals(spark, src)
+                    .groupBy("employee_id").agg(F.max("work_date").alias("d")).collect()}
+        assert latest == expected
+        decided = STR.stream_validate(spark, split, os.path.join(scratch_dir, "v"))
+        assert spark_rows(decided) == spark_rows(jobs.validate_events(spark, src))
+    finally:
+        spark.conf.unset("spark.shiftframe.maxFilesPerTrigger")
