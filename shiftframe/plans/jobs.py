@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe.functions.formats import hhmmss, local_time_label
-from shiftframe.functions.timezone import day_range_bounds, to_date_value
+from shiftframe.functions.timezone import day_range_bounds, local_date, to_date_value
 from shiftframe.operators import corrections as C
 from shiftframe.operators import integrity as I
 from shiftframe.operators import lookup as L
@@ -28,7 +28,7 @@ from shiftframe.operators import state as SS
 from shiftframe.schema import (ACTIVATION_MESSAGES, CORRECTION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES,
                                RULE_MESSAGES)
 from shiftframe.sources import sinks
-from shiftframe.session import ensure_checkpoint_dir
+from shiftframe.session import materialize
 from shiftframe.sources import tables as T
 
 # Default parameter values used when a job is run without them.
@@ -296,7 +296,7 @@ def write_timesheet(spark, tables_dir, out_dir: str, start, end, range_tz="UTC")
     path = os.path.join(out_dir, f"timesheet_{start}_to_{end}")
     rows = timesheet_rows(daily_report(spark, tables_dir, start, end, range_tz))
     (rows.orderBy("work_date", "employee_code").drop("work_date", "employee_code")
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True).csv(path))
     return path
 
 
@@ -317,15 +317,15 @@ def run_refresh(spark, tables_dir, store_path: str, since: dt.datetime = DEFAULT
     dates = fresh.select("work_date").distinct()
     kept = (stored.join(dates, "work_date", "left_semi")
             .join(fresh.select("employee_id", "work_date"), ["employee_id", "work_date"], "left_anti"))
-    ensure_checkpoint_dir(spark)
-    new_parts = kept.select(*DAILY_COLUMNS).unionByName(fresh.select(*DAILY_COLUMNS)).checkpoint(eager=True)
+    new_parts = materialize(kept.select(*DAILY_COLUMNS).unionByName(fresh.select(*DAILY_COLUMNS)))
     sinks.write_partitioned(new_parts, store_path, "work_date", ("employee_id",))
 
 
 def run_load_punches(spark, tables_dir, store_path: str, quarantine_path: str) -> None:
     clean, quarantine = I.load_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
     sinks.write_partitioned(clean, store_path, "work_date", ("employee_id", "event_time"))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantined = quarantine.withColumn("work_date", local_date("event_time"))
+    sinks.write_partitioned(quarantined, quarantine_path, "work_date")
 
 
 def run_request_intake(spark, tables_dir, rejects_path: str) -> DataFrame:
@@ -343,12 +343,11 @@ def run_validate(spark, tables_dir, rejects_path: str) -> DataFrame:
 def run_record_events(spark, tables_dir, store_path: str, rejects_path: str) -> None:
     """Append accepted requests to the punch store; ids are derived from request ids,
     so a rerun after a stop appends each request at most once."""
-    ensure_checkpoint_dir(spark)
-    validated = validate_events(spark, tables_dir).checkpoint(eager=True)
+    validated = materialize(validate_events(spark, tables_dir))
     rows = RU.record_events(validated, T.read_punch_requests(spark, tables_dir)).drop("request_id")
     existing = spark.read.parquet(store_path) if _exists(spark, store_path) else None
     sinks.append_rows(rows, store_path, "id", existing)
-    sinks.write_rejects(validated.filter(~F.col("accepted")), rejects_path, "rule", RULE_MESSAGES)
+    sinks.write_rejects(validated.filter(~F.col("accepted")), rejects_path, "rule", RULE_MESSAGES, "work_date")
 
 
 def run_apply_corrections(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAULT_FIX_TIME,

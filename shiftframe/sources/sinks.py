@@ -1,8 +1,10 @@
 """Writers: partitioned Parquet stores, JSON report rows and CSV timesheets.
 
-Stores are written as new versions (a new path) or by dynamic partition
-overwrite, so rerunning a job after a failure replaces partitions instead of
-appending duplicates.
+Rerunnable stores are written by dynamic partition overwrite: a rerun after a
+failure replaces exactly the partitions it writes, never duplicating rows and
+never touching other partitions.  One-shot outputs (a new version of a table,
+an export, a reject file) go to a path that must not exist yet, so nothing a
+caller already has there is ever removed.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "work_date"
 
 
 def write_version(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Write a complete new version of a table at ``path`` (never over the input)."""
-    writer = df.write.mode("overwrite")
+    """Write a complete new version of a table at ``path``, which must not exist yet
+    (never in place over the input)."""
+    writer = df.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
@@ -42,11 +45,21 @@ def append_rows(df: DataFrame, path: str, key: str, existing: DataFrame | None =
 
 
 def write_json_ordered(df: DataFrame, path: str, order_cols: tuple[str, ...]) -> None:
-    """Write rows as JSON lines in a global order (range-partitioned sort, no single task)."""
-    df.orderBy(*order_cols).write.mode("overwrite").json(path)
+    """Write rows as JSON lines in a global order (range-partitioned sort, no single task)
+    to a new path."""
+    df.orderBy(*order_cols).write.mode("errorifexists").json(path)
 
 
-def write_rejects(df: DataFrame, path: str, reason_col: str, messages: dict[str, str]) -> None:
-    """Write rejected rows with their reason and the message text shown for it."""
+def write_rejects(df: DataFrame, path: str, reason_col: str, messages: dict[str, str],
+                  partition_col: str | None = None) -> None:
+    """Write rejected rows with their reason and the message text shown for it.
+
+    With ``partition_col`` the file is a rerunnable store (partitions replaced);
+    otherwise ``path`` must be new.
+    """
     msg = F.create_map(*[x for k, v in messages.items() for x in (F.lit(k), F.lit(v))])
-    df.withColumn("message", msg[F.col(reason_col)]).write.mode("overwrite").parquet(path)
+    rows = df.withColumn("message", msg[F.col(reason_col)])
+    if partition_col:
+        write_partitioned(rows, path, partition_col)
+    else:
+        rows.write.mode("errorifexists").parquet(path)

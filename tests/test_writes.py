@@ -107,3 +107,11 @@ def test_reject_files_carry_messages(spark, data_root, scratch_dir):
     changes = jobs.run_set_active(spark, tables(data_root), os.path.join(scratch_dir, "staff_active"))
     active = {r.id: r.is_active for r in spark.read.parquet(os.path.join(scratch_dir, "staff_active")).collect()}
     assert all(active[c.id] == c.is_active for c in changes.collect())
+
+
+def test_one_shot_outputs_never_replace_existing_paths(spark, data_root, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+    jobs.write_timesheet(spark, tables(data_root), scratch_dir, "2024-03-01", "2024-03-02")
+    with pytest.raises(AnalysisException):
+        jobs.write_timesheet(spark, tables(data_root), scratch_dir, "2024-03-01", "2024-03-02")
