@@ -146,3 +146,32 @@ def test_rejection_summary_counts_rejected_requests(spark, data_root):
     got = {(r.work_date, r.rule): r.requests for r in jobs.rejection_summary(spark, base).collect()}
     assert got == expected
     assert sum(1 for r in rows if r.accepted) == jobs.record_events(spark, base).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tables_match_a_sequential_fold(spark, data_root, scale):
+    import os
+    from shiftframe.sources.tables import read_punch_requests, read_punches, read_staff
+    base = os.path.join(data_root, scale)
+    reqs = {tuple(r) for r in read_punch_requests(spark, base).collect()}
+    staff_rows = read_staff(spark, base).collect()
+    by_code = {r.employee_code: r for r in staff_rows}
+    expected, passing = {}, []
+    for rid, received, _, code, ty, _ in reqs:
+        if not code or not ty:
+            expected[rid] = "required"
+        elif ty not in TYPES:
+            expected[rid] = "invalid_type"
+        elif code not in by_code:
+            expected[rid] = "not_found"
+        elif not by_code[code].is_active:
+            expected[rid] = "inactive"
+        else:
+            passing.append((rid, received, code, ty))
+    codes = {c: r.id for c, r in by_code.items()}
+    stored = [(r.id, r.employee_id, r.event_type, r.event_time)
+              for r in read_punches(spark, base).distinct().collect()]
+    expected.update(brute_force(passing, stored, codes))
+    got = {r.request_id: r.rule for r in RU.validate_events(
+        read_punch_requests(spark, base), read_staff(spark, base), read_punches(spark, base)).collect()}
+    assert got == expected
