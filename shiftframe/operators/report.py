@@ -118,19 +118,26 @@ def all_days_report(punches: DataFrame, staff: DataFrame) -> DataFrame:
     return with_staff(D.daily_measures(events_in_range(punches)), staff)
 
 
+def _with_code(totals: DataFrame, staff: DataFrame) -> DataFrame:
+    """Attach employee_code after summing: the inner join keeps employees in staff,
+    as the daily report does, but on far fewer rows."""
+    codes = staff.select(F.col("id").alias("employee_id"), "employee_code")
+    return totals.join(codes, "employee_id", "inner")
+
+
 def period_totals(punches: DataFrame, staff: DataFrame, start=None, end=None,
                   range_tz: str = "UTC") -> DataFrame:
     """Payroll totals per employee over a date range (net is the sum of daily nets)."""
-    daily = daily_report(punches, staff, start, end, range_tz)
-    return D.sum_measures(daily, ["employee_id"], ["employee_code"]).select(
+    daily = D.daily_measures(events_in_range(punches, start, end, range_tz))
+    return _with_code(D.sum_measures(daily, ["employee_id"]), staff).select(
         "employee_id", "employee_code", "days", "gross_us", "meal_us", "paid10_count",
         "paid10_overage_us", "net_us")
 
 
 def weekly_totals(punches: DataFrame, staff: DataFrame) -> DataFrame:
     """Per employee and Monday-to-Sunday local week, sums of the daily measures."""
-    daily = all_days_report(punches, staff).withColumn("week_start", week_start("work_date"))
-    return D.sum_measures(daily, ["employee_id", "week_start"], ["employee_code"]).select(
+    daily = D.daily_measures(events_in_range(punches)).withColumn("week_start", week_start("work_date"))
+    return _with_code(D.sum_measures(daily, ["employee_id", "week_start"]), staff).select(
         "employee_id", "employee_code", "week_start", "days", "gross_us", "meal_us",
         "paid10_count", "paid10_overage_us", "net_us")
 
