@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from shiftframe.session import build_session
+from shiftframe.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -17,11 +17,11 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "shiftframe-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # Use the checkpoint folder the environment names; a scratch one only when unset.
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
 
 
