@@ -345,8 +345,7 @@ def run_record_events(spark, tables_dir, store_path: str, rejects_path: str) ->
     so a rerun after a stop appends each request at most once."""
     validated = materialize(validate_events(spark, tables_dir))
     rows = RU.record_events(validated, T.read_punch_requests(spark, tables_dir)).drop("request_id")
-    existing = spark.read.parquet(store_path) if _exists(spark, store_path) else None
-    sinks.append_rows(rows, store_path, "id", existing)
+    sinks.append_rows(rows, store_path, "id", T.read_if_present(spark, store_path))
     sinks.write_rejects(validated.filter(~F.col("accepted")), rejects_path, "rule", RULE_MESSAGES, "work_date")
 
 
@@ -412,10 +411,3 @@ def run_cascade_delete(spark, tables_dir, out_dir: str, ids) -> None:
     sinks.write_version(ST.staff_without(staff, ids), os.path.join(out_dir, "staff"))
     sinks.write_version(ST.cascade_delete(T.read_punches(spark, tables_dir), ids, staff),
                         os.path.join(out_dir, "punches"))
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)

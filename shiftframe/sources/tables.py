@@ -69,3 +69,14 @@ def stream_json_requests(spark: SparkSession, path: str, name: str = "punch_requ
     """The same requests as a file stream of JSON lines."""
     ensure_utc(spark)
     return spark.readStream.schema(S.TABLES[name]).json(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None

@@ -70,15 +70,12 @@ def _run(stream: DataFrame, handler, work: str) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return T.read_if_present(spark, path) is not None
 
 
 def _read(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return schema_df.limit(0)
+    stored = T.read_if_present(spark, path)
+    return stored if stored is not None else schema_df.limit(0)
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, part: str) -> DataFrame:
