@@ -51,103 +51,126 @@ def check_range(start, end) -> tuple[dt.date, dt.date]:
 
 
 def _staff_ids(spark, tables_dir, ids):
+    """Every staff id as a one-column DataFrame, unless ids were given."""
     return L.ids_of(T.read_staff(spark, tables_dir)) if ids is None else ids
 
 
 # --- reports --------------------------------------------------------------------------
 
 def daily_report(spark: SparkSession, tables_dir: str, start=None, end=None, range_tz: str = "UTC") -> DataFrame:
+    """Per employee and local work day: first IN, last OUT, gross, meal, paid-break count and overage, net."""
     return R.daily_report(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), start, end, range_tz)
 
 
 def daily_report_lateral(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
+    """The daily report under the older export rule (an OUT at the next IN's instant closes the pair)."""
     return R.daily_report_lateral(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir),
                                   start, end, range_tz)
 
 
 def period_totals(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
+    """Payroll sums per employee over the date range (net is the sum of daily nets)."""
     return R.period_totals(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), start, end, range_tz)
 
 
 def weekly_totals(spark, tables_dir) -> DataFrame:
+    """Payroll sums per employee and Monday-to-Sunday local week, over whole local days."""
     return R.weekly_totals(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def shift_pairs(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
+    """Every IN-to-OUT pair counted in gross time, with its duration."""
     from shiftframe.operators.daily import shift_pairs as pairs
     return pairs(R.events_in_range(T.read_punches(spark, tables_dir), start, end, range_tz))
 
 
 def break_pairs(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
+    """Every completed meal and paid break, with duration and unpaid overage."""
     from shiftframe.operators.daily import break_pairs as pairs
     return pairs(R.events_in_range(T.read_punches(spark, tables_dir), start, end, range_tz))
 
 
 def cross_midnight_shifts(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Shifts whose IN ends one local day and whose OUT opens the next (they count zero)."""
     return R.cross_midnight_shifts(T.read_punches(spark, tables_dir), start, end)
 
 
 def backfill_daily_totals(spark, tables_dir) -> DataFrame:
+    """The stored daily totals for the whole history, one row per employee and local day."""
     return R.all_days_report(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def refresh_touched_days(spark, tables_dir, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Daily totals recomputed only for employee-days touched by rows written since ``since``."""
     return R.refresh_touched_days(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), since)
 
 
 def today_totals(spark, tables_dir, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Totals so far on the local day of ``as_of`` for every employee, zeros without punches."""
     return R.today_totals(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), as_of)
 
 
 def today_totals_for_code(spark, tables_dir, code: str = DEFAULT_CODE, as_of: dt.datetime = DEFAULT_AS_OF):
+    """Today's totals for one badge code: always exactly one row."""
     return R.today_totals_for_code(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), code, as_of)
 
 
 def hourly_staffing(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Employees on the clock and time worked per local day and hour."""
     return R.hourly_staffing(T.read_punches(spark, tables_dir), start, end)
 
 
 def daily_headcount(spark, tables_dir) -> DataFrame:
+    """Per local day: employees punching, employees with an IN, distinct punches."""
     return R.daily_headcount(T.read_punches(spark, tables_dir))
 
 
 def daily_headcount_approx(spark, tables_dir) -> DataFrame:
+    """Per local day: a HyperLogLog estimate of employees punching."""
     return R.daily_headcount_approx(T.read_punches(spark, tables_dir))
 
 
 def net_time_quantiles(spark, tables_dir) -> DataFrame:
+    """Per local day: employee-days and approximate p50 / p90 of daily net time."""
     return R.net_time_quantiles(T.read_punches(spark, tables_dir))
 
 
 # --- clock state ----------------------------------------------------------------------
 
 def open_items(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Open punches per employee and local day (missing OUT, MEAL_END, PAID10_END) with last start times."""
     return SS.open_items(R.events_on_local_days(T.read_punches(spark, tables_dir), start, end))
 
 
 def open_items_by_day(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Per local day: employee-days and how many have each kind of open punch."""
     return SS.open_items_by_day(open_items(spark, tables_dir, start, end))
 
 
 def suggest_corrections(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """One proposed correction per open punch, at the admin screen's default local time."""
     return SS.suggest_corrections(open_items(spark, tables_dir, start, end))
 
 
 def today_status(spark, tables_dir, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Clock status of every employee on the local day of ``as_of``."""
     return SS.today_status(R.today_events(T.read_punches(spark, tables_dir), as_of), T.read_staff(spark, tables_dir))
 
 
 def audit_stored_sequences(spark, tables_dir) -> DataFrame:
+    """Stored punches the kiosk rules would have rejected, with the rule."""
     return SS.audit_stored_sequences(R.events_in_range(T.read_punches(spark, tables_dir)))
 
 
 # --- lookups --------------------------------------------------------------------------
 
 def employee_list(spark, tables_dir) -> DataFrame:
+    """Public employee directory with display labels, ordered by code."""
     return L.employee_list(T.read_staff(spark, tables_dir))
 
 
 def employee_search(spark, tables_dir, q: str = DEFAULT_SEARCH) -> DataFrame:
+    """Up to 50 employees whose code or name matches the fragment ``q``, ordered by code."""
     return L.employee_search(T.read_staff(spark, tables_dir), q)
 
 
@@ -161,53 +184,64 @@ def employee_events(spark, tables_dir, ids=None, lo=None, hi=None, start=None, e
 
 
 def local_day_events(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """Every distinct punch of one local day (23, 24 or 25 hours)."""
     return L.local_day_events(T.read_punches(spark, tables_dir), day)
 
 
 def day_timeline(spark, tables_dir, ids=None, start=None, end=None) -> DataFrame:
+    """Admin day view: punches of ``ids`` (default every employee) with local h:mm AM labels."""
     return L.day_timeline(T.read_punches(spark, tables_dir), _staff_ids(spark, tables_dir, ids), start, end)
 
 
 def admin_fix_audit(spark, tables_dir) -> DataFrame:
+    """Punches changed or added by administrators, with reason and fix time."""
     return L.admin_fix_audit(T.read_punches(spark, tables_dir))
 
 
 # --- kiosk requests -------------------------------------------------------------------
 
 def request_intake(spark, tables_dir) -> DataFrame:
+    """Intake status of every kiosk request: required, invalid_type, not_found, inactive or ok."""
     return RU.request_intake(T.read_punch_requests(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def validate_events(spark, tables_dir) -> DataFrame:
+    """Accept or reject every kiosk request by the intake checks and rules V1..V13."""
     return RU.validate_events(T.read_punch_requests(spark, tables_dir), T.read_staff(spark, tables_dir),
                               T.read_punches(spark, tables_dir))
 
 
 def record_events(spark, tables_dir) -> DataFrame:
+    """The punch rows accepted requests become, with their defaults."""
     return RU.record_events(validate_events(spark, tables_dir), T.read_punch_requests(spark, tables_dir))
 
 
 def rejection_summary(spark, tables_dir) -> DataFrame:
+    """Rejected kiosk requests per local day and rule."""
     return RU.rejection_summary(validate_events(spark, tables_dir))
 
 
 # --- corrections ----------------------------------------------------------------------
 
 def correction_intake(spark, tables_dir) -> DataFrame:
+    """Every correction request checked and, when valid, its wall clock and instant."""
     return C.correction_intake(T.read_fix_requests(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def correction_preview(spark, tables_dir) -> DataFrame:
+    """Dry run: the punch each valid correction would re-time, or that it would insert."""
     return C.correction_preview(correction_intake(spark, tables_dir), T.read_punches(spark, tables_dir))
 
 
 def apply_corrections(spark, tables_dir, as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """The punch table after applying every valid correction (local-day mode)."""
     table, _ = C.apply_corrections(T.read_punches(spark, tables_dir), correction_intake(spark, tables_dir), as_of)
     return table
 
 
 def apply_corrections_session(spark, tables_dir, as_of: dt.datetime = DEFAULT_FIX_TIME,
                               range_tz: str = "UTC") -> DataFrame:
+    """The punch table after applying the corrections the way the admin screen does."""
     table, _ = C.apply_corrections_session(T.read_punches(spark, tables_dir),
                                            correction_intake(spark, tables_dir), as_of, range_tz)
     return table
@@ -215,12 +249,14 @@ def apply_corrections_session(spark, tables_dir, as_of: dt.datetime = DEFAULT_FI
 
 def open_items_after_corrections(spark, tables_dir, start=None, end=None,
                                  as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """Open punches left after all corrections, with the corrections per day."""
     intake = correction_intake(spark, tables_dir)
     table, _ = C.apply_corrections(T.read_punches(spark, tables_dir), intake, as_of)
     return C.open_items_after_corrections(table, intake, start, end)
 
 
 def predict_missing_out(spark, tables_dir) -> DataFrame:
+    """Learned OUT proposals for open days, scored against later administrator fixes."""
     events = R.events_in_range(T.read_punches(spark, tables_dir))
     return PR.predict_missing_out(events, correction_intake(spark, tables_dir))
 
@@ -228,14 +264,17 @@ def predict_missing_out(spark, tables_dir) -> DataFrame:
 # --- employee table -------------------------------------------------------------------
 
 def add_employees(spark, tables_dir) -> DataFrame:
+    """Decision on every new-employee request: created, required or duplicate_code."""
     return ST.add_employees(T.read_hire_requests(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def set_active(spark, tables_dir, as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """Activation value per employee with a valid request, stamped with ``as_of``."""
     return ST.set_active(T.read_activation_requests(spark, tables_dir), T.read_staff(spark, tables_dir), as_of)
 
 
 def staff_merge(spark, tables_dir, as_of: dt.datetime = DEFAULT_FIX_TIME) -> DataFrame:
+    """The next employee table after hires and activation changes (PIN hashes not returned)."""
     merged = ST.staff_merge(T.read_staff(spark, tables_dir), T.read_hire_requests(spark, tables_dir),
                             T.read_activation_requests(spark, tables_dir), as_of)
     return merged.select(*ST.STAFF_OUT)
@@ -251,14 +290,17 @@ def cascade_delete(spark, tables_dir, ids=None) -> DataFrame:
 # --- integrity and loading ------------------------------------------------------------
 
 def punch_integrity_check(spark, tables_dir) -> DataFrame:
+    """Stored punch ids failing a constraint check, with how many rows carry them."""
     return I.punch_integrity_check(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
 
 
 def staff_integrity_check(spark, tables_dir) -> DataFrame:
+    """Employee rows failing a constraint check."""
     return I.staff_integrity_check(T.read_staff(spark, tables_dir))
 
 
 def load_punches(spark, tables_dir) -> DataFrame:
+    """The clean punch store rows (valid, distinct) with their local work date."""
     clean, _ = I.load_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
     return clean
 
@@ -322,6 +364,7 @@ def run_refresh(spark, tables_dir, store_path: str, since: dt.datetime = DEFAULT
 
 
 def run_load_punches(spark, tables_dir, store_path: str, quarantine_path: str) -> None:
+    """Write the clean store partitioned by work_date and the quarantined rows with reasons."""
     clean, quarantine = I.load_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
     sinks.write_partitioned(clean, store_path, "work_date", ("employee_id", "event_time"))
     quarantined = quarantine.withColumn("work_date", local_date("event_time"))
@@ -329,12 +372,14 @@ def run_load_punches(spark, tables_dir, store_path: str, quarantine_path: str) -
 
 
 def run_request_intake(spark, tables_dir, rejects_path: str) -> DataFrame:
+    """Intake of kiosk requests; rejects are written with their message."""
     checked = RU.intake(T.read_punch_requests(spark, tables_dir), T.read_staff(spark, tables_dir))
     sinks.write_rejects(checked.filter(F.col("status") != "ok"), rejects_path, "status", RULE_MESSAGES)
     return checked
 
 
 def run_validate(spark, tables_dir, rejects_path: str) -> DataFrame:
+    """Validation of kiosk requests; rejects are written with their rule and message."""
     validated = validate_events(spark, tables_dir)
     sinks.write_rejects(validated.filter(~F.col("accepted")), rejects_path, "rule", RULE_MESSAGES)
     return validated
@@ -396,6 +441,7 @@ def run_set_active(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAUL
 
 
 def run_staff_merge(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAULT_FIX_TIME) -> None:
+    """Write the next employee table and the rejected requests of both kinds."""
     staff = T.read_staff(spark, tables_dir)
     hires = T.read_hire_requests(spark, tables_dir)
     acts = T.read_activation_requests(spark, tables_dir)
@@ -407,6 +453,7 @@ def run_staff_merge(spark, tables_dir, out_path: str, as_of: dt.datetime = DEFAU
 
 
 def run_cascade_delete(spark, tables_dir, out_dir: str, ids) -> None:
+    """Write staff and punch tables without the deleted employees."""
     staff = T.read_staff(spark, tables_dir)
     sinks.write_version(ST.staff_without(staff, ids), os.path.join(out_dir, "staff"))
     sinks.write_version(ST.cascade_delete(T.read_punches(spark, tables_dir), ids, staff),
