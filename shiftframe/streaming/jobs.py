@@ -34,7 +34,7 @@ from shiftframe.operators import rules as RU
 from shiftframe.operators import state as SS
 from shiftframe.operators.daily import daily_measures
 from shiftframe.operators.sequence import with_work_date
-from shiftframe.session import ensure_checkpoint_dir, ensure_utc
+from shiftframe.session import ensure_checkpoint_dir, ensure_utc, materialize
 from shiftframe.sources import tables as T
 
 BUCKETS = 64
@@ -98,14 +98,20 @@ def _replace_partitions(df: DataFrame, path: str, part: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
 
-def _replace_keys(spark, fresh: DataFrame, path: str, keys: list[str], part: str) -> None:
-    """Rows of ``fresh`` replace the stored rows with the same keys; other rows of the
-    touched partitions are carried over unchanged."""
-    if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        parts = fresh.select(part).distinct()
-        kept = (stored.join(parts, part, "left_semi")
-                .join(fresh.select(*keys).distinct(), keys, "left_anti"))
+def _replace_keys(spark, fresh: DataFrame, path: str, keys: list[str], part: str,
+                  recomputed: DataFrame | None = None) -> None:
+    """Rows of ``fresh`` replace the stored rows of the recomputed keys; other rows of
+    the touched partitions are carried over unchanged.
+
+    ``recomputed`` (keys plus the partition column) lists every key that was
+    recomputed, including keys that now have no row at all; by default it is the
+    keys of ``fresh``.
+    """
+    done = (fresh if recomputed is None else recomputed).select(*keys, part).distinct()
+    stored = T.read_if_present(spark, path)
+    if stored is not None:
+        kept = (stored.join(done.select(part).distinct(), part, "left_semi")
+                .join(done.select(*keys), keys, "left_anti"))
         fresh = kept.unionByName(fresh.select(*stored.columns))
     _replace_partitions(fresh, path, part)
 
@@ -200,10 +206,12 @@ def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | No
 def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Kiosk requests decided continuously; accepted ones land in the punch store once.
 
-    Requests are logged by local day of received_at.  A batch re-decides every
-    employee-day it touched from the whole log of that day (so a request arriving
-    hours late takes its place in received_at order) and rewrites those days'
-    decisions and recorded punches.
+    Requests are logged by local day of received_at.  A batch re-decides only the
+    badge-days it touched (badge code and local day), from the whole log of each,
+    so a request arriving hours late takes its place in received_at order.  The
+    decisions, rejects and recorded punches of exactly those requests are then
+    replaced; an accepted request that a late one turns into a reject leaves the
+    recorded punches.
     """
     ensure_utc(spark)
     work = _work_dir(spark, "validate", work_dir)
@@ -215,15 +223,19 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("work_date", F.to_date(F.from_utc_timestamp("received_at", S.BUSINESS_TZ)))
         new = _append_new(spark, rows, log, "request_id", "work_date")
-        dates = new.select("work_date").distinct()
-        day_log = spark.read.parquet(log).join(dates, "work_date", "left_semi").drop("work_date")
-        decided = RU.validate_events(day_log, staff, stored).checkpoint(eager=True)
-        _replace_partitions(decided, out, "work_date")
-        _replace_partitions(_with_message(decided.filter(~F.col("accepted")), "rule", S.RULE_MESSAGES),
-                            rejects, "work_date")
-        punches = RU.record_events(decided, day_log).withColumn(
+        touched = new.select(F.col("employee_code").alias("_code"), F.col("work_date").alias("_day")).distinct()
+        logged = spark.read.parquet(log).join(new.select("work_date").distinct(), "work_date", "left_semi")
+        # Badge codes may be null (such requests fail intake): match them null-safely.
+        same_day = logged["employee_code"].eqNullSafe(touched["_code"]) & (logged["work_date"] == touched["_day"])
+        day_log = logged.join(touched, same_day, "left_semi")
+        redone = day_log.select("request_id", "work_date")
+        decided = materialize(RU.validate_events(day_log.drop("work_date"), staff, stored))
+        _replace_keys(spark, decided, out, ["request_id"], "work_date", redone)
+        _replace_keys(spark, _with_message(decided.filter(~F.col("accepted")), "rule", S.RULE_MESSAGES),
+                      rejects, ["request_id"], "work_date", redone)
+        punches = RU.record_events(decided, day_log.drop("work_date")).withColumn(
             "work_date", F.to_date(F.from_utc_timestamp("event_time", S.BUSINESS_TZ)))
-        _replace_partitions(punches, recorded, "work_date")
+        _replace_keys(spark, punches, recorded, ["request_id"], "work_date", redone)
 
     _run(_source(spark, tables_dir, "punch_requests"), handle, work)
     return spark.read.parquet(out).select("request_id", "employee_id", "event_type", "received_at",

@@ -88,5 +88,10 @@ def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
         assert latest == expected
         decided = STR.stream_validate(spark, split, os.path.join(scratch_dir, "v"))
         assert spark_rows(decided) == spark_rows(jobs.validate_events(spark, src))
+        recorded = spark.read.parquet(os.path.join(scratch_dir, "v", "recorded_punches")).drop("work_date")
+        expected = jobs.record_events(spark, src)
+        assert spark_rows(recorded) == spark_rows(expected.select(*recorded.columns))
+        rejects = spark.read.parquet(os.path.join(scratch_dir, "v", "rejects"))
+        assert rejects.count() == jobs.validate_events(spark, src).filter("not accepted").count()
     finally:
         spark.conf.unset("spark.shiftframe.maxFilesPerTrigger")
