@@ -245,10 +245,11 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
 def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Corrections applied continuously to a versioned punch store.
 
-    Corrections keep a punch on its local day, so a batch rebuilds only the local
-    days its corrections name: from the original punches of those days and every
-    logged correction for them, in (submitted_at, request_id) order, each stamped
-    with its own submitted_at.  Daily totals of those days are refreshed as well.
+    Corrections keep a punch on its local day, so a batch rebuilds only the
+    employee-days its corrections name: from the original punches of those days and
+    every logged correction for them, in (submitted_at, request_id) order, each
+    stamped with its own submitted_at.  Daily totals of those employee-days are
+    refreshed as well.
     """
     ensure_utc(spark)
     work = _work_dir(spark, "corrections", work_dir)
@@ -268,15 +269,21 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         logged = spark.read.parquet(log).join(new.select("log_date").distinct(), "log_date", "left_semi")
         bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
         _replace_partitions(bad, rejects, "log_date")
-        days = new.filter(F.col("status") == "ok").select(F.col("log_date").alias("work_date")).distinct()
-        fixes = spark.read.parquet(log).filter(F.col("status") == "ok").join(
-            days.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi").drop("log_date")
-        day_rows = spark.read.parquet(originals).join(days, "work_date", "left_semi").drop("work_date")
+        keys = ["employee_id", "work_date"]
+        touched = (new.filter(F.col("status") == "ok")
+                   .select("employee_id", F.col("log_date").alias("work_date")).distinct())
+        dates = touched.select("work_date").distinct()
+        fixes = (spark.read.parquet(log).filter(F.col("status") == "ok")
+                 .join(dates.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi")
+                 .join(touched.withColumnRenamed("work_date", "log_date"), ["employee_id", "log_date"], "left_semi")
+                 .drop("log_date"))
+        day_rows = (spark.read.parquet(originals).join(dates, "work_date", "left_semi")
+                    .join(touched, keys, "left_semi").drop("work_date"))
         table, _ = C.apply_corrections(day_rows, fixes, "submitted_at")
-        fresh = with_work_date(table)
-        _replace_partitions(fresh, out, "work_date")
+        fresh = materialize(with_work_date(table))
+        _replace_keys(spark, fresh, out, keys, "work_date", touched)
         refreshed = R.with_staff(daily_measures(fresh), staff)
-        _replace_partitions(refreshed, totals, "work_date")
+        _replace_keys(spark, refreshed, totals, keys, "work_date", touched)
 
     _run(_source(spark, tables_dir, "fix_requests"), handle, work)
     return spark.read.parquet(out).select(*C.PUNCH_COLUMNS)

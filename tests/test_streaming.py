@@ -77,8 +77,16 @@ def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
     for cond in [F.col("request_id") % 3 == 2, F.col("request_id") % 3 == 0, F.col("request_id") % 3 == 1]:
         requests.filter(cond).coalesce(1).write.mode("append").parquet(
             os.path.join(split, "punch_requests.parquet"))
+    fixes = spark.read.parquet(os.path.join(src, "fix_requests.parquet"))
+    for cond in [F.col("request_id") % 3 == 1, F.col("request_id") % 3 == 2, F.col("request_id") % 3 == 0]:
+        fixes.filter(cond).coalesce(1).write.mode("append").parquet(os.path.join(split, "fix_requests.parquet"))
     spark.conf.set("spark.shiftframe.maxFilesPerTrigger", "1")
     try:
+        from shiftframe.operators import corrections as C
+        from shiftframe.sources.tables import read_punches
+        corrected = STR.stream_corrections(spark, split, os.path.join(scratch_dir, "c"))
+        table, _ = C.apply_corrections(read_punches(spark, src), jobs.correction_intake(spark, src), "submitted_at")
+        assert spark_rows(corrected) == spark_rows(table)
         totals = STR.stream_daily_totals(spark, split, os.path.join(scratch_dir, "t"))
         assert spark_rows(totals) == spark_rows(jobs.backfill_daily_totals(spark, src))
         status = STR.stream_today_status(spark, split, os.path.join(scratch_dir, "s"))
