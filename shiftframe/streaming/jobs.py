@@ -79,16 +79,20 @@ def _read(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, part: str) -> DataFrame:
-    """Append rows whose key is not stored yet; returns the rows actually new.
+    """Append the batch's rows whose key is not stored yet; returns the whole
+    (de-duplicated, materialized) batch, whose keys the caller recomputes.
 
-    Only the stored partitions the batch touches are read for the check.
+    Only the stored partitions the batch touches are read for the check, so a
+    replayed batch appends nothing twice.
     """
     rows = rows.distinct().checkpoint(eager=True)
-    if _exists(spark, path):
+    stored = T.read_if_present(spark, path)
+    fresh = rows
+    if stored is not None:
         parts = rows.select(part).distinct()
-        stored = spark.read.parquet(path).join(parts, part, "left_semi").select(key)
-        rows = rows.join(stored, key, "left_anti").checkpoint(eager=True)
-    rows.write.mode("append").partitionBy(part).parquet(path)
+        known = stored.join(parts, part, "left_semi").select(key)
+        fresh = rows.join(known, key, "left_anti")
+    fresh.write.mode("append").partitionBy(part).parquet(path)
     return rows
 
 
@@ -124,8 +128,10 @@ def _with_message(df: DataFrame, reason_col: str, messages: dict) -> DataFrame:
 def _punch_store(spark, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
     """Append a batch of punch rows; returns (the store, the touched employee-days)."""
     rows = with_work_date(batch)
-    new = _append_new(spark, rows, store, "id", "work_date")
-    touched = new.select("employee_id", "work_date").distinct()
+    batch_rows = _append_new(spark, rows, store, "id", "work_date")
+    # Keys come from the whole batch, not only the rows new to the store: a batch
+    # replayed after a failure between append and rewrite redoes the rewrite.
+    touched = batch_rows.select("employee_id", "work_date").distinct()
     return spark.read.parquet(store), touched
 
 
@@ -222,9 +228,10 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("work_date", F.to_date(F.from_utc_timestamp("received_at", S.BUSINESS_TZ)))
-        new = _append_new(spark, rows, log, "request_id", "work_date")
-        touched = new.select(F.col("employee_code").alias("_code"), F.col("work_date").alias("_day")).distinct()
-        logged = spark.read.parquet(log).join(new.select("work_date").distinct(), "work_date", "left_semi")
+        batch_rows = _append_new(spark, rows, log, "request_id", "work_date")
+        touched = batch_rows.select(F.col("employee_code").alias("_code"),
+                                    F.col("work_date").alias("_day")).distinct()
+        logged = spark.read.parquet(log).join(batch_rows.select("work_date").distinct(), "work_date", "left_semi")
         # Badge codes may be null (such requests fail intake): match them null-safely.
         same_day = logged["employee_code"].eqNullSafe(touched["_code"]) & (logged["work_date"] == touched["_day"])
         day_log = logged.join(touched, same_day, "left_semi")
@@ -265,12 +272,12 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = C.correction_intake(batch, staff)
         rows = checked.withColumn("log_date", F.coalesce(F.to_date("local_time"), F.lit("1970-01-01").cast("date")))
-        new = _append_new(spark, rows, log, "request_id", "log_date")
-        logged = spark.read.parquet(log).join(new.select("log_date").distinct(), "log_date", "left_semi")
+        batch_rows = _append_new(spark, rows, log, "request_id", "log_date")
+        logged = spark.read.parquet(log).join(batch_rows.select("log_date").distinct(), "log_date", "left_semi")
         bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
         _replace_partitions(bad, rejects, "log_date")
         keys = ["employee_id", "work_date"]
-        touched = (new.filter(F.col("status") == "ok")
+        touched = (batch_rows.filter(F.col("status") == "ok")
                    .select("employee_id", F.col("log_date").alias("work_date")).distinct())
         dates = touched.select("work_date").distinct()
         fixes = (spark.read.parquet(log).filter(F.col("status") == "ok")

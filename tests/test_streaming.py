@@ -103,3 +103,16 @@ def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
         assert rejects.count() == jobs.validate_events(spark, src).filter("not accepted").count()
     finally:
         spark.conf.unset("spark.shiftframe.maxFilesPerTrigger")
+
+
+def test_replay_after_a_crash_between_append_and_rewrite(spark, data_root, scratch_dir):
+    """The request log already holds the batch (as if the job stopped right after
+    appending it); the replayed batch must still produce every decision."""
+    from pyspark.sql import functions as F
+    from shiftframe import schema as S
+    work = os.path.join(scratch_dir, "v")
+    logged = (spark.read.schema(S.PUNCH_REQUESTS).parquet(os.path.join(tables(data_root), "punch_requests.parquet"))
+              .withColumn("work_date", F.to_date(F.from_utc_timestamp("received_at", S.BUSINESS_TZ))))
+    logged.distinct().write.partitionBy("work_date").parquet(os.path.join(work, "requests"))
+    decided = STR.stream_validate(spark, tables(data_root), work)
+    assert spark_rows(decided) == spark_rows(jobs.validate_events(spark, tables(data_root)))
