@@ -52,8 +52,13 @@ def day_range_bounds(start: dt.date | str, end: dt.date | str, tz: str) -> tuple
 
 
 def instant_literal(value: dt.datetime) -> Column:
-    """A TIMESTAMP literal for a naive-UTC datetime (session zone is UTC)."""
-    return F.lit(value).cast("timestamp")
+    """A TIMESTAMP literal for an instant given as a naive UTC or an aware datetime.
+
+    Naive values are marked UTC explicitly: PySpark would otherwise read a naive
+    datetime in the Python process's local zone.
+    """
+    aware = value if value.tzinfo else value.replace(tzinfo=UTC)
+    return F.lit(aware).cast("timestamp")
 
 
 def in_instant_range(ts: Column | str, lo: dt.datetime | None, hi: dt.datetime | None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftframe.functions.timezone import (
-    day_range_bounds, in_instant_range, local_date, local_days_filter, micros_between,
+    day_range_bounds, in_instant_range, instant_literal, local_date, local_days_filter, micros_between,
     to_date_value, week_start,
 )
 from shiftframe.operators import daily as D
@@ -144,7 +144,7 @@ def weekly_totals(punches: DataFrame, staff: DataFrame) -> DataFrame:
 
 def touched_days(punches: DataFrame, since: dt.datetime, tz: str = BUSINESS_TZ) -> DataFrame:
     """(employee_id, work_date) of punch rows written at or after ``since``."""
-    written = punches.filter(F.col("created_at") >= F.lit(since).cast("timestamp"))
+    written = punches.filter(F.col("created_at") >= instant_literal(since))
     return (written.select("employee_id", local_date("event_time", tz).alias("work_date"))
             .distinct())
 
