@@ -52,14 +52,14 @@ def hot_key_join_side(hot: DataFrame) -> DataFrame | None:
     """The hot keys ready to join: None when there are none, broadcast when their
     counted number is within MAX_BROADCAST_KEYS, otherwise left to a shuffle join.
 
-    The keys are computed once (a small checkpoint), since both the cold and the
-    hot branch join them.
+    When there are hot keys they are computed once more into a small checkpoint,
+    since both the cold and the hot branch join them.
     """
     from shiftframe.session import materialize
-    hot = materialize(hot)
     n = hot.count()
     if n == 0:
         return None
+    hot = materialize(hot)
     return F.broadcast(hot) if n <= MAX_BROADCAST_KEYS else hot
 
 
