@@ -44,3 +44,13 @@ def test_partitioned_store_prunes_days(spark, data_root, scratch_dir):
     assert spark_rows(J.open_items(spark, store, "2024-11-02", "2024-11-04")) == \
         spark_rows(J.open_items(spark, raw, "2024-11-02", "2024-11-04"))
     assert spark_rows(J.refresh_touched_days(spark, store)) == spark_rows(J.refresh_touched_days(spark, raw))
+
+
+def test_histories_come_back_in_employee_time_id_order(spark, data_root):
+    from shiftframe.plans import jobs as J
+    base = os.path.join(data_root, "sf0.01")
+    for df in (J.employee_events(spark, base), J.day_timeline(spark, base)):
+        keys = [(r.employee_id, r.event_time, r.id) for r in df.collect()]
+        assert keys == sorted(keys) and len(keys) == len(set(keys))
+    codes = [r.employee_code for r in J.employee_list(spark, base).collect()]
+    assert codes == sorted(codes, key=lambda c: c.encode("utf-8"))
