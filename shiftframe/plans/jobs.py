@@ -386,11 +386,13 @@ def run_validate(spark, tables_dir, rejects_path: str) -> DataFrame:
 
 
 def run_record_events(spark, tables_dir, store_path: str, rejects_path: str) -> None:
-    """Append accepted requests to the punch store; ids are derived from request ids,
-    so a rerun after a stop appends each request at most once."""
+    """Append accepted requests to the punch store (partitioned by work_date, like the
+    clean store); ids are derived from request ids, so a rerun after a stop appends
+    each request at most once."""
     validated = materialize(validate_events(spark, tables_dir))
-    rows = RU.record_events(validated, T.read_punch_requests(spark, tables_dir)).drop("request_id")
-    sinks.append_rows(rows, store_path, "id", T.read_if_present(spark, store_path))
+    rows = (RU.record_events(validated, T.read_punch_requests(spark, tables_dir)).drop("request_id")
+            .withColumn("work_date", local_date("event_time")))
+    sinks.append_rows(rows, store_path, "id", T.read_if_present(spark, store_path), "work_date")
     sinks.write_rejects(validated.filter(~F.col("accepted")), rejects_path, "rule", RULE_MESSAGES, "work_date")
 
 

@@ -38,10 +38,23 @@ def write_version(df: DataFrame, path: str, partition_col: str | None = None) ->
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, key: str, existing: DataFrame | None = None) -> None:
-    """Append rows whose ``key`` is not yet stored, so a rerun appends each row once."""
-    new_rows = df if existing is None else df.join(existing.select(key), key, "left_anti")
-    new_rows.write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str, key: str, existing: DataFrame | None = None,
+                partition_col: str | None = None) -> None:
+    """Append rows whose ``key`` is not yet stored, so a rerun appends each row once.
+
+    With ``partition_col`` the rows go into the store's partitions, and only the
+    stored partitions the new rows fall in are read for the check.
+    """
+    new_rows = df
+    if existing is not None:
+        stored = existing
+        if partition_col:
+            stored = stored.join(df.select(partition_col).distinct(), partition_col, "left_semi")
+        new_rows = df.join(stored.select(key), key, "left_anti")
+    writer = new_rows.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
 
 
 def write_json_ordered(df: DataFrame, path: str, order_cols: tuple[str, ...]) -> None:

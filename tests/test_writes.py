@@ -55,6 +55,7 @@ def test_record_events_appends_once(spark, data_root, scratch_dir):
     stored = spark.read.parquet(store)
     assert stored.count() == stored.select("id").distinct().count() == jobs.record_events(
         spark, tables(data_root)).count()
+    assert "work_date" in stored.columns
     messages = spark.read.parquet(rejects).select("rule", "message").distinct().collect()
     assert all(m.message for m in messages)
 
