@@ -89,6 +89,8 @@ def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
         assert spark_rows(corrected) == spark_rows(table)
         totals = STR.stream_daily_totals(spark, split, os.path.join(scratch_dir, "t"))
         assert spark_rows(totals) == spark_rows(jobs.backfill_daily_totals(spark, src))
+        items = STR.stream_open_items(spark, split, os.path.join(scratch_dir, "o"))
+        assert spark_rows(items) == spark_rows(jobs.open_items(spark, src))
         status = STR.stream_today_status(spark, split, os.path.join(scratch_dir, "s"))
         latest = {r.employee_id: r.work_date for r in status.collect()}
         expected = {r.employee_id: r.d for r in jobs.backfill_daily_totals(spark, src)
