@@ -82,3 +82,12 @@ def test_wall_clock_conversion_matches_zoneinfo_all_year(spark):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(walls)], "i int, w timestamp_ntz")
     got = {r.i: r.t for r in df.select("i", wall_clock_to_instant("w").alias("t")).collect()}
     assert [got[i] for i in range(len(walls))] == expected
+
+
+def test_cluster_conf_sizes_shuffles_to_the_input():
+    from shiftframe.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 2)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = cluster_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024 ** 2)
