@@ -9,6 +9,11 @@ keeps derived tables current with Structured Streaming.
 
 Every operator is a DataFrame -> DataFrame function; runnable jobs that read
 the Parquet tables live in :mod:`shiftframe.plans.jobs`.
+
+Subpackages: ``sources`` (declared-schema readers, writers), ``functions``
+(time zones, formats, JSON meta, PIN hashing), ``operators`` (the clock's
+operators), ``plans`` (jobs), ``streaming`` (maintenance streams) and ``sql``
+(reference SQL used by the tests).
 """
 
 __version__ = "0.1.0"
