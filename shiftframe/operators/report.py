@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftframe.functions.timezone import (
-    day_range_bounds, in_instant_range, instant_literal, local_date, local_days_filter, micros_between,
+    day_range_bounds, in_instant_range, instant_literal, local_date, micros_between,
     to_date_value, week_start,
 )
 from shiftframe.operators import daily as D
@@ -70,13 +70,18 @@ def prune_partitions(punches: DataFrame, first_day=None, last_day=None) -> DataF
 
 def events_on_local_days(punches: DataFrame, start, end, tz: str = BUSINESS_TZ,
                          columns=EVENT_COLUMNS) -> DataFrame:
-    """Punches whose business-zone date lies in [start, end] (whole local days)."""
+    """Punches whose business-zone date lies in [start, end] (whole local days);
+    a bound of None leaves that side open."""
     ev = prune_partitions(punches, start, end).select(*columns)
-    if start is not None and end is not None:
-        ev = ev.filter(local_days_filter("event_time", start, end, tz))
+    lo = None if start is None else day_range_bounds(start, start, tz)[0]
+    hi = None if end is None else day_range_bounds(end, end, tz)[1]
+    if lo is not None or hi is not None:
+        ev = ev.filter(in_instant_range("event_time", lo, hi))
     ev = with_work_date(ev, tz)
-    if start is not None and end is not None:
-        ev = ev.filter(F.col("work_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end))))
+    if start is not None:
+        ev = ev.filter(F.col("work_date") >= F.lit(to_date_value(start)))
+    if end is not None:
+        ev = ev.filter(F.col("work_date") <= F.lit(to_date_value(end)))
     return ev
 
 
@@ -250,8 +255,8 @@ def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BU
     row = F.struct(F.col("event_time").alias("t"), F.col("id").alias("id"), F.col("event_type").alias("ty"))
     days = ev.groupBy("employee_id", "work_date").agg(F.max(row).alias("last_io"), F.min(row).alias("first_io"))
     opened = days.filter(F.col("last_io.ty") == "IN").select("employee_id", "work_date", "last_io")
-    if start is not None and end is not None:
-        opened = opened.filter(F.col("work_date").between(F.lit(to_date_value(start)), F.lit(to_date_value(end))))
+    if end is not None:
+        opened = opened.filter(F.col("work_date") <= F.lit(to_date_value(end)))
     closed = (days.filter(F.col("first_io.ty") == "OUT")
               .select("employee_id", F.date_sub("work_date", 1).alias("work_date"), "first_io"))
     return opened.join(closed, ["employee_id", "work_date"]).select(

@@ -225,3 +225,13 @@ def test_many_hot_days_fall_back_to_a_shuffle_join(spark, data_root, monkeypatch
     plain = spark_rows(SQ.sequence_features(ev, hot_day_rows=None).select(*cols))
     monkeypatch.setattr(SQ, "MAX_BROADCAST_KEYS", 1)
     assert spark_rows(SQ.sequence_features(ev, hot_day_rows=2, slice_seconds=600).select(*cols)) == plain
+
+
+def test_one_sided_local_day_ranges(spark):
+    rows = [("a", "e1", "IN", la(2024, 5, 1, 8, 0)), ("b", "e1", "IN", la(2024, 5, 2, 8, 0)),
+            ("c", "e1", "IN", la(2024, 5, 3, 8, 0))]
+    p = punches(spark, rows)
+    days = lambda df: sorted({r.work_date.day for r in df.collect()})
+    assert days(R.events_on_local_days(p, "2024-05-02", None)) == [2, 3]
+    assert days(R.events_on_local_days(p, None, "2024-05-02")) == [1, 2]
+    assert days(R.events_on_local_days(p, None, None)) == [1, 2, 3]
