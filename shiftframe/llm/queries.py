@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import exact_dedup, sharding
+from shiftframe.llm import bpe, exact_dedup, sharding
 from shiftframe.llm.text import read_documents
 
 SHARDS = 16
+RANKS = "byte_bpe_50k.tiktoken"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents and decode the ids again; digests of both per document."""
+    coded = bpe.encode_and_decode(read_documents(spark, tables_dir), tokenizer_file(RANKS, tokenizer_dir),
+                                  keep=["doc_id"])
+    return coded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def mark_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
