@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, sharding
+from shiftframe.llm import bpe, exact_dedup, sharding, simhash
 from shiftframe.llm.text import read_documents
 
 SHARDS = 16
@@ -41,3 +41,9 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.balanced_shards(rows, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and the groups that near copies form."""
+    found = simhash.near_duplicates(read_documents(spark, tables_dir), shingle=3, distance=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
