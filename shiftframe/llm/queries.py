@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, sharding, simhash
+from shiftframe.llm import bpe, exact_dedup, perplexity, sharding, simhash
 from shiftframe.llm.text import read_documents
 
 SHARDS = 16
@@ -47,3 +47,15 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and the groups that near copies form."""
     found = simhash.near_duplicates(read_documents(spark, tables_dir), shingle=3, distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents that people marked as good and not toxic."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of all documents under a model of the trusted ones, and which are kept."""
+    rated = perplexity.rate(read_documents(spark, tables_dir), trusted_documents(spark, tables_dir))
+    return rated.drop("text_hash")
