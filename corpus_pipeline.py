@@ -15,7 +15,11 @@ from shiftframe.llm.text import read_documents
 from shiftframe.session import checkpoint_root
 
 STAGES = [
+    ("quality", stages.keep_good_text),
     ("exact_dedup", stages.drop_exact_copies),
+    ("near_dedup", stages.drop_near_copies),
+    ("mixing", stages.mix_sources),
+    ("tokens", stages.encode),
 ]
 
 

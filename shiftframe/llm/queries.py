@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, perplexity, sharding, simhash
-from shiftframe.llm.text import read_documents
+from shiftframe.llm import bpe, exact_dedup, mixing, perplexity, sharding, simhash
+from shiftframe.llm.text import read_documents, word_count
+from shiftframe.session import materialize
 
 SHARDS = 16
 RANKS = "byte_bpe_50k.tiktoken"
@@ -59,3 +60,20 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of all documents under a model of the trusted ones, and which are kept."""
     rated = perplexity.rate(read_documents(spark, tables_dir), trusted_documents(spark, tables_dir))
     return rated.drop("text_hash")
+
+
+def source_targets(rows: DataFrame) -> tuple[dict, dict]:
+    """Sizes and targets of the sources in ``rows`` (source, size), weighing 5, 2 and 1 in turn."""
+    sizes = {r.source: r.size for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    return sizes, mixing.share_out(sizes, mixing.weigh_in_turn(sizes), most=3)
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    rows = materialize(read_documents(spark, tables_dir).select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes, targets = source_targets(rows)
+    about = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes],
+                                  "of string, source_size long, target double")
+    mixed = mixing.mix(rows.withColumn("sources", F.array("source")), targets)
+    return (mixed.join(F.broadcast(about), mixed.source.eqNullSafe(about.of))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
