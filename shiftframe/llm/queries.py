@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, mixing, perplexity, sharding, simhash
+from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, perplexity, sharding, simhash
 from shiftframe.llm.text import read_documents, word_count
 from shiftframe.session import materialize
 
@@ -77,3 +77,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix(rows.withColumn("sources", F.array("source")), targets)
     return (mixed.join(F.broadcast(about), mixed.source.eqNullSafe(about.of))
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def judge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and line measures of all documents, and which pass; a document's host is its source."""
+    return line_quality.judge(read_documents(spark, tables_dir))
