@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, perplexity, sharding, simhash
+from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, perplexity, sharding, simhash, token_files
 from shiftframe.llm.text import read_documents, word_count
-from shiftframe.session import materialize
+from shiftframe.session import checkpoint_root, materialize
 
 SHARDS = 16
 RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -82,3 +84,16 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and line measures of all documents, and which pass; a document's host is its source."""
     return line_quality.judge(read_documents(spark, tables_dir))
+
+
+def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None,
+                      folder: str | None = None) -> DataFrame:
+    """Write all documents as token files and read them back: where each document's ids lie.
+
+    The files go to ``folder``, by default a new one in the shared checkpoint folder.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write(read_documents(spark, tables_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir),
+                      END_OF_DOCUMENT)
+    return token_files.read(spark, folder).select(
+        F.col("document").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
