@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, perplexity, sharding, simhash, token_files
+from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, passages, perplexity, sharding, simhash, token_files
 from shiftframe.llm.text import read_documents, word_count
 from shiftframe.session import checkpoint_root, materialize
 
@@ -97,3 +97,9 @@ def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
                       END_OF_DOCUMENT)
     return token_files.read(spark, folder).select(
         F.col("document").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def remove_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 35 words and more that occur elsewhere."""
+    return passages.remove_repeated(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
