@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, line_quality, mixing, passages, perplexity, sharding, simhash, token_files
+from shiftframe.llm import bpe, exact_dedup, language, line_quality, mixing, passages, perplexity, sharding, simhash, token_files
 from shiftframe.llm.text import read_documents, word_count
 from shiftframe.session import checkpoint_root, materialize
 
@@ -103,3 +103,14 @@ def remove_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages of 35 words and more that occur elsewhere."""
     return passages.remove_repeated(read_documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learned from three quarters of them.
+
+    A hash of the id holds the other quarter out, to measure accuracy on.
+    """
+    docs = read_documents(spark, tables_dir).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = language.train(docs.filter("NOT held_out"))
+    return language.predict(docs, model, keep=["doc_id", "held_out"])
