@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 #: White space is the space and the ASCII controls 9 to 13; everything else is part of a word.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
-#: Letters outside ASCII that ``lower`` would change.
-OTHER_CAPITALS = r"[\p{IsUppercase}\p{Lt}&&[^\x00-\x7F]]"
+#: Letters outside ASCII that ``lower`` might change; some are newer than the pattern's tables.
+OTHER_CAPITALS = r"[\p{IsUppercase}\p{Lt}\p{Cn}&&[^\x00-\x7F]]"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
