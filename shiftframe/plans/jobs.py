@@ -27,6 +27,7 @@ from shiftframe.operators import staff as ST
 from shiftframe.operators import state as SS
 from shiftframe.schema import (ACTIVATION_MESSAGES, CORRECTION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES,
                                RULE_MESSAGES)
+from shiftframe.operators.sequence import with_work_date
 from shiftframe.sources import sinks
 from shiftframe.session import materialize
 from shiftframe.sources import tables as T
@@ -177,9 +178,11 @@ def employee_search(spark, tables_dir, q: str = DEFAULT_SEARCH) -> DataFrame:
 def employee_events(spark, tables_dir, ids=None, lo=None, hi=None, start=None, end=None,
                     range_tz: str = "UTC") -> DataFrame:
     """Punch history of ``ids`` (default: every employee) over [lo, hi), or over the
-    midnights of dates ``start``..``end`` in ``range_tz``."""
-    if start is not None and end is not None:
-        lo, hi = day_range_bounds(start, end, range_tz)
+    midnights of dates ``start``..``end`` in ``range_tz``; either side may be open."""
+    if start is not None:
+        lo = day_range_bounds(start, start, range_tz)[0]
+    if end is not None:
+        hi = day_range_bounds(end, end, range_tz)[1]
     return L.employee_events(T.read_punches(spark, tables_dir), _staff_ids(spark, tables_dir, ids), lo, hi)
 
 
@@ -257,7 +260,7 @@ def open_items_after_corrections(spark, tables_dir, start=None, end=None,
 
 def predict_missing_out(spark, tables_dir) -> DataFrame:
     """Learned OUT proposals for open days, scored against later administrator fixes."""
-    events = R.events_in_range(T.read_punches(spark, tables_dir))
+    events = with_work_date(T.read_punches(spark, tables_dir))
     return PR.predict_missing_out(events, correction_intake(spark, tables_dir))
 
 
@@ -338,7 +341,8 @@ def write_timesheet(spark, tables_dir, out_dir: str, start, end, range_tz="UTC")
     path = os.path.join(out_dir, f"timesheet_{start}_to_{end}")
     rows = timesheet_rows(daily_report(spark, tables_dir, start, end, range_tz))
     (rows.orderBy("work_date", "employee_code").drop("work_date", "employee_code")
-     .write.mode("errorifexists").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -405,7 +409,6 @@ def run_apply_corrections(spark, tables_dir, out_path: str, as_of: dt.datetime =
         table, actions = C.apply_corrections(punches, intake, as_of)
     else:
         table, actions = C.apply_corrections_session(punches, intake, as_of)
-    from shiftframe.operators.sequence import with_work_date
     sinks.write_version(with_work_date(table), out_path, "work_date")
     sinks.write_rejects(intake.filter(F.col("status") != "ok"), out_path + "_rejects", "status",
                         CORRECTION_MESSAGES)

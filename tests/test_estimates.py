@@ -10,7 +10,9 @@ from shiftframe.operators import predict as PR
 from shiftframe.operators import report as R
 from shiftframe.operators.daily import daily_measures
 from shiftframe.operators.corrections import correction_intake
+from shiftframe.operators.sequence import with_work_date
 from shiftframe.sources.tables import read_fix_requests, read_punches, read_staff
+from tests.days import la, punches
 
 
 def test_headcount_estimate_within_five_percent(spark, data_root):
@@ -43,7 +45,7 @@ def test_net_quantiles_within_rank_tolerance(spark, data_root):
 
 def test_learned_out_beats_fixed_default_on_held_out_fixes(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
-    events = R.events_in_range(read_punches(spark, base))
+    events = with_work_date(read_punches(spark, base))
     intake = correction_intake(read_fix_requests(spark, base), read_staff(spark, base))
     pred = PR.predict_missing_out(events, intake).filter(F.col("actual_time").isNotNull())
     rows = pred.collect()
@@ -57,3 +59,20 @@ def test_learned_out_beats_fixed_default_on_held_out_fixes(spark, data_root):
         default = dt.datetime(d.year, d.month, d.day, 22, 0, tzinfo=LA).astimezone(dt.timezone.utc).replace(tzinfo=None)
         default_err.append(abs((default - r.actual_time).total_seconds()) / 60)
     assert learned < sum(default_err) / len(default_err)
+
+
+def test_out_is_proposed_only_where_one_is_missing(spark):
+    fixed = '{"admin_fix": true}'
+    rows = [(f"u{d}{ty}", "usual", ty, la(2024, 5, d, h, 0)) for d in (6, 7, 8) for ty, h in (("IN", 9), ("OUT", 17))]
+    # An administrator's late OUTs don't teach that this employee works until ten.
+    rows += [(f"f{d}{ty}", "usual", ty, la(2024, 5, d, h, 0), m) for d in (9, 10, 11, 12)
+             for ty, h, m in (("IN", 9, "{}"), ("OUT", 22, fixed))]
+    rows += [("open", "usual", "IN", la(2024, 5, 13, 9, 0)), ("late", "usual", "IN", la(2024, 5, 14, 20, 0))]
+    rows += [("n1", "night", "IN", la(2024, 5, 6, 22, 0)), ("n2", "night", "OUT", la(2024, 5, 7, 6, 0)),
+             ("n3", "night", "IN", la(2024, 5, 9, 23, 30))]
+    found = {(r.employee_id, r.work_date.day): r for r in
+             PR.predict_missing_out(with_work_date(punches(spark, rows))).collect()}
+    assert set(found) == {("usual", 13), ("usual", 14), ("night", 9)}
+    assert found["usual", 13].proposed_time == la(2024, 5, 13, 17, 0)
+    for (_, day), r in found.items():
+        assert r.last_in_time < r.proposed_time < la(2024, 5, day + 1, 0, 0)
