@@ -267,22 +267,33 @@ def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BU
 
 
 def hourly_staffing(punches: DataFrame, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Staffing curve: per local work day and hour, how many employees were on the
-    clock (worked a positive time in that hour) and how much time they worked.
-
-    Worked time is the IN-to-OUT pairs that count toward gross time.  Hours are
-    cut at UTC hour boundaries, which are the business zone's hour boundaries
-    too (its offsets are whole hours), so every bucket lasts exactly 60 minutes;
-    the repeated autumn hour appears as two rows with the same local_hour.  A
-    pair lies within one local day, so it spans at most 26 buckets.
+    """Staffing curve: per local day and hour, how many employees were on the clock
+    (worked a positive time in that hour) and how much time they worked.
+
+    Worked time is the IN-to-OUT pairs that count toward gross time, and shifts
+    across midnight, whose hours count for the day they fall on.  Hours are cut at
+    UTC hour boundaries, which are the business zone's hour boundaries too (its
+    offsets are whole hours), so every bucket lasts exactly 60 minutes; the
+    repeated autumn hour appears as two rows with the same local_hour.  A shift
+    ends on the next local day at the latest, so it spans at most 50 buckets.
     """
     from shiftframe.operators.daily import shift_pairs
-    pairs = shift_pairs(events_on_local_days(punches, start, end, tz))
+    # A night shift at either end of the range has a punch on the day outside it.
+    first = None if start is None else to_date_value(start) - dt.timedelta(days=1)
+    last = None if end is None else to_date_value(end) + dt.timedelta(days=1)
+    columns = ["employee_id", "in_time", "out_time"]
+    pairs = (shift_pairs(events_on_local_days(punches, first, last, tz)).select(*columns)
+             .unionByName(cross_midnight_shifts(punches, first, end, tz).select(*columns)))
     hour = F.expr("INTERVAL 1 HOUR")
     buckets = F.sequence(F.date_trunc("hour", F.col("in_time")),
                          F.date_trunc("hour", F.col("out_time") - F.expr("INTERVAL 1 MICROSECOND")), hour)
     cut = (pairs.filter(F.col("out_time") > F.col("in_time"))
-           .select("employee_id", "work_date", "in_time", "out_time", F.explode(buckets).alias("hour_start")))
+           .select(*columns, F.explode(buckets).alias("hour_start"))
+           .withColumn("work_date", local_date("hour_start", tz)))
+    if start is not None:
+        cut = cut.filter(F.col("work_date") >= F.lit(to_date_value(start)))
+    if end is not None:
+        cut = cut.filter(F.col("work_date") <= F.lit(to_date_value(end)))
     overlap = micros_between(F.least(F.col("out_time"), F.col("hour_start") + hour),
                              F.greatest(F.col("in_time"), F.col("hour_start")))
     per_employee = (cut.groupBy("work_date", "hour_start", "employee_id")

@@ -15,6 +15,34 @@ def la(y, mo, d, h, mi, s=0) -> dt.datetime:
     return dt.datetime(y, mo, d, h, mi, s, tzinfo=LA).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
+def measures(day, ties=False):
+    """One day's measures, read punch by punch: its IN-to-OUT pairs, and the tuple
+    (first IN, last OUT, gross, meal, paid breaks, their overage, net) in microseconds.
+
+    ``day`` is a list of (time, id, type) in that order.  With ``ties`` an OUT at the
+    instant of the next IN closes a pair too.
+    """
+    def micros(later, earlier):
+        return (later - earlier) // dt.timedelta(microseconds=1)
+
+    pairs, meal, over = [], 0, 0
+    for i, (t, pid, ty) in enumerate(day):
+        later = day[i + 1:]
+        if ty == "IN":
+            out = next((e for e in later if e[2] == "OUT"), None)
+            again = next((e for e in later if e[2] == "IN"), None)
+            if out and (not again or out[0] < again[0] or ties and out[0] == again[0]):
+                pairs.append((pid, t, out[1], out[0]))
+        if later and (ty, later[0][2]) == ("MEAL_START", "MEAL_END"):
+            meal += micros(later[0][0], t)
+        if later and (ty, later[0][2]) == ("PAID10_START", "PAID10_END"):
+            over += max(micros(later[0][0], t) - 600_000_000, 0)
+    gross = sum(micros(out, t) for _, t, _, out in pairs)
+    ins, outs = ([t for t, _, ty in day if ty == x] for x in ("IN", "OUT"))
+    return pairs, (min(ins, default=None), max(outs, default=None), gross, meal,
+                   sum(ty == "PAID10_END" for _, _, ty in day), over, max(gross - meal - over, 0))
+
+
 def punches(spark, rows):
     """rows: (id, employee_id, event_type, event_time[, meta[, created_at]])."""
     full = []

@@ -9,11 +9,10 @@ import pytest
 from shiftframe.operators import report as R
 from shiftframe.operators.daily import measure_aggregates, with_row_measures
 from shiftframe.operators.sequence import sequence_features
-from tests.days import la, punches
+from tests.days import la, measures, punches
 
 TYPES = ("IN", "OUT", "MEAL_START", "MEAL_END", "PAID10_START", "PAID10_END")
 LA = ZoneInfo("America/Los_Angeles")
-US = 1_000_000
 
 
 def brute(rows):
@@ -21,28 +20,7 @@ def brute(rows):
     for pid, emp, ty, t in set(rows):
         d = t.replace(tzinfo=dt.timezone.utc).astimezone(LA).date()
         days.setdefault((emp, d), []).append((t, pid, ty))
-    out = {}
-    for key, evs in days.items():
-        evs.sort()
-        micros = lambda a, b: int((a - b).total_seconds() * US)
-        gross = meal = over = 0
-        for i, (t, pid, ty) in enumerate(evs):
-            later = evs[i + 1:]
-            nxt = later[0] if later else None
-            if ty == "IN":
-                outs = [e for e in later if e[2] == "OUT"]
-                ins = [e for e in later if e[2] == "IN"]
-                if outs and (not ins or outs[0][0] < ins[0][0]):
-                    gross += micros(outs[0][0], t)
-            if ty == "MEAL_START" and nxt and nxt[2] == "MEAL_END":
-                meal += micros(nxt[0], t)
-            if ty == "PAID10_START" and nxt and nxt[2] == "PAID10_END":
-                over += max(micros(nxt[0], t) - 600 * US, 0)
-        ins = [e[0] for e in evs if e[2] == "IN"]
-        outs = [e[0] for e in evs if e[2] == "OUT"]
-        out[key] = (min(ins) if ins else None, max(outs) if outs else None, gross, meal,
-                    sum(1 for e in evs if e[2] == "PAID10_END"), over, max(gross - meal - over, 0))
-    return out
+    return {key: measures(sorted(events))[1] for key, events in days.items()}
 
 
 @pytest.mark.parametrize("seed", [7, 8])
