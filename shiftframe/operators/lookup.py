@@ -114,7 +114,3 @@ def ids_of(staff: DataFrame, condition: Column | None = None) -> DataFrame:
     """A one-column DataFrame of staff ids (optionally filtered), for id-set parameters."""
     rows = staff if condition is None else staff.filter(condition)
     return rows.select(F.col("id").alias("employee_id"))
-
-
-def as_date(value) -> dt.date:
-    return to_date_value(value)

@@ -8,10 +8,6 @@ follow the runtime sizes.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -45,29 +41,12 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  Jobs that cut lineage or keep streaming state write there, never
-    to a machine-local temporary folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (e.g. on the "
-            "cluster file system) before running jobs that checkpoint or stream")
-    return configured
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Make ``DataFrame.checkpoint`` write to the configured shared folder.
+    """Make ``DataFrame.checkpoint`` write to a folder that all executors share.
 
     ``spark.checkpoint.dir`` wins; the SparkContext is pointed at it when it is
-    not yet.  ``fallback`` is used only when nothing is configured (local runs);
-    without one, an unset folder is an error rather than a silent local path.
+    not yet.  Where nothing is configured it is ``fallback``, by default a folder
+    in the warehouse directory, which executors share as well.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -78,7 +57,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if sc.getCheckpointDir():
         return sc.getCheckpointDir()
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.conf.set("spark.checkpoint.dir", fallback)
     sc.setCheckpointDir(fallback)
     return fallback
@@ -90,12 +69,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where one intermediate result feeds several later steps (a prefix
     computation and the join back to its rows): without it Spark would rerun
     the whole upstream, scans and shuffles included, once per consumer.  The
-    files go to ``spark.checkpoint.dir``; only when that is unset (a local run)
-    is a temporary folder used.
+    files go to the shared checkpoint folder.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    ensure_checkpoint_dir(spark, None if configured else tempfile.mkdtemp(prefix="shiftframe-"))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -110,8 +86,3 @@ def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared checkpoint folder for one run."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Deal rows out by ``partition_col`` for writing: small days share a task and a large
+    day is split over several, each about the session's advisory partition size."""
+    return df.hint("rebalance", F.col(partition_col))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "work_date",
                       sort_cols: tuple[str, ...] = ()) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
 
-    Rows are clustered by the partition column before writing so each task writes
-    few files; within files rows are sorted by ``sort_cols`` for scan locality.
+    Within files rows are sorted by ``sort_cols`` for scan locality.
     """
-    out = df.repartition(partition_col)
+    out = by_partition(df, partition_col)
     if sort_cols:
         out = out.sortWithinPartitions(partition_col, *sort_cols)
     (out.write.mode("overwrite")
@@ -32,10 +37,10 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "work_date"
 def write_version(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Write a complete new version of a table at ``path``, which must not exist yet
     (never in place over the input)."""
-    writer = df.write.mode("errorifexists")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        by_partition(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, key: str, existing: DataFrame | None = None,
@@ -51,16 +56,16 @@ def append_rows(df: DataFrame, path: str, key: str, existing: DataFrame | None =
         if partition_col:
             stored = stored.join(df.select(partition_col).distinct(), partition_col, "left_semi")
         new_rows = df.join(stored.select(key), key, "left_anti")
-    writer = new_rows.write.mode("append")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        by_partition(new_rows, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    else:
+        new_rows.write.mode("append").parquet(path)
 
 
 def write_json_ordered(df: DataFrame, path: str, order_cols: tuple[str, ...]) -> None:
     """Write rows as JSON lines in a global order (range-partitioned sort, no single task)
-    to a new path."""
-    df.orderBy(*order_cols).write.mode("errorifexists").json(path)
+    to a new path; null fields are written too."""
+    df.orderBy(*order_cols).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def write_rejects(df: DataFrame, path: str, reason_col: str, messages: dict[str, str],

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep derived tables current as rows arrive."""
 
 from shiftframe.streaming.jobs import (
-    stream_corrections, stream_daily_totals, stream_open_items, stream_today_status, stream_validate,
+    read_store, stream_corrections, stream_daily_totals, stream_open_items, stream_today_status, stream_validate,
 )

@@ -21,7 +21,6 @@ Outputs live under a run folder inside the shared checkpoint directory
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +35,14 @@ from shiftframe.operators.daily import daily_measures
 from shiftframe.operators.sequence import with_work_date
 from shiftframe.session import ensure_checkpoint_dir, ensure_utc, materialize
 from shiftframe.sources import tables as T
+from shiftframe.sources.sinks import by_partition
 
 BUCKETS = 64
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
-    """The run folder: ``work_dir`` to resume a run, else a new folder under the
-    configured checkpoint directory (a local temporary one only when none is set)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    root = ensure_checkpoint_dir(spark, None if configured else tempfile.mkdtemp(prefix="shiftframe-"))
+    """The run folder: ``work_dir`` to resume a run, else a new one in the shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark)
     return work_dir or os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
@@ -73,8 +71,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return T.read_if_present(spark, path) is not None
 
 
-def _read(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows a stream keeps at ``path``; None while there are none.
+
+    A partition whose last row went keeps a row with ``_emptied``, since a write
+    replaces only the partitions that it has rows for.
+    """
     stored = T.read_if_present(spark, path)
+    return None if stored is None else stored.filter("_emptied IS NULL").drop("_emptied")
+
+
+def _read(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
+    stored = read_store(spark, path)
     return stored if stored is not None else schema_df.limit(0)
 
 
@@ -92,13 +100,13 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, part:
         parts = rows.select(part).distinct()
         known = stored.join(parts, part, "left_semi").select(key)
         fresh = rows.join(known, key, "left_anti")
-    fresh.write.mode("append").partitionBy(part).parquet(path)
+    by_partition(fresh, part).write.mode("append").partitionBy(part).parquet(path)
     return rows
 
 
 def _replace_partitions(df: DataFrame, path: str, part: str) -> None:
     """Materialise (the store may be an input of ``df``) and overwrite only its partitions."""
-    (df.checkpoint(eager=True).repartition(part).write.mode("overwrite")
+    (by_partition(materialize(df), part).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
 
@@ -112,12 +120,16 @@ def _replace_keys(spark, fresh: DataFrame, path: str, keys: list[str], part: str
     keys of ``fresh``.
     """
     done = (fresh if recomputed is None else recomputed).select(*keys, part).distinct()
-    stored = T.read_if_present(spark, path)
+    stored = read_store(spark, path)
     if stored is not None:
         kept = (stored.join(done.select(part).distinct(), part, "left_semi")
                 .join(done.select(*keys), keys, "left_anti"))
         fresh = kept.unionByName(fresh.select(*stored.columns))
-    _replace_partitions(fresh, path, part)
+    fresh = materialize(fresh)
+    emptied = (done.select(part).distinct().join(fresh.select(part).distinct(), part, "left_anti")
+               .withColumn("_emptied", F.lit(True)))
+    rows = fresh.withColumn("_emptied", F.lit(None).cast("boolean"))
+    _replace_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, part)
 
 
 def _with_message(df: DataFrame, reason_col: str, messages: dict) -> DataFrame:
@@ -177,6 +189,13 @@ def _bucket(col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
+def _board(day: DataFrame) -> DataFrame:
+    """Status rows of the board from the punches of each employee's day."""
+    return SS.end_of_day_state(day).select(
+        "employee_id", "work_date", "clocked_in", "meal_active", "paid10_active", "paid10_completed",
+        SS.status_label().alias("status"), "last_event_type", "last_event_time", _bucket("employee_id").alias("bucket"))
+
+
 def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each employee's clock status on their latest local day with punches.
 
@@ -191,22 +210,19 @@ def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | No
         punches, touched = _punch_store(spark, batch, store)
         # The store only grows, so an employee's latest day is the later of the day
         # on the board and the days this batch touched.
-        shown = (spark.read.parquet(out).select("employee_id", "work_date")
+        board = read_store(spark, out)
+        shown = (board.select("employee_id", "work_date")
                  .join(touched.select("employee_id").distinct(), "employee_id", "left_semi")
-                 if _exists(spark, out) else touched.limit(0))
+                 if board is not None else touched.limit(0))
         latest = (touched.unionByName(shown).groupBy("employee_id")
                   .agg(F.max("work_date").alias("work_date")))
         dates = latest.select("work_date").distinct()
         day = (punches.join(dates, "work_date", "left_semi")
                .join(latest, ["employee_id", "work_date"], "left_semi"))
-        state = SS.end_of_day_state(day)
-        fresh = state.select("employee_id", "work_date", "clocked_in", "meal_active", "paid10_active",
-                             "paid10_completed", SS.status_label().alias("status"),
-                             "last_event_type", "last_event_time").withColumn("bucket", _bucket("employee_id"))
-        _replace_keys(spark, fresh, out, ["employee_id"], "bucket")
+        _replace_keys(spark, _board(day), out, ["employee_id"], "bucket")
 
     _run(_source(spark, tables_dir, "punches"), handle, work)
-    return spark.read.parquet(out).drop("bucket")
+    return _read(spark, out, _board(with_work_date(T.read_punches(spark, tables_dir)))).drop("bucket")
 
 
 def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -245,8 +261,9 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
         _replace_keys(spark, punches, recorded, ["request_id"], "work_date", redone)
 
     _run(_source(spark, tables_dir, "punch_requests"), handle, work)
-    return spark.read.parquet(out).select("request_id", "employee_id", "event_type", "received_at",
-                                          "work_date", "accepted", "rule")
+    nothing = RU.validate_events(T.read_punch_requests(spark, tables_dir).limit(0), staff, stored)
+    return _read(spark, out, nothing).select("request_id", "employee_id", "event_type", "received_at",
+                                             "work_date", "accepted", "rule")
 
 
 def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -267,11 +284,15 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         # The original punches, written once by local day: batches read only the
         # partitions of the days they rebuild.
         _replace_partitions(with_work_date(T.read_punches(spark, tables_dir).distinct()), originals, "work_date")
-        _replace_partitions(spark.read.parquet(originals), out, "work_date")
+        _replace_partitions(spark.read.parquet(originals).withColumn("_emptied", F.lit(None).cast("boolean")),
+                            out, "work_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A correction is logged under the local day it names, or where it names none that
+        # can be used, under the day it was sent.
         checked = C.correction_intake(batch, staff)
-        rows = checked.withColumn("log_date", F.coalesce(F.to_date("local_time"), F.lit("1970-01-01").cast("date")))
+        rows = checked.withColumn("log_date", F.when(F.col("status") == "ok", F.to_date("local_time"))
+                                  .otherwise(F.to_date(F.from_utc_timestamp("submitted_at", S.BUSINESS_TZ))))
         batch_rows = _append_new(spark, rows, log, "request_id", "log_date")
         logged = spark.read.parquet(log).join(batch_rows.select("log_date").distinct(), "log_date", "left_semi")
         bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
@@ -293,4 +314,4 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         _replace_keys(spark, refreshed, totals, keys, "work_date", touched)
 
     _run(_source(spark, tables_dir, "fix_requests"), handle, work)
-    return spark.read.parquet(out).select(*C.PUNCH_COLUMNS)
+    return read_store(spark, out).select(*C.PUNCH_COLUMNS)

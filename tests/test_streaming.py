@@ -1,12 +1,50 @@
 """Streaming jobs end where the batch jobs are, and a restart changes nothing."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from shiftframe import streaming as STR
 from shiftframe.plans import jobs
+from tests.days import fixes, la, punches, requests, staff
 from tests.helpers import spark_rows
 
 
+def write_tables(folder, staff_rows, **tables):
+    """A tables folder with one file per DataFrame of each table, to arrive one by one."""
+    staff_rows.coalesce(1).write.parquet(os.path.join(folder, "staff.parquet"))
+    for name, frames in tables.items():
+        for frame in frames:
+            frame.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_a_late_request_turns_the_only_reject_of_a_day_around(spark, scratch_dir):
+    people = staff(spark, [("e1", "100", "Ann", True)])
+    out, clock_in = requests(spark, [(2, la(2025, 1, 3, 17, 0), "100", "OUT")]), requests(spark, [(1, la(2025, 1, 3, 9, 0), "100", "IN")])
+    none = punches(spark, [])
+    folder, work = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "v")
+    write_tables(folder, people, punches=[none], punch_requests=[out])
+    assert [r.accepted for r in STR.stream_validate(spark, folder, work).collect()] == [False]
+    assert STR.read_store(spark, os.path.join(work, "rejects")).count() == 1
+    clock_in.coalesce(1).write.mode("append").parquet(os.path.join(folder, "punch_requests.parquet"))
+    assert [r.accepted for r in STR.stream_validate(spark, folder, work).collect()] == [True, True]
+    assert STR.read_store(spark, os.path.join(work, "rejects")).count() == 0
+    assert STR.read_store(spark, os.path.join(work, "recorded_punches")).count() == 2
+
+
+def test_an_inserted_punch_keeps_the_time_it_was_added(spark, scratch_dir):
+    first, second = dt.datetime(2025, 1, 3, 20, 0), dt.datetime(2025, 1, 4, 20, 0)
+    sent = fixes(spark, [(1, first, "e1", "OUT", "2024-05-06T17:00", None), (2, second, "e1", "OUT", "2024-05-06T18:00", None)])
+    stored = punches(spark, [("p1", "e1", "IN", la(2024, 5, 6, 9, 0))])
+    folder = write_tables(os.path.join(scratch_dir, "t"), staff(spark, [("e1", "100", "Ann", True)]),
+                          punches=[stored], fix_requests=[sent.filter("request_id = 1"), sent.filter("request_id = 2")])
+    table = STR.stream_corrections(spark, folder, os.path.join(scratch_dir, "c"))
+    added = table.filter("event_type = 'OUT'").collect()
+    assert [(r.event_time, r.created_at) for r in added] == [(la(2024, 5, 6, 18, 0), first)]
+
+
 def tables(data_root):
     return os.path.join(data_root, "sf0.001")
 
@@ -29,7 +67,7 @@ def test_validate_equals_batch_and_records_once(spark, data_root, scratch_dir):
     got = STR.stream_validate(spark, tables(data_root), work)
     assert spark_rows(got) == spark_rows(jobs.validate_events(spark, tables(data_root)))
     STR.stream_validate(spark, tables(data_root), work)
-    recorded = spark.read.parquet(os.path.join(work, "recorded_punches")).drop("work_date")
+    recorded = STR.read_store(spark, os.path.join(work, "recorded_punches")).drop("work_date")
     expected = jobs.record_events(spark, tables(data_root))
     assert spark_rows(recorded) == spark_rows(expected.select(*recorded.columns))
 
@@ -98,10 +136,10 @@ def test_several_batches_with_late_rows(spark, data_root, scratch_dir):
         assert latest == expected
         decided = STR.stream_validate(spark, split, os.path.join(scratch_dir, "v"))
         assert spark_rows(decided) == spark_rows(jobs.validate_events(spark, src))
-        recorded = spark.read.parquet(os.path.join(scratch_dir, "v", "recorded_punches")).drop("work_date")
+        recorded = STR.read_store(spark, os.path.join(scratch_dir, "v", "recorded_punches")).drop("work_date")
         expected = jobs.record_events(spark, src)
         assert spark_rows(recorded) == spark_rows(expected.select(*recorded.columns))
-        rejects = spark.read.parquet(os.path.join(scratch_dir, "v", "rejects"))
+        rejects = STR.read_store(spark, os.path.join(scratch_dir, "v", "rejects"))
         assert rejects.count() == jobs.validate_events(spark, src).filter("not accepted").count()
     finally:
         spark.conf.unset("spark.shiftframe.maxFilesPerTrigger")
