@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftframe.llm import stages
 from shiftframe.llm.text import read_documents
-from shiftframe.session import checkpoint_root
+from shiftframe.session import ensure_checkpoint_dir
 
 STAGES = [
     ("quality", stages.keep_good_text),
@@ -25,7 +25,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder; returns the last stage's result."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = f"{folder}/{name}"

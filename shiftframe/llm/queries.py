@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftframe.llm import bpe, exact_dedup, language, line_quality, mixing, passages, perplexity, sharding, simhash, token_files
 from shiftframe.llm.text import read_documents, word_count
-from shiftframe.session import checkpoint_root, materialize
+from shiftframe.session import ensure_checkpoint_dir, materialize
 
 SHARDS = 16
 RANKS = "byte_bpe_50k.tiktoken"
@@ -92,7 +92,7 @@ def write_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
     The files go to ``folder``, by default a new one in the shared checkpoint folder.
     """
-    folder = folder or f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
+    folder = folder or f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write(read_documents(spark, tables_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir),
                       END_OF_DOCUMENT)
     return token_files.read(spark, folder).select(
