@@ -312,7 +312,7 @@ def load_punches(spark, tables_dir) -> DataFrame:
 
 def write_daily_report(spark, tables_dir, out_dir: str, start=None, end=None, range_tz="UTC") -> None:
     """Report partitioned by work_date, plus JSON rows ordered by work_date, employee_code."""
-    report = daily_report(spark, tables_dir, start, end, range_tz)
+    report = materialize(daily_report(spark, tables_dir, start, end, range_tz))
     sinks.write_partitioned(report, os.path.join(out_dir, "parquet"), "work_date", ("employee_code",))
     sinks.write_json_ordered(report, os.path.join(out_dir, "json"), ("work_date", "employee_code"))
 
@@ -369,7 +369,8 @@ def run_refresh(spark, tables_dir, store_path: str, since: dt.datetime = DEFAULT
 
 def run_load_punches(spark, tables_dir, store_path: str, quarantine_path: str) -> None:
     """Write the clean store partitioned by work_date and the quarantined rows with reasons."""
-    clean, quarantine = I.load_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir))
+    classified = materialize(I.classify_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir)))
+    clean, quarantine = I.split_punches(classified)
     sinks.write_partitioned(clean, store_path, "work_date", ("employee_id", "event_time"))
     quarantined = quarantine.withColumn("work_date", local_date("event_time"))
     sinks.write_partitioned(quarantined, quarantine_path, "work_date")
