@@ -16,6 +16,10 @@ state is not kept in memory: it lives in the store's partition for that day.
 
 Outputs live under a run folder inside the shared checkpoint directory
 (``spark.checkpoint.dir``); pass ``work_dir`` to resume a previous run.
+
+By default a job stops once it has caught up.  With ``every``, such as
+"10 seconds", it keeps taking new files at that interval until its query is
+stopped (``spark.streams.active``), and then returns the result.
 """
 
 from __future__ import annotations
@@ -58,12 +62,12 @@ def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _run(stream: DataFrame, handler, work: str) -> None:
-    query = (stream.writeStream
-             .foreachBatch(lambda batch, batch_id: handler(batch, batch_id))
-             .option("checkpointLocation", os.path.join(work, "_checkpoint"))
-             .trigger(availableNow=True)
-             .start())
+def _run(stream: DataFrame, handler, work: str, every: str | None) -> None:
+    """Handle what has arrived, or with ``every`` keep running until the query is stopped."""
+    writer = (stream.writeStream
+              .foreachBatch(lambda batch, batch_id: handler(batch, batch_id))
+              .option("checkpointLocation", os.path.join(work, "_checkpoint")))
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
 
 
@@ -153,7 +157,8 @@ def _touched_events(store: DataFrame, touched: DataFrame) -> DataFrame:
             .join(touched, ["employee_id", "work_date"], "left_semi"))
 
 
-def stream_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Daily totals per employee and local day, maintained as punch rows arrive."""
     ensure_utc(spark)
     work = _work_dir(spark, "daily-totals", work_dir)
@@ -165,11 +170,12 @@ def stream_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | No
         fresh = R.with_staff(daily_measures(_touched_events(punches, touched)), staff)
         _replace_keys(spark, fresh, out, ["employee_id", "work_date"], "work_date")
 
-    _run(_source(spark, tables_dir, "punches"), handle, work)
+    _run(_source(spark, tables_dir, "punches"), handle, work, every)
     return _read(spark, out, R.all_days_report(T.read_punches(spark, tables_dir), staff)).select(*S.DAILY_COLUMNS)
 
 
-def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      every: str | None = None) -> DataFrame:
     """Open punches per employee and local day, maintained as punch rows arrive."""
     ensure_utc(spark)
     work = _work_dir(spark, "open-items", work_dir)
@@ -180,7 +186,7 @@ def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None
         fresh = SS.open_items(_touched_events(punches, touched))
         _replace_keys(spark, fresh, out, ["employee_id", "work_date"], "work_date")
 
-    _run(_source(spark, tables_dir, "punches"), handle, work)
+    _run(_source(spark, tables_dir, "punches"), handle, work, every)
     empty = SS.open_items(with_work_date(T.read_punches(spark, tables_dir)))
     return _read(spark, out, empty).select(*empty.columns)
 
@@ -196,7 +202,8 @@ def _board(day: DataFrame) -> DataFrame:
         SS.status_label().alias("status"), "last_event_type", "last_event_time", _bucket("employee_id").alias("bucket"))
 
 
-def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Each employee's clock status on their latest local day with punches.
 
     The board is stored in hash buckets of employee_id; a batch rewrites only the
@@ -221,11 +228,12 @@ def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | No
                .join(latest, ["employee_id", "work_date"], "left_semi"))
         _replace_keys(spark, _board(day), out, ["employee_id"], "bucket")
 
-    _run(_source(spark, tables_dir, "punches"), handle, work)
+    _run(_source(spark, tables_dir, "punches"), handle, work, every)
     return _read(spark, out, _board(with_work_date(T.read_punches(spark, tables_dir)))).drop("bucket")
 
 
-def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                    every: str | None = None) -> DataFrame:
     """Kiosk requests decided continuously; accepted ones land in the punch store once.
 
     Requests are logged by local day of received_at.  A batch re-decides only the
@@ -260,13 +268,14 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
             "work_date", F.to_date(F.from_utc_timestamp("event_time", S.BUSINESS_TZ)))
         _replace_keys(spark, punches, recorded, ["request_id"], "work_date", redone)
 
-    _run(_source(spark, tables_dir, "punch_requests"), handle, work)
+    _run(_source(spark, tables_dir, "punch_requests"), handle, work, every)
     nothing = RU.validate_events(T.read_punch_requests(spark, tables_dir).limit(0), staff, stored)
     return _read(spark, out, nothing).select("request_id", "employee_id", "event_type", "received_at",
                                              "work_date", "accepted", "rule")
 
 
-def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       every: str | None = None) -> DataFrame:
     """Corrections applied continuously to a versioned punch store.
 
     Corrections keep a punch on its local day, so a batch rebuilds only the
@@ -313,5 +322,5 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         refreshed = R.with_staff(daily_measures(fresh), staff)
         _replace_keys(spark, refreshed, totals, keys, "work_date", touched)
 
-    _run(_source(spark, tables_dir, "fix_requests"), handle, work)
+    _run(_source(spark, tables_dir, "fix_requests"), handle, work, every)
     return read_store(spark, out).select(*C.PUNCH_COLUMNS)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ from tests.days import fixes, la, punches, requests, staff
 from tests.helpers import spark_rows
 
 
+def wait_for(condition, seconds=120):
+    end = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < end, "nothing happened in time"
+        time.sleep(0.5)
+
+
 def write_tables(folder, staff_rows, **tables):
     """A tables folder with one file per DataFrame of each table, to arrive one by one."""
     staff_rows.coalesce(1).write.parquet(os.path.join(folder, "staff.parquet"))
@@ -156,3 +165,19 @@ def test_replay_after_a_crash_between_append_and_rewrite(spark, data_root, scrat
     logged.distinct().write.partitionBy("work_date").parquet(os.path.join(work, "requests"))
     decided = STR.stream_validate(spark, tables(data_root), work)
     assert spark_rows(decided) == spark_rows(jobs.validate_events(spark, tables(data_root)))
+
+
+def test_a_stream_keeps_running_until_it_is_stopped(spark, data_root, scratch_dir):
+    src, folder, work = tables(data_root), os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "o")
+    rows = spark.read.parquet(os.path.join(src, "punches.parquet"))
+    write_tables(folder, spark.read.parquet(os.path.join(src, "staff.parquet")), punches=[rows.filter("hour(event_time) < 20")])
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(STR.stream_open_items, spark, folder, work, "1 second")
+        try:
+            wait_for(lambda: os.path.exists(os.path.join(work, "_checkpoint", "commits", "0")))
+            rows.filter("hour(event_time) >= 20").coalesce(1).write.mode("append").parquet(os.path.join(folder, "punches.parquet"))
+            wait_for(lambda: os.path.exists(os.path.join(work, "_checkpoint", "commits", "1")))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert spark_rows(result.result()) == spark_rows(jobs.open_items(spark, src))
