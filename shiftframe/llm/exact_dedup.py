@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftframe.llm.text import ascii_lower
@@ -74,9 +74,12 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     names = docs.columns
     groups = materialize(text_groups(docs, id_col, text_col, salts))
-    key = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-                       F.col(id_col).alias("id"), key.alias("digest"))
-    winners = groups.select("digest", F.col("keep_id").alias("id"))
-    kept = rows.join(winners, (rows.digest == winners.digest) & rows.id.eqNullSafe(winners.id), "left_semi")
-    return kept.dropDuplicates(["digest"]).select("row.*")
+
+    def key(digest: Column, row_id: str) -> Column:
+        """Text and id as one value, by which the texts are shuffled once."""
+        return F.concat_ws(":", digest, F.col(row_id).cast("string")).alias("key")
+
+    digest = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), key(digest, id_col))
+    kept = rows.join(groups.select(key(F.col("digest"), "keep_id")), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")

@@ -33,7 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Equal rows are taken together: as often as the mix takes all of them.
     """
-    same = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    same = F.concat_ws(":", F.col("doc_id").cast("string"),
+                       F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).cast("string"))
     rows = materialize(docs.select("doc_id", "source", same.alias("same"), word_count(F.col("text")).alias("size")))
     _, targets = queries.source_targets(rows)
     mixed = mixing.mix(rows.withColumn("sources", F.array("source")), targets)
