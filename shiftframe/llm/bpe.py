@@ -17,7 +17,6 @@ import base64
 import re
 import tempfile
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -220,11 +219,6 @@ class Coder:
         return found
 
 
-@lru_cache(maxsize=1)
-def _coder(ranks: bytes) -> Coder:
-    return Coder(ranks)
-
-
 def _with_columns(docs: DataFrame, ranks_path: str, column: str, keep: list[str] | None, make,
                   added: list[StructField]) -> DataFrame:
     """Columns of ``docs`` and those that ``make(coder, values)`` gives for slices of one column."""
@@ -234,7 +228,7 @@ def _with_columns(docs: DataFrame, ranks_path: str, column: str, keep: list[str]
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
+        coder = Coder(ranks.value)  # for this task only: idle workers keep what is global
         for batch in batches:
             sizes = np.cumsum([len(v.as_buffer()) if v.is_valid else 0 for v in batch["_value"]] or [0])
             at = 0
