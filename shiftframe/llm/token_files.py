@@ -21,46 +21,66 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Ids per sequence, sequences per batch, ids per file (about; a document is never cut).
-LENGTH, BATCH, FILE_TOKENS = 1024, 1024, 8_000_000
-#: Words a worker remembers, and bytes of text it takes at a time: memory only.
-KNOWN_WORDS, TEXT_BYTES = 400_000, 4_000_000
+LENGTH, BATCH, FILE_TOKENS = 1024, 1024, 4_000_000
+#: Words and pieces a worker remembers, and bytes of text it takes at a time: memory only.
+KNOWN, TEXT_BYTES = 150_000, 2_000_000
+#: What the tokenizer splits lower-case text into before it encodes.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that drops white space.
+    """Token ids of whole texts by a tokenizer for lower-case words.
 
-    Such a tokenizer treats each word by itself, so the library encodes every
-    distinct word once and texts are put together from these.
+    It drops white space and encodes each word, digit and run of marks by
+    itself.  So the library is given every distinct piece once, and texts are put
+    together from these.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the work
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _pieces(self, word: str) -> list[str]:
+        """Parts of a word that are encoded apart.
+
+        Words with special tokens or letters beyond Latin stay whole: libraries
+        know these by different versions of Unicode.
+        """
+        if "<|" in word or max(word, default="") > "\u024f" or "\u0130" in word:
+            return [word]
+        return PIECE.findall(word.lower())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [(t or "").replace("\n", " ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+        if len(self.pieces) > 2 * KNOWN:  # the first ones met are the most frequent
+            self.pieces = dict(islice(self.pieces.items(), KNOWN))
+        if len(self.words) > 2 * KNOWN:
+            self.words = dict(islice(self.words.items(), KNOWN))
         seen: set[str] = set()
         for text in texts:
             seen.update(text.split(" "))
-        words = [w for w in seen if w not in self.known]
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
+        words = {w: self._pieces(w) for w in seen if w not in self.words}
+        new = list(dict.fromkeys(p for found in words.values() for p in found if p not in self.pieces))
+        for at in range(0, len(new), 5000):
+            part = new[at:at + 5000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known |= {w: np.array(x.ids, self.dtype).tobytes() for w, x in zip(part, found)}
-        return [b"".join(map(self.known.__getitem__, text.split(" "))) for text in texts]
+            self.pieces |= {p: np.array(x.ids, self.dtype).tobytes() for p, x in zip(part, found)}
+        self.words |= {w: b"".join([self.pieces[p] for p in found]) for w, found in words.items()}
+        return [b"".join(map(self.words.__getitem__, text.split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=1)
