@@ -27,7 +27,9 @@ SHAPES = ["<edge>", "<digits>", "<lower>", "<upper>", "<title>", "<mixed>", "<ma
 #: Words the model knows by themselves: this bounds what each task holds of the model.
 VOCABULARY = 4000
 #: Tokens and documents of a block, and sums that a task holds back: memory only.
-BLOCK_TOKENS, BLOCK_DOCS, HELD_SUMS = 2_000_000, 16_384, 2_000_000
+BLOCK_TOKENS, BLOCK_DOCS, HELD_SUMS = 1_500_000, 16_384, 6_000_000
+#: Up to this many trusted ids, some 100 MB, go to the documents.
+BROADCAST_IDS = 4_000_000
 #: Every fifth trusted document is kept from training and used for the thresholds.
 HELD_OUT = 5
 #: Shares of a held-out language's documents below the threshold, and the factor above it.
@@ -126,9 +128,9 @@ def _bigram_counts(texts: DataFrame, classes: Classes) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, classes: Classes) -> DataFrame:
-    """Rows (block, bigram, documents): places in the block and how often the bigram is there.
+    """Rows (block, bigram, documents, times): places in the block and how often the bigram is there.
 
-    A row with bigram -1 holds the documents' other columns and token numbers.
+    ``times`` is null where that is once in each.  A row with bigram -1 holds the documents' other columns and token numbers.
     """
     def pack(key: int, rows: list[pa.RecordBatch], found: list[np.ndarray]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).append_column("n_tokens", pa.array([len(x) for x in found], pa.int64()))
@@ -137,19 +139,28 @@ def _blocks(docs: DataFrame, classes: Classes) -> DataFrame:
             out.write_table(table)
         both = np.repeat(np.arange(len(found)), [len(x) for x in found]) | (np.concatenate(found) << 16)
         both, n = np.unique(both, return_counts=True)
-        # A count over 2^16 - 1 is written as several.
-        times = (n + 65534) // 65535
-        last = np.cumsum(times) - 1
-        both, parts = np.repeat(both, times), np.full(times.sum(), 65535)
-        parts[last] = n - 65535 * (times - 1)
+        # A count over 255 is written as several.
+        parts = (n + 254) // 255
+        both, times = np.repeat(both, parts), np.full(parts.sum(), 255, np.uint8)
+        times[np.cumsum(parts) - 1] = n - 255 * (parts - 1)
         bigram = both >> 16
         cuts = np.flatnonzero(np.diff(bigram, prepend=-1))
-        pairs = np.stack([both & 65535, parts], axis=1).astype("<u2")
-        offsets = np.concatenate([cuts, [len(pairs)]]).astype(np.int32) * 4
-        lists = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(pairs.tobytes())])
+
+        lengths = np.diff(np.append(cuts, len(times)))
+        often = np.maximum.reduceat(times, cuts) > 1 if len(cuts) else np.empty(0, bool)
+
+        def lists(first: bytes | None, values: np.ndarray, there: np.ndarray) -> pa.Array:
+            """One binary value per bigram, null where it isn't there."""
+            offsets = np.append(0, np.cumsum(lengths * there)).astype(np.int32) * values.itemsize
+            rest = pa.Array.from_buffers(pa.binary(), len(cuts), [
+                pa.py_buffer(np.packbits(there, bitorder="little")), pa.py_buffer(offsets),
+                pa.py_buffer(values[np.repeat(there, lengths)].tobytes())])
+            return pa.concat_arrays([pa.array([first], pa.binary()), rest])
+
         return pa.RecordBatch.from_pydict({
-            "block": np.full(len(cuts) + 1, key), "bigram": np.concatenate([[-1], bigram[cuts]]),
-            "documents": pa.concat_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()), lists])})
+            "block": np.full(len(cuts) + 1, key), "bigram": np.append(-1, bigram[cuts]),
+            "documents": lists(sink.getvalue().to_pybytes(), (both & 65535).astype("<u2"), np.ones(len(cuts), bool)),
+            "times": lists(None, times, often)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The same rows get the same key when a task runs again.
@@ -168,7 +179,14 @@ def _blocks(docs: DataFrame, classes: Classes) -> DataFrame:
         if found:
             yield pack(key, rows, found)
 
-    return docs.mapInArrow(run, "block long, bigram long, documents binary")
+    return docs.mapInArrow(run, "block long, bigram long, documents binary, times binary")
+
+
+def _flat(lists: pa.Array, kind) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all binary values, one after the other, and how many each holds."""
+    offsets = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset:lists.offset + len(lists) + 1]
+    values = np.frombuffer(lists.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view(kind)
+    return values, np.diff(offsets) // values.itemsize
 
 
 def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY, keep: list[str] | None = None,
@@ -190,7 +208,7 @@ def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"block": pa.array(held, pa.int64()), "documents": pa.array(
-                [None] * len(held), pa.binary()), "sums": pa.array([x.astype("<f4").tobytes() for x in held.values()], pa.binary())})
+                [None] * len(held), pa.binary()), "sums": pa.array([np.trim_zeros(x, "b").astype("<f4").tobytes() for x in held.values()], pa.binary())})
 
         for batch in batches:
             bigram, block = batch["bigram"].to_numpy(), batch["block"].to_numpy()
@@ -204,16 +222,14 @@ def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY
             if not len(bigram):
                 continue
             cost = model.cost(bigram, batch["n"].fill_null(0).to_numpy())
-            lists = batch["documents"]
-            offsets = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset:lists.offset + len(lists) + 1]
-            pairs = np.frombuffer(lists.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view("<u2").reshape(-1, 2)
-            lengths = np.diff(offsets) // 4
-            share = pairs[:, 1] * np.repeat(cost, lengths)
-            of = np.repeat(block, lengths)
-            for key in np.unique(block):
-                here = of == key
-                sums = np.bincount(pairs[here, 0], share[here], BLOCK_DOCS if key not in held else len(held[key]))
-                held[key] = held[key] + sums if key in held else sums
+            places, lengths = _flat(batch["documents"], "<u2")
+            times = np.ones(len(places))
+            times[np.repeat(batch["times"].is_valid().to_numpy(zero_copy_only=False), lengths)] = _flat(batch["times"], np.uint8)[0]
+            share = times * np.repeat(cost, lengths)
+            keys, of = np.unique(block, return_inverse=True)
+            sums = np.bincount(np.repeat(of, lengths) * BLOCK_DOCS + places, share, len(keys) * BLOCK_DOCS)
+            for key, part in zip(keys.tolist(), sums.reshape(-1, BLOCK_DOCS)):
+                held[key] = held[key] + part if key in held else part
             if sum(map(len, held.values())) > HELD_SUMS:
                 yield out()
                 held.clear()
@@ -226,14 +242,16 @@ def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY
         sums = np.zeros(BLOCK_DOCS)
         for part in table["sums"]:
             if part.is_valid:
-                sums += np.frombuffer(part.as_buffer(), "<f4")
+                found = np.frombuffer(part.as_buffer(), "<f4")
+                sums[:len(found)] += found
         about = next(x for x in table["documents"] if x.is_valid)
         rows = pa.ipc.open_stream(about.as_buffer()).read_all()
         n = rows["n_tokens"].to_numpy()
         score = pa.array(sums[:len(n)] / np.maximum(n, 1), mask=n == 0)
         return rows.append_column("log_perplexity", score)
 
-    joined = _blocks(docs, classes).join(counts, "bigram", "left").select("block", "bigram", "documents", "n")
+    joined = _blocks(docs, classes).join(counts, "bigram", "left").select(
+        "block", "bigram", "documents", "times", "n")
     return (joined.mapInArrow(add_up, "block long, documents binary, sums binary")
             .groupBy("block").applyInArrow(finish, schema))
 
@@ -253,7 +271,10 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_c
     docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     ids = trusted_ids.toDF("id").distinct()
     held_out = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(HELD_OUT)) == 0
-    trusted = docs.join(ids.filter(~held_out), "id", "left_semi").select("text")
+    training = ids.filter(~held_out)
+    if training.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to the ids
+        training = F.broadcast(training)
+    trusted = docs.join(training, "id", "left_semi").select("text")
     scored = materialize(perplexity(docs.withColumn("text_hash", F.xxhash64("text")), trusted, vocabulary))
 
     known = scored.filter("n_tokens > 0").join(ids.filter(held_out), "id", "left_semi")
