@@ -1,33 +1,36 @@
 """Document quality by the perplexity of a Kneser-Ney bigram model of trusted text.
 
-The model is interpolated and modified (three discounts).  Its words are the
-most frequent ones of the trusted text; all others count by their shape, such
-as "capitalised word" or "digits".  Bigram counts are dealt out by bigram and
-never gathered.  Documents meet them in a join: a task turns a block of
-documents into one row per distinct bigram, listing the documents that have it,
-so that frequent bigrams weigh no more than rare ones.
+The model is interpolated and modified (three discounts), and knows every word
+of the trusted text.  Its counts are tables keyed by 64-bit codes of words and
+bigrams, and are never gathered.  A text's cost is a sum: each of its words
+costs what it does after an unusual neighbour, and each bigram known from
+trusted text gives a part of that back.  So one table of weights serves words
+and bigrams, and documents meet it in a merge: a task turns a block of
+documents into lists of distinct codes with the documents that have them.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftframe.session import materialize
+from shiftframe.session import ensure_checkpoint_dir, materialize
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-SHAPES = ["<edge>", "<digits>", "<lower>", "<upper>", "<title>", "<mixed>", "<marks>"]
-#: Words the model knows by themselves: this bounds what each task holds of the model.
-VOCABULARY = 4000
-#: Tokens and documents of a block, and sums that a task holds back: memory only.
-BLOCK_TOKENS, BLOCK_DOCS, HELD_SUMS = 1_500_000, 16_384, 6_000_000
+#: Codes of words that a task remembers, tokens and documents of a block, and sums that a task holds back: memory only.
+HELD_WORDS, BLOCK_TOKENS, BLOCK_DOCS, HELD_SUMS = 500_000, 1_500_000, 16_384, 6_000_000
+#: Weights are dealt out by the first bits of their codes, about so many together, in 2**6 buckets at least.
+BUCKET_WEIGHTS, LEAST_BITS = 2_000_000, 6
+#: The code of a text's edges, and what tells the code of a bigram from that of a word.
+EDGE, PAIR = 0, 0x1E3779B97F4A7C15
 #: Up to this many trusted ids, some 100 MB, go to the documents.
 BROADCAST_IDS = 4_000_000
 #: Every fifth trusted document is kept from training and used for the thresholds.
@@ -40,136 +43,130 @@ LEAN = 20
 LEAST_HELD_OUT = 20
 
 
-class Classes(dict):
-    """Word to class number; words outside the vocabulary are sorted by shape."""
-
-    def __init__(self, words: list[str]):
-        super().__init__((w, i + len(SHAPES)) for i, w in enumerate(words))
-        self.size = len(words) + len(SHAPES)
+class Codes(dict):
+    """Word to 64-bit code, the same in every task."""
 
     def __missing__(self, word: str) -> int:
-        if not re.match(r"\w", word):
-            shape = "<marks>"
-        else:
-            shape = next((f"<{s}>" for s in ("lower", "upper", "title") if getattr(word, f"is{s}")()),
-                         "<digits>" if word.isdigit() else "<mixed>")
-        return SHAPES.index(shape)
-
-    def bigrams(self, text: str | None) -> np.ndarray:
-        """The codes of a text's bigrams, its edges included; none for a text without tokens."""
+        if len(self) >= HELD_WORDS:
+            self.clear()
+        code = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        return code
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The codes of a text's words between two edges; none for a text without words."""
         tokens = TOKEN.findall(text or "")
         if not tokens:
-            return np.empty(0, np.int64)
-        ids = np.fromiter((self[t] for t in tokens), np.int64, len(tokens))
-        return np.concatenate([[0], ids]) * self.size + np.concatenate([ids, [0]])
+            return np.empty(0, np.uint64)
+        return np.array([EDGE, *[self[t] for t in tokens], EDGE], np.uint64)
 
 
-def _vocabulary(trusted: DataFrame, size: int) -> list[str]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                found = Counter()
-                for text in batch["text"].slice(at, 1000):
-                    found.update(TOKEN.findall(text.as_py() or ""))
-                yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()),
-                                                  "n": pa.array(found.values(), pa.int64())})
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The codes of bigrams; ``_pair`` is the same for columns."""
+    return (first << np.uint64(21)) ^ (first >> np.uint64(43)) ^ second ^ np.uint64(PAIR)
 
-    top = (trusted.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size))
-    return [r.word for r in top.collect()]
 
+def _pair(first: Column, second: Column) -> Column:
+    return (F.shiftleft(first, 21).bitwiseXOR(F.shiftrightunsigned(first, 43)).bitwiseXOR(second)
+            .bitwiseXOR(F.lit(PAIR).cast("long")))
 
-def _discounts(count_of_counts: dict[int, int]) -> np.ndarray:
+
+def _discounts(count_of_counts: dict[int, int]) -> list[float]:
     """Discounts for counts 0, 1, 2 and from 3 on, by the numbers of n-grams seen 1 to 4 times."""
     n = [max(1, count_of_counts.get(i, 0)) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
-    return np.array([0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)])
-
-
-class Model:
-    """What all tasks share: discounts, and for each word class its sums over bigrams."""
-
-    def __init__(self, counts: DataFrame, size: int):
-        self.size = size
-        capped = F.least("n", F.lit(5))
-        self.discounts = _discounts({r.n: r.k for r in counts.groupBy(capped.alias("n"))
-                                     .agg(F.count(F.lit(1)).alias("k")).collect()})
-        d = [float(x) for x in self.discounts]
-        spare = F.when(F.col("n") == 1, d[1]).when(F.col("n") == 2, d[2]).otherwise(d[3])
-        first = F.floor(F.col("bigram") / size)
-        self.seen, self.spare = np.zeros(size), np.zeros(size)
-        for r in counts.groupBy(first.alias("w")).agg(F.sum("n").alias("n"), F.sum(spare).alias("s")).collect():
-            self.seen[r.w], self.spare[r.w] = r.n, r.s
-        after = np.zeros(size, np.int64)
-        for r in counts.groupBy((F.col("bigram") % size).alias("w")).agg(F.count(F.lit(1)).alias("k")).collect():
-            after[r.w] = r.k
-        total = max(1, after.sum())
-        off = _discounts(Counter(after[after > 0].tolist()))[np.minimum(after, 3)]
-        # The share of words by what they follow, mixed with the even distribution.
-        self.lower = np.maximum(after - off, 0) / total + (off.sum() / total if after.any() else 1.0) / size
-
-    def cost(self, bigram: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Minus the log-probability of each bigram's second word, given the first."""
-        first, second = bigram // self.size, bigram % self.size
-        seen = self.seen[first]
-        known = (np.maximum(n - self.discounts[np.minimum(n, 3)], 0) + self.spare[first] * self.lower[second])
-        return -np.log(np.where(seen > 0, known / np.maximum(seen, 1), self.lower[second]))
-
-
-def _bigram_counts(texts: DataFrame, classes: Classes) -> DataFrame:
+    return [0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+
+
+def _discount(n: Column, discounts: list[float]) -> Column:
+    return F.when(n == 1, discounts[1]).when(n == 2, discounts[2]).otherwise(discounts[3])
+
+
+def _bigram_counts(texts: DataFrame) -> DataFrame:
+    """How often each bigram is in ``texts``: codes ``a`` and ``b`` of its words, and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                found = [classes.bigrams(t.as_py()) for t in batch["text"].slice(at, 1000)]
-                codes, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"bigram": codes, "n": n})
+            for at in range(0, len(batch), 2000):
+                found = [codes.of(t.as_py()) for t in batch["text"].slice(at, 2000)]
+                first = np.concatenate([x[:-1] for x in found])
+                second = np.concatenate([x[1:] for x in found])
+                _, where, n = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"a": first[where].view(np.int64), "b": second[where].view(np.int64), "n": n})
 
-    return texts.mapInArrow(count, "bigram long, n long").groupBy("bigram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def _blocks(docs: DataFrame, classes: Classes) -> DataFrame:
-    """Rows (block, bigram, documents, times): places in the block and how often the bigram is there.
+def _weights(trusted: DataFrame) -> tuple[DataFrame, float, int]:
+    """The model: ``code`` and ``weight`` of words and bigrams, the cost of an unknown word, and the number of weights.
 
-    ``times`` is null where that is once in each.  A row with bigram -1 holds the documents' other columns and token numbers.
+    A known word's weight is its cost beyond that of an unknown word.
+    """
+    spark = trusted.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/bigrams-{uuid.uuid4().hex}"
+    _bigram_counts(trusted).write.parquet(path)
+    counts = spark.read.parquet(path)
+    times = {r.n: r.k for r in counts.groupBy(F.least("n", F.lit(5)).alias("n")).agg(F.count(F.lit(1)).alias("k")).collect()}
+    off = _discounts(times)
+    firsts = counts.groupBy("a").agg(F.sum("n").alias("seen"), F.sum(_discount(F.col("n"), off)).alias("spare"))
+    # Every word has a neighbour on either side, if only the edge.
+    words = materialize(firsts.join(counts.groupBy(F.col("b").alias("a")).agg(F.count(F.lit(1)).alias("after")), "a"))
+    after = {r.n: r for r in words.groupBy(F.least("after", F.lit(5)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("k"), F.sum("after").alias("all")).collect()}
+    off_after = _discounts({n: r.k for n, r in after.items()})
+    total, size = max(1, sum(r["all"] for r in after.values())), 1 + sum(r.k for r in after.values())
+    # The share of words by what they follow, mixed with the even distribution.
+    even = (sum(r.k * off_after[min(n, 3)] for n, r in after.items()) / total if after else 1.0) / size
+    words = words.withColumn("lower", (F.col("after") - _discount(F.col("after"), off_after)) / total + even)
+    known = (counts.join(words.select("a", "spare"), "a").join(words.select(F.col("a").alias("b"), "lower"), "b")
+             .select(_pair(F.col("a"), F.col("b")).alias("code"),
+                     (-F.log1p((F.col("n") - _discount(F.col("n"), off)) / (F.col("spare") * F.col("lower")))).alias("weight")))
+    alone = words.select(F.col("a").alias("code"), (
+        F.log(F.col("seen") / F.col("spare")) - F.log(F.col("lower") / even)).alias("weight"))
+    return known.unionAll(alone), -float(np.log(even)), sum(times.values()) + size
+
+
+def _blocks(docs: DataFrame, bits: int) -> DataFrame:
+    """Rows (bucket, kind, block, part): which documents of a block have the codes of a bucket, and how often.
+
+    A row of kind 1 holds the documents' other columns and token numbers.
     """
     def pack(key: int, rows: list[pa.RecordBatch], found: list[np.ndarray]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).append_column("n_tokens", pa.array([len(x) for x in found], pa.int64()))
+        sizes = np.array([max(0, len(x) - 1) for x in found])
+        table = pa.Table.from_batches(rows).append_column("n_tokens", pa.array(sizes, pa.int64()))
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema) as out:
             out.write_table(table)
-        both = np.repeat(np.arange(len(found)), [len(x) for x in found]) | (np.concatenate(found) << 16)
-        both, n = np.unique(both, return_counts=True)
+        first, second = np.concatenate([x[:-1] for x in found]), np.concatenate([x[1:] for x in found])
+        codes, which = np.unique(np.concatenate([second, _pairs(first, second)]), return_inverse=True)
+        both, n = np.unique(which << 16 | np.tile(np.repeat(np.arange(len(found)), sizes), 2), return_counts=True)
         # A count over 255 is written as several.
         parts = (n + 254) // 255
         both, times = np.repeat(both, parts), np.full(parts.sum(), 255, np.uint8)
         times[np.cumsum(parts) - 1] = n - 255 * (parts - 1)
-        bigram = both >> 16
-        cuts = np.flatnonzero(np.diff(bigram, prepend=-1))
-
-        lengths = np.diff(np.append(cuts, len(times)))
-        often = np.maximum.reduceat(times, cuts) > 1 if len(cuts) else np.empty(0, bool)
-
-        def lists(first: bytes | None, values: np.ndarray, there: np.ndarray) -> pa.Array:
-            """One binary value per bigram, null where it isn't there."""
-            offsets = np.append(0, np.cumsum(lengths * there)).astype(np.int32) * values.itemsize
-            rest = pa.Array.from_buffers(pa.binary(), len(cuts), [
-                pa.py_buffer(np.packbits(there, bitorder="little")), pa.py_buffer(offsets),
-                pa.py_buffer(values[np.repeat(there, lengths)].tobytes())])
-            return pa.concat_arrays([pa.array([first], pa.binary()), rest])
-
+        lengths, places = np.bincount(both >> 16, minlength=len(codes)).astype("<u4"), (both & 65535).astype("<u2")
+        ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+        buckets, cuts = np.unique(codes >> np.uint64(64 - bits), return_index=True)
+        packed = []
+        for i, j in zip(cuts, [*cuts[1:], len(codes)]):
+            there = slice(ends[i], ends[j])
+            # Sorted codes begin alike: bytes of one rank lie together, which compresses well.
+            packed.append(b"".join([np.uint32(j - i).tobytes(), codes[i:j].view(np.uint8).reshape(-1, 8).T.tobytes(),
+                                    lengths[i:j].view(np.uint8).reshape(-1, 4).T.tobytes(),
+                                    places[there].tobytes(), times[there].tobytes()]))
         return pa.RecordBatch.from_pydict({
-            "block": np.full(len(cuts) + 1, key), "bigram": np.append(-1, bigram[cuts]),
-            "documents": lists(sink.getvalue().to_pybytes(), (both & 65535).astype("<u2"), np.ones(len(cuts), bool)),
-            "times": lists(None, times, often)})
+            "bucket": pa.array([key % 2 ** bits, *buckets.tolist()], pa.int64()),
+            "kind": pa.array([1] + [2] * len(packed), pa.int32()), "block": np.full(len(packed) + 1, key),
+            "part": pa.array([sink.getvalue().to_pybytes(), *packed], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The same rows get the same key when a task runs again.
-        key = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
+        key, codes = (task << 32) + task, Codes()
         rows, found, size = [], [], 0
         for batch in batches:
             start = 0
             for at, text in enumerate(batch["text"]):
-                found.append(classes.bigrams(text.as_py()))
+                found.append(codes.of(text.as_py()))
                 size += len(found[-1])
                 if size >= BLOCK_TOKENS or len(found) == BLOCK_DOCS:
                     yield pack(key, [*rows, batch.slice(start, at + 1 - start).drop_columns(["text"])], found)
@@ -179,60 +176,70 @@ def _blocks(docs: DataFrame, classes: Classes) -> DataFrame:
         if found:
             yield pack(key, rows, found)
 
-    return docs.mapInArrow(run, "block long, bigram long, documents binary, times binary")
+    return docs.mapInArrow(run, "bucket long, kind int, block long, part binary")
 
 
-def _flat(lists: pa.Array, kind) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all binary values, one after the other, and how many each holds."""
-    offsets = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset:lists.offset + len(lists) + 1]
-    values = np.frombuffer(lists.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view(kind)
-    return values, np.diff(offsets) // values.itemsize
+def _unpack(part: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, how many entries each has, and the entries' places and times."""
+    data = np.frombuffer(part.as_buffer(), np.uint8)
+    n = int(data[:4].view("<u4")[0])
+    codes = np.ascontiguousarray(data[4:4 + 8 * n].reshape(8, n).T).view(np.uint64).ravel()
+    lengths = np.ascontiguousarray(data[4 + 8 * n:4 + 12 * n].reshape(4, n).T).view("<u4").ravel()
+    rest = data[4 + 12 * n:]
+    m = len(rest) // 3
+    return codes, lengths, np.frombuffer(rest[:2 * m].tobytes(), "<u2"), rest[2 * m:]
 
 
-def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY, keep: list[str] | None = None,
-               text_col: str = "text") -> DataFrame:
+def perplexity(docs: DataFrame, trusted: DataFrame, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_tokens`` and ``log_perplexity``.
 
     ``trusted`` holds the texts to learn from, in a column ``text``.  A null or
     empty text has no tokens and a null score.  Without any trusted text, all
     words are equally likely.
     """
-    classes = Classes(_vocabulary(trusted, vocabulary))
-    counts = materialize(_bigram_counts(trusted, classes))
-    model = Model(counts, classes.size)
+    weights, unknown, n_weights = _weights(trusted)
+    bits = max(LEAST_BITS, (n_weights // BUCKET_WEIGHTS).bit_length())
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_tokens", "log_perplexity", text_col)]
     docs = docs.select(F.col(f"`{text_col}`").alias("text"), *[F.col(f"`{c}`") for c in kept])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of weights per document; a bucket's weights come before its documents."""
         held: dict[int, np.ndarray] = {}
+        now, known, new = None, (np.empty(0, np.uint64), np.empty(0)), []
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"block": pa.array(held, pa.int64()), "documents": pa.array(
+            return pa.RecordBatch.from_pydict({"block": pa.array(held, pa.int64()), "about": pa.array(
                 [None] * len(held), pa.binary()), "sums": pa.array([np.trim_zeros(x, "b").astype("<f4").tobytes() for x in held.values()], pa.binary())})
 
         for batch in batches:
-            bigram, block = batch["bigram"].to_numpy(), batch["block"].to_numpy()
-            about = bigram < 0
-            if about.any():
-                some = batch.filter(pa.array(about))
-                yield pa.RecordBatch.from_pydict({"block": some["block"], "documents": some["documents"],
-                                                  "sums": pa.nulls(len(some), pa.binary())})
-                batch = batch.filter(pa.array(~about))
-                bigram, block = bigram[~about], block[~about]
-            if not len(bigram):
-                continue
-            cost = model.cost(bigram, batch["n"].fill_null(0).to_numpy())
-            places, lengths = _flat(batch["documents"], "<u2")
-            times = np.ones(len(places))
-            times[np.repeat(batch["times"].is_valid().to_numpy(zero_copy_only=False), lengths)] = _flat(batch["times"], np.uint8)[0]
-            share = times * np.repeat(cost, lengths)
-            keys, of = np.unique(block, return_inverse=True)
-            sums = np.bincount(np.repeat(of, lengths) * BLOCK_DOCS + places, share, len(keys) * BLOCK_DOCS)
-            for key, part in zip(keys.tolist(), sums.reshape(-1, BLOCK_DOCS)):
-                held[key] = held[key] + part if key in held else part
-            if sum(map(len, held.values())) > HELD_SUMS:
-                yield out()
-                held.clear()
+            bucket, kind = batch["bucket"].to_numpy(), batch["kind"].to_numpy()
+            cuts = np.flatnonzero(np.diff(bucket * 4 + kind, prepend=-1))
+            for i, j in zip(cuts, [*cuts[1:], len(batch)]):
+                if bucket[i] != now:
+                    now, known, new = bucket[i], (np.empty(0, np.uint64), np.empty(0)), []
+                rows = batch.slice(i, j - i)
+                if kind[i] == 0:
+                    new.append((rows["code"].to_numpy().view(np.uint64), rows["weight"].to_numpy()))
+                    continue
+                if kind[i] == 1:
+                    yield pa.RecordBatch.from_pydict({"block": rows["block"], "about": rows["part"],
+                                                      "sums": pa.nulls(len(rows), pa.binary())})
+                    continue
+                if new:
+                    codes, weight = map(np.concatenate, zip(*new))
+                    order = np.argsort(codes)
+                    known, new = (codes[order], weight[order]), []
+                for block, part in zip(rows["block"].to_pylist(), rows["part"]):
+                    if not len(known[0]):
+                        break
+                    codes, lengths, places, times = _unpack(part)
+                    at = np.minimum(np.searchsorted(known[0], codes), len(known[0]) - 1)
+                    weight = np.where(known[0][at] == codes, known[1][at], 0)
+                    sums = np.bincount(places, np.repeat(weight, lengths) * times, BLOCK_DOCS)
+                    held[block] = held[block] + sums if block in held else sums
+                    if len(held) * BLOCK_DOCS > HELD_SUMS:
+                        yield out()
+                        held.clear()
         if held:
             yield out()
 
@@ -244,20 +251,22 @@ def perplexity(docs: DataFrame, trusted: DataFrame, vocabulary: int = VOCABULARY
             if part.is_valid:
                 found = np.frombuffer(part.as_buffer(), "<f4")
                 sums[:len(found)] += found
-        about = next(x for x in table["documents"] if x.is_valid)
+        about = next(x for x in table["about"] if x.is_valid)
         rows = pa.ipc.open_stream(about.as_buffer()).read_all()
         n = rows["n_tokens"].to_numpy()
-        score = pa.array(sums[:len(n)] / np.maximum(n, 1), mask=n == 0)
+        score = pa.array(unknown + sums[:len(n)] / np.maximum(n, 1), mask=n == 0)
         return rows.append_column("log_perplexity", score)
 
-    joined = _blocks(docs, classes).join(counts, "bigram", "left").select(
-        "block", "bigram", "documents", "times", "n")
-    return (joined.mapInArrow(add_up, "block long, documents binary, sums binary")
+    dealt = weights.select(F.shiftrightunsigned("code", 64 - bits).alias("bucket"), F.lit(0).alias("kind"), "code",
+                           F.col("weight").cast("float").alias("weight"))
+    both = dealt.unionByName(_blocks(docs, bits), allowMissingColumns=True)
+    return (both.repartition("bucket").sortWithinPartitions("bucket", "kind")
+            .mapInArrow(add_up, "block long, about binary, sums binary")
             .groupBy("block").applyInArrow(finish, schema))
 
 
 def rate(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-         lang_col: str = "lang", vocabulary: int = VOCABULARY) -> DataFrame:
+         lang_col: str = "lang") -> DataFrame:
     """Per row of ``docs``: id, language, ``text_hash``, ``n_tokens``, ``perplexity``, ``limit``, ``kept``.
 
     ``trusted_ids`` has one column: the ids of documents to learn from.  Every
@@ -275,7 +284,7 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_c
     if training.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to the ids
         training = F.broadcast(training)
     trusted = docs.join(training, "id", "left_semi").select("text")
-    scored = materialize(perplexity(docs.withColumn("text_hash", F.xxhash64("text")), trusted, vocabulary))
+    scored = materialize(perplexity(docs.withColumn("text_hash", F.xxhash64("text")), trusted))
 
     known = scored.filter("n_tokens > 0").join(ids.filter(held_out), "id", "left_semi")
 
@@ -303,9 +312,9 @@ def rate(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_c
 
 
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-              lang_col: str = "lang", vocabulary: int = VOCABULARY) -> DataFrame:
+              lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that ``rate`` keeps, with all their columns."""
-    bad = rate(docs, trusted_ids, id_col, text_col, lang_col, vocabulary).filter("not kept")
+    bad = rate(docs, trusted_ids, id_col, text_col, lang_col).filter("not kept")
     bad = bad.select(F.col(id_col).alias("bad_id"), F.col("text_hash").alias("bad_hash"))
     return docs.join(bad, docs[id_col].eqNullSafe(bad.bad_id)
                      & (F.xxhash64(docs[text_col]) == bad.bad_hash), "left_anti")

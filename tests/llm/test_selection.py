@@ -69,16 +69,51 @@ def test_unusual_text_is_rejected_and_clean_text_stays(spark, odd_docs, no_docs)
     junk = [(i, " ".join(f"{w.upper()}!!%" for w in rng.sample(words["xx"], 80)), "xx") for i in range(600, 620)]
     docs = spark.createDataFrame(rows + junk + [(620, None, None), (621, "", "xx")], "doc_id long, text string, lang string")
     good = docs.filter("doc_id < 400").select("doc_id")
-    found = {r.doc_id: r for r in perplexity.rate(docs, good, vocabulary=500).collect()}
+    found = {r.doc_id: r for r in perplexity.rate(docs, good).collect()}
     assert len(found) == 622 and found[620].perplexity is None
     assert {i for i, r in found.items() if not r.kept} == set(range(600, 620))
-    kept = perplexity.keep_good(docs, good, vocabulary=500)
+    kept = perplexity.keep_good(docs, good)
     assert kept.columns == docs.columns and kept.count() == 602
     # Nothing to learn from: everything stays.
     assert perplexity.keep_good(odd_docs, no_docs.select("doc_id")).count() == odd_docs.count()
     assert perplexity.rate(no_docs, no_docs.select("doc_id")).count() == 0
 
 
+def test_perplexity_knows_every_trusted_word(spark):
+    rng = random.Random(5)
+    often = ["".join(rng.sample("abcdefghijklmnop", 8)) for _ in range(4500)]
+    rare, unseen = (["".join(rng.sample("qrstuvwxyz", n)) for _ in range(200)] for n in (8, 9))
+    texts = [" ".join(rng.sample(often, 900)) for _ in range(30)] + [" ".join(rare)] * 2
+    asked = [" ".join(rare), " ".join(unseen), " ".join(rare[:1] * 300), texts[0], "x"]
+    trusted = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r.log_perplexity for r in perplexity.perplexity(docs, trusted).collect()}
+
+    # The same model, computed plainly.
+    def bigrams(text):
+        words = [None, *text.split(), None]
+        return list(zip(words, words[1:]))
+
+    counts = Counter(x for t in texts for x in bigrams(t))
+    off = perplexity._discounts(Counter(min(n, 5) for n in counts.values()))
+    seen, spare, after = Counter(), Counter(), Counter()
+    for (a, b), n in counts.items():
+        seen[a] += n
+        spare[a] += off[min(n, 3)]
+        after[b] += 1
+    off_after = perplexity._discounts(Counter(min(n, 5) for n in after.values()))
+    even = sum(off_after[min(n, 3)] for n in after.values()) / len(counts) / (len(after) + 1)
+
+    def cost(a, b):
+        lower = (after[b] - off_after[min(after[b], 3)]) / len(counts) + even
+        n = counts[a, b]
+        return -np.log((n - off[min(n, 3)] + spare[a] * lower) / seen[a] if seen[a] else lower)
+
+    for i, text in enumerate(asked):
+        assert found[i] == pytest.approx(np.mean([cost(*x) for x in bigrams(text)]), abs=1e-4)
+    assert found[0] + 3 < found[2] and found[0] + 3 < found[1]
+
+
 def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     letters = {"xx": "aeioubdg", "yy": "aeiouklp", "zz": "aeioumnr"}
