@@ -1,7 +1,8 @@
 """Quality rules on words and lines, with lines that many documents of a host share taken out.
 
-All of it runs as Spark SQL expressions: one pass over the texts, in which each
-row keeps its own lines as an array of hashes, and one grouping of those hashes.
+All of it runs as Spark SQL expressions.  A first pass over the texts finds the
+lines that many have, as rows of hashes; a second one measures the texts and
+looks at the lines of those that have any.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from shiftframe.llm.text import SPACE, WORD
 from shiftframe.session import materialize
 
-#: A line is boilerplate if more than this share of a host's distinct texts have it,
-#: and at least so many of them.
-SHARE, LEAST_TEXTS = 0.02, 20
+#: A line is boilerplate if more than so many distinct texts of a host have it, however large the host is.
+MOST_TEXTS = 6
+#: The texts with one line are dealt out in so many parts, as a hot host's line can be in millions.
+SALTS = 8
+#: Up to so many lines of texts, some 100 MB, go to the documents.
+BROADCAST_LINES = 2_000_000
 #: A document is depleted if less than this share of its words is left without boilerplate.
 LEAST_LEFT = 0.5
 
@@ -38,14 +42,14 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: id, host, word and line measures, and ``lines`` with hashes and word numbers.
+    """Per row of ``docs``: id, host, text, and word and line measures.
 
     Windows are compared by 64-bit hashes of their words.  A null text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
     rows = rows.select(
-        "id", "host", F.xxhash64("text").alias("text_hash"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
+        "id", "host", "text", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("full_lines"),
         F.char_length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"))
     rows = rows.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)))
@@ -53,28 +57,32 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     windows = F.transform(F.slice(codes, F.lit(1), F.greatest(F.size(codes) - 2, F.lit(0))), lambda code, i: F.struct(
         F.xxhash64(code, F.get(codes, i + 1), F.get(codes, i + 2)).alias("hash"), i.alias("at")))
     rows = rows.withColumn("windows", F.sort_array(windows))
-    plain = F.transform("full_lines", lambda line: F.struct(
-        F.xxhash64(F.regexp_replace(F.lower(line), r"[\P{L}]+", " ")).alias("hash"),
-        F.regexp_count(line, F.lit(WORD)).alias("words")))
     return rows.select(
-        "id", "host", "text_hash", F.size("words").cast("long").alias("n_words"),
+        "id", "host", "text", F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).alias("n_repeat_words"), plain.alias("lines"))
+        _repeated_words(F.col("windows")).alias("n_repeat_words"))
 
 
-def boilerplate(measured: DataFrame, share: float = SHARE, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """Per host the hashes of its boilerplate lines: ``host`` and ``shared``.
+def _line_code(host: Column, line: Column) -> Column:
+    """Equal for lines of one host that differ in case, digits and marks only."""
+    return F.xxhash64(host, F.regexp_replace(F.lower(line), r"[\P{L}]+", " "))
+
+
+def boilerplate(docs: DataFrame, most_texts: int = MOST_TEXTS, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The texts with boilerplate lines: ``code``, a hash of host and text, and ``shared``, their such lines' hashes.
 
     Copies of one text count once, so that a text doesn't become boilerplate by
-    being copied.  A host has at most its lines per text / ``share`` such lines.
+    being copied.
     """
-    texts = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("texts"))
-    lines = (measured.select("host", "text_hash", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"]))).alias("line"))
-             .distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_texts))
-    frequent = (lines.join(texts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-                .filter(F.col("n") > F.col("texts") * share))
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("shared"))
+    host, text = F.col(host_col), F.col(text_col)
+    full = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    lines = materialize(docs.select(F.xxhash64(host, text).alias("code"), F.explode(F.array_distinct(
+        F.transform(full, lambda line: _line_code(host, line)))).alias("line")).distinct())
+    frequent = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most_texts)
+                .select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = lines.withColumn("salt", F.pmod("code", F.lit(SALTS)).cast("int"))
+    return salted.join(frequent, ["line", "salt"]).groupBy("code").agg(F.collect_list("line").alias("shared"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -83,14 +91,19 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     A document fails the base rules with fewer than 50 words, or if more than
     half of them lie in repeated 3-word windows.  Others are rejected if less
     than half of their words are left once boilerplate lines are taken out.
-    Lines are compared without case, digits and marks; null hosts are one host.
+    Lines are compared without
+    case, digits and marks; null hosts are one host.
     """
-    measured = materialize(measure(docs, id_col, text_col, host_col))
-    shared = boilerplate(measured).withColumnRenamed("host", "of")
-    lost = F.aggregate(F.filter("lines", lambda x: F.array_contains(F.col("shared"), x["hash"])), F.lit(0).cast("long"),
-                       lambda n, x: n + x["words"])
+    shared = materialize(boilerplate(docs, text_col=text_col, host_col=host_col))
+    if (shared.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES:  # else Spark shuffles the texts to them
+        shared = F.broadcast(shared)
+    rows = measure(docs, id_col, text_col, host_col).withColumn("code", F.xxhash64("host", "text")).join(shared, "code", "left")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        line.alias("line"), F.array_contains("shared", _line_code(F.col("host"), line)).alias("gone")))
+    rows = rows.withColumn("lines", F.when(F.col("shared").isNotNull(), lines))
+    lost = F.aggregate(F.filter("lines", lambda x: x["gone"]), F.lit(0).cast("long"),
+                       lambda n, x: n + F.regexp_count(x["line"], F.lit(WORD)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = measured.join(shared, measured.host.eqNullSafe(shared.of), "left")
     return rows.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), F.coalesce(lost, F.lit(0)).alias("n_shared_words")).withColumn(

@@ -56,6 +56,24 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert kept == {i: i >= 40 for i in range(190)}
 
 
+def fresh_words(rng, n):
+    return " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(n))
+
+
+def judged(spark, rows):
+    return {r.doc_id: r for r in line_quality.judge(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+
+
+def test_boilerplate_is_found_in_hosts_of_any_size(spark):
+    rng = random.Random(12)
+    notice = fresh_words(rng, 60)
+    rows = [(i, f"{notice}\n{fresh_words(rng, 10)}", "large" if i < 30 else "small") for i in range(40)]
+    rows += [(i, fresh_words(rng, 60), "large") for i in range(40, 2040)]
+    rows += [(i, f"{notice}\n{fresh_words(rng, 10)}", "few") for i in range(2040, 2046)]
+    assert {i for i, r in judged(spark, rows).items() if not r.kept} == set(range(40))
+
+
 def prose(rng, words, n):
     return " ".join(rng.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))
 
