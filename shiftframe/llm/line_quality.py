@@ -86,12 +86,12 @@ def boilerplate(docs: DataFrame, most_texts: int = MOST_TEXTS, text_col: str = "
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: id, measures, ``base_failed``, ``n_shared_words`` and ``kept``.
+    """Per row of ``docs``: id, measures, ``base_failed``, ``n_shared_words``, ``kept_text`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or if more than
     half of them lie in repeated 3-word windows.  Others are rejected if less
-    than half of their words are left once boilerplate lines are taken out.
-    Lines are compared without
+    than half of their words are left once boilerplate lines are taken out;
+    ``kept_text`` is the text without these lines.  Lines are compared without
     case, digits and marks; null hosts are one host.
     """
     shared = materialize(boilerplate(docs, text_col=text_col, host_col=host_col))
@@ -103,8 +103,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     rows = rows.withColumn("lines", F.when(F.col("shared").isNotNull(), lines))
     lost = F.aggregate(F.filter("lines", lambda x: x["gone"]), F.lit(0).cast("long"),
                        lambda n, x: n + F.regexp_count(x["line"], F.lit(WORD)))
+    stays = F.array_join(F.transform(F.filter("lines", lambda x: ~x["gone"]), lambda x: x["line"]), "\n")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), F.coalesce(lost, F.lit(0)).alias("n_shared_words")).withColumn(
+        failed.alias("base_failed"), F.coalesce(lost, F.lit(0)).alias("n_shared_words"),
+        F.coalesce(stays, "text").alias("kept_text")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_shared_words") >= LEAST_LEFT * F.col("n_words")))

@@ -74,6 +74,15 @@ def test_boilerplate_is_found_in_hosts_of_any_size(spark):
     assert {i for i, r in judged(spark, rows).items() if not r.kept} == set(range(40))
 
 
+def test_boilerplate_is_taken_out_of_texts(spark):
+    rng = random.Random(13)
+    notice, own = fresh_words(rng, 20), [fresh_words(rng, 60) for _ in range(30)]
+    rows = [(i, f"{x}\n\n{notice}\n{x[:9]} end\n", "h") for i, x in enumerate(own)] + [(30, None, "h"), (31, f"{notice}\n", None)]
+    found = judged(spark, rows)
+    assert [found[i].kept_text for i in range(32)] == [f"{x}\n\n{x[:9]} end\n" for x in own] + [None, f"{notice}\n"]
+    assert all(found[i].kept and found[i].n_shared_words == 20 for i in range(30))
+
+
 def prose(rng, words, n):
     return " ".join(rng.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))
 
