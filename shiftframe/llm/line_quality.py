@@ -65,8 +65,9 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
 
 
 def _line_code(host: Column, line: Column) -> Column:
-    """Equal for lines of one host that differ in case, digits and marks only."""
-    return F.xxhash64(host, F.regexp_replace(F.lower(line), r"[\P{L}]+", " "))
+    """Equal for lines of one host that differ in case, digits and marks only; lines without letters must be the same."""
+    letters = F.trim(F.regexp_replace(F.lower(line), r"[\P{L}]+", " "))
+    return F.xxhash64(host, F.when(letters != "", letters).otherwise(F.btrim(line, F.lit(" \t\n\v\f\r"))))
 
 
 def boilerplate(docs: DataFrame, most_texts: int = MOST_TEXTS, text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -83,6 +83,18 @@ def test_boilerplate_is_taken_out_of_texts(spark):
     assert all(found[i].kept and found[i].n_shared_words == 20 for i in range(30))
 
 
+def test_lines_without_letters_differ(spark):
+    rng = random.Random(14)
+    rows = [(i, "\n".join(" ".join(str(rng.randrange(10**6)) for _ in range(10)) for _ in range(8)), "h") for i in range(40)]
+    rule = " ".join(["---"] * 30)
+    rows += [(i, f"{fresh_words(rng, 50)}\n{rule}{' ' * (i % 2)}", "h") for i in range(40, 80)]
+    notice = fresh_words(rng, 20)
+    rows += [(i, f"{fresh_words(rng, 50)}\n{notice}{'.' if i == 80 else ''}", "g") for i in range(80, 87)]
+    found = judged(spark, rows)
+    assert [found[i].n_shared_words for i in range(87)] == [0] * 40 + [30] * 40 + [20] * 7
+    assert all(r.kept for r in found.values())
+
+
 def prose(rng, words, n):
     return " ".join(rng.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))
 
