@@ -36,7 +36,7 @@ BROADCAST_IDS = 4_000_000
 #: Every fifth trusted document is kept from training and used for the thresholds.
 HELD_OUT = 5
 #: Shares of a held-out language's documents below the threshold, and the factor above it.
-QUANTILE, SLACK = 0.99, 2.0
+QUANTILE, SLACK = 0.99, 1.25
 #: A short text's score leans on its language's median as if it had so many tokens more.
 LEAN = 20
 #: Languages with fewer held-out documents take the threshold of all.

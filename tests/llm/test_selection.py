@@ -118,6 +118,22 @@ def test_unusual_text_is_rejected_and_clean_text_stays(spark, odd_docs, no_docs)
     assert perplexity.rate(no_docs, no_docs.select("doc_id")).count() == 0
 
 
+def test_text_well_above_the_quantile_is_rejected(spark):
+    rng = random.Random(15)
+    words = ["".join(rng.choice("abcde") for _ in range(rng.randint(2, 6))) for _ in range(300)]
+    rows = [(i, prose(rng, words, 300), "xx") for i in range(400)]
+    for i in range(60):  # more and more unknown words
+        text = prose(rng, words, 300).split()
+        for at in rng.sample(range(300), i):
+            text[at] = "".join(rng.choice("vwxyz") for _ in range(8))
+        rows.append((400 + i, " ".join(text), "xx"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = perplexity.rate(docs, docs.filter("doc_id < 400").select("doc_id")).collect()
+    top = max(r.perplexity for r in found if r.doc_id < 400)
+    above = [r.kept for r in found if 1.4 * top < r.perplexity < 1.8 * top]
+    assert above and not any(above)
+
+
 def test_perplexity_knows_every_trusted_word(spark):
     rng = random.Random(5)
     often = ["".join(rng.sample("abcdefghijklmnop", 8)) for _ in range(4500)]
