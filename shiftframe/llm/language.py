@@ -145,16 +145,19 @@ class Chain:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: Column | None = None) -> Chain:
-    """A model from up to ``TRAINING_ROWS`` rows per language, the first by ``order``.
+    """A model from up to ``TRAINING_ROWS`` distinct texts per language, the first by ``order``.
 
     By default that is a hash of the text.  Rows without a text or language teach nothing.
     """
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-                       (F.xxhash64(text_col) if order is None else order).alias("place"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    chosen = rows.dropna(subset=["text", "lang"]).withColumn("place", place).filter(F.col("place") <= TRAINING_ROWS)
+    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("code"),
+                       (F.xxhash64(text_col) if order is None else order).alias("place")).dropna(subset=["text", "lang"])
+    # Hashes are chosen first, so that copies cost no place and only chosen texts are shuffled.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("place", "code"))
+    chosen = (rows.groupBy("lang", "code").agg(F.min("place").alias("place")).withColumn("place", place)
+              .filter(F.col("place") <= TRAINING_ROWS))
+    texts = rows.drop("place").join(F.broadcast(chosen), ["lang", "code"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in chosen.select("lang", "text").toLocalIterator():
+    for row in sorted(texts.toLocalIterator(), key=lambda r: (r.lang, r.place)):
         samples.setdefault(row.lang, []).append(row.text)
     return Chain(samples)
 

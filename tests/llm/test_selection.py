@@ -189,6 +189,15 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in language.predict(odd_docs, language.train(no_docs)).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_distinct_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "Chain", lambda samples: samples)
+    rows = [("copied", "xx", 0)] * 1000 + [(f"text {i}", "xx", i + 1) for i in range(500)] + [("copied", "yy", 0)] * 2
+    docs = spark.createDataFrame(rows, "text string, lang string, place int").repartition(3)
+    first = language.train(docs, order=F.col("place"))
+    assert first == {"xx": ["copied", *(f"text {i}" for i in range(399))], "yy": ["copied"]}
+    assert len(set(language.train(docs)["xx"])) == 400
+
+
 def test_targets_stop_at_a_multiple_of_the_source():
     sizes = {"a": 100, "b": 1000, None: 1000}
     targets = mixing.share_out(sizes, mixing.weigh_in_turn(sizes), most=3)
