@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftframe.llm import bpe, exact_dedup, language, line_quality, mixing, passages, perplexity, sharding, simhash, token_files
+from shiftframe.llm import (bpe, exact_dedup, language, line_quality, mixing, passages, perplexity, sharding, simhash, token_files,
+                            url_rules, whitening)
 from shiftframe.llm.text import read_documents, word_count
 from shiftframe.session import ensure_checkpoint_dir, materialize
 
@@ -114,3 +115,21 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
     model = language.train(docs.filter("NOT held_out"))
     return language.predict(docs, model, keep=["doc_id", "held_out"])
+
+
+#: Places on the web that are let in or kept out: host, path, action.
+URL_RULES = """VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+                      ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, action)"""
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rule decides on each page's address, and how; pages without a rule are let in."""
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+    return url_rules.judge(pages, spark.sql(f"SELECT * FROM {URL_RULES}"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their eight main axes, each scaled to variance 1."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return (whitening.whiten(vectors, components=8, scale=1024, offset=100_000)
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
