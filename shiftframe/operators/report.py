@@ -243,9 +243,9 @@ def net_time_quantiles(punches: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].cast("double").alias("p90_net_us")))
 
 
-def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
+def night_shifts(punches: DataFrame, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
     """Days whose last IN/OUT row is an IN while the next local day's first IN/OUT row
-    is an OUT: shifts crossing local midnight, which count zero on both days.
+    is an OUT, with both rows (``last_io`` and ``first_io``: structs t, id, ty).
 
     Plain min/max aggregates per employee-day (repeats cannot change them), then
     one equi-join of each day with the following day.
@@ -259,7 +259,12 @@ def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BU
         opened = opened.filter(F.col("work_date") <= F.lit(to_date_value(end)))
     closed = (days.filter(F.col("first_io.ty") == "OUT")
               .select("employee_id", F.date_sub("work_date", 1).alias("work_date"), "first_io"))
-    return opened.join(closed, ["employee_id", "work_date"]).select(
+    return opened.join(closed, ["employee_id", "work_date"])
+
+
+def cross_midnight_shifts(punches: DataFrame, start=None, end=None, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Shifts crossing local midnight, which count zero on both days."""
+    return night_shifts(punches, start, end, tz).select(
         "employee_id", "work_date",
         F.col("last_io.t").alias("in_time"),
         F.col("first_io.t").alias("out_time"),

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shiftframe.functions.formats import hhmmss, local_time_label
 from shiftframe.functions.timezone import day_range_bounds, local_date, to_date_value
+from shiftframe.operators import adjustments as A
 from shiftframe.operators import corrections as C
+from shiftframe.operators import forecast as FC
 from shiftframe.operators import integrity as I
 from shiftframe.operators import lookup as L
 from shiftframe.operators import predict as PR
@@ -28,6 +30,7 @@ from shiftframe.operators import state as SS
 from shiftframe.schema import (ACTIVATION_MESSAGES, CORRECTION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES,
                                RULE_MESSAGES)
 from shiftframe.operators.sequence import with_work_date
+from shiftframe.operators.sessions import work_sessions
 from shiftframe.sources import sinks
 from shiftframe.session import materialize
 from shiftframe.sources import tables as T
@@ -37,6 +40,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 11, 3, 20, 0)          # a 25-hour local day
 DEFAULT_FIX_TIME = dt.datetime(2025, 1, 20, 0, 0)
 DEFAULT_SINCE = dt.datetime(2024, 12, 1, 0, 0)
 DEFAULT_DAY = dt.date(2024, 11, 3)
+DEFAULT_FORECAST_DAY = dt.date(2024, 12, 1)
 DEFAULT_SEARCH = "t00000"
 DEFAULT_CODE = "POOL-01"
 
@@ -136,6 +140,16 @@ def net_time_quantiles(spark, tables_dir) -> DataFrame:
     return R.net_time_quantiles(T.read_punches(spark, tables_dir))
 
 
+def employee_day_sessions(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """The intervals each employee worked, with meal and paid breaks cut out."""
+    return work_sessions(T.read_punches(spark, tables_dir), start, end)
+
+
+def staffing_forecast(spark, tables_dir, start=DEFAULT_FORECAST_DAY, days: int = 14) -> DataFrame:
+    """Employees expected on shift in each hour of the days to come."""
+    return FC.staffing_forecast(T.read_punches(spark, tables_dir), start, days)
+
+
 # --- clock state ----------------------------------------------------------------------
 
 def open_items(spark, tables_dir, start=None, end=None) -> DataFrame:
@@ -258,6 +272,12 @@ def open_items_after_corrections(spark, tables_dir, start=None, end=None,
     return C.open_items_after_corrections(table, intake, start, end)
 
 
+def payroll_adjustments(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Employee-days whose paid time changes once all corrections are applied, and by how much."""
+    return A.payroll_adjustments(T.read_punches(spark, tables_dir), correction_intake(spark, tables_dir),
+                                 T.read_staff(spark, tables_dir), start, end)
+
+
 def predict_missing_out(spark, tables_dir) -> DataFrame:
     """Learned OUT proposals for open days, scored against later administrator fixes."""
     events = with_work_date(T.read_punches(spark, tables_dir))

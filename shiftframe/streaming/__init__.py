@@ -3,3 +3,4 @@
 from shiftframe.streaming.jobs import (
     read_store, stream_corrections, stream_daily_totals, stream_open_items, stream_today_status, stream_validate,
 )
+from shiftframe.streaming.live import stream_live_clock

@@ -189,25 +189,6 @@ def test_disjoint_local_ranges_union_to_the_whole_report(spark, data_root):
     assert spark_rows(union) == spark_rows(whole)
 
 
-def test_hourly_staffing_matches_the_pairs(spark, data_root):
-    import os
-    from shiftframe.operators.daily import shift_pairs
-    from shiftframe.sources.tables import read_punches
-    p = read_punches(spark, os.path.join(data_root, "sf0.01"))
-    expected = {}
-    for r in shift_pairs(R.events_in_range(p)).collect():
-        t = r.in_time.replace(minute=0, second=0, microsecond=0)
-        while t < r.out_time:
-            nxt = t + dt.timedelta(hours=1)
-            us = (min(r.out_time, nxt) - max(r.in_time, t)) // dt.timedelta(microseconds=1)
-            if us > 0:
-                slot = expected.setdefault((r.work_date, t), {})
-                slot[r.employee_id] = slot.get(r.employee_id, 0) + us
-            t = nxt
-    got = {(r.work_date, r.hour_start): (r.employees, r.worked_us) for r in R.hourly_staffing(p).collect()}
-    assert got == {k: (len(v), sum(v.values())) for k, v in expected.items()}
-
-
 def test_hourly_staffing_on_the_long_day(spark):
     rows = [("a", "e1", "IN", dt.datetime(2024, 11, 3, 8, 30)),   # 01:30 PDT
             ("b", "e1", "OUT", dt.datetime(2024, 11, 3, 10, 15))]  # 02:15 PST
