@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from shiftframe.functions.timezone import day_range_bounds, in_instant_range, instant_literal, local_date, to_date_value
 from shiftframe.operators.report import hourly_staffing
 from shiftframe.schema import BUSINESS_TZ
-from shiftframe.session import materialize
 
-#: How much a week counts against the week after it; the best of these is learned.
-FADINGS = (1.0, 0.9, 0.8, 0.65, 0.5, 0.3, 0.1)
-WEEKS = 16
+#: Past weeks that a forecast rests on.  Staffing drifts over the year: on past months more
+#: weeks, a mean in place of the median, or a number of weeks learned anew each time had larger errors.
+WEEKS = 3
 
 
 def clock_hours(spark, first: dt.date, last: dt.date, tz: str = BUSINESS_TZ) -> DataFrame:
@@ -26,45 +25,22 @@ def clock_hours(spark, first: dt.date, last: dt.date, tz: str = BUSINESS_TZ) ->
                     F.hour(F.from_utc_timestamp("hour_start", tz)).alias("hour")))
 
 
-def _expected(slots: DataFrame, past: DataFrame, origin: dt.date, fading: float | None = None) -> DataFrame:
-    """``slots`` with ``expected_<i>`` for each fading: the mean of past weeks at that weekday and hour.
-
-    Weeks are counted back from ``origin``; the last one weighs most.
-    """
-    fadings = FADINGS if fading is None else (fading,)
-    seen = (past.filter(F.col("work_date") < F.lit(origin))
-            .withColumn("ago", F.floor((F.datediff(F.lit(origin), "work_date") - 1) / 7)))
-    weights = [F.pow(F.lit(f), F.col("ago")) for f in fadings]
-    means = seen.groupBy(F.weekday("work_date").alias("day"), "hour").agg(
-        *[(F.sum(w * F.col("employees")) / F.sum(w)).alias(f"expected_{i}") for i, w in enumerate(weights)])
-    return (slots.withColumn("day", F.weekday("work_date")).join(F.broadcast(means), ["day", "hour"], "left").drop("day")
-            .fillna(0.0, [f"expected_{i}" for i in range(len(fadings))]))
-
-
-def staffing_forecast(punches: DataFrame, start, days: int = 14, tz: str = BUSINESS_TZ) -> DataFrame:
+def staffing_forecast(punches: DataFrame, start, days: int = 14, weeks: int = WEEKS, tz: str = BUSINESS_TZ) -> DataFrame:
     """Expected employees on shift for each clock hour of ``days`` local days from ``start``.
 
-    The forecast for an hour is a mean over up to 16 past weeks at the same weekday
-    and local hour, in which older weeks fade.  How fast they fade is learned: the
-    two weeks before ``start`` are forecast from those before them, and the fading
-    with the least error is taken.  Only punches before the local midnight of
-    ``start`` count; the last day is left out, as its night shifts haven't ended.
-    Hours without history are expected to be empty.
+    The median of the last ``weeks`` weeks at the same weekday and local hour, which
+    minimises absolute errors and passes over single odd weeks.  Only punches before
+    the local midnight of ``start`` count; the last day is left out, as its night
+    shifts haven't ended.  Hours without history are expected to be empty.
     """
     start = to_date_value(start)
-    known = start - dt.timedelta(days=2)
-    first = start - dt.timedelta(days=7 * WEEKS + 1)
-    lo, hi = day_range_bounds(first - dt.timedelta(days=1), start - dt.timedelta(days=1), tz)
-    before = punches.filter(in_instant_range("event_time", lo, hi))
-    curve = hourly_staffing(before, first, known, tz).select("hour_start", "employees")
-    opened = before.agg(F.min(local_date("event_time", tz))).first()[0]
-    spark = punches.sparkSession
-    past = clock_hours(spark, max(first, opened or first), max(known, opened or first), tz)
-    past = materialize(past.join(curve, "hour_start", "left").fillna(0, ["employees"]))
-    check_from = known - dt.timedelta(days=13)
-    errors = _expected(past.filter(F.col("work_date") >= F.lit(check_from)), past, check_from).agg(
-        *[F.sum(F.abs(F.col(f"expected_{i}") - F.col("employees"))) for i in range(len(FADINGS))]).first()
-    fading = min(zip([e if e is not None else 0.0 for e in errors], FADINGS))[1]
-    coming = clock_hours(spark, start, start + dt.timedelta(days=days - 1), tz)
-    return _expected(coming, past, start, fading).select(
-        "hour_start", "work_date", "hour", F.col("expected_0").alias("expected_employees"))
+    last = start - dt.timedelta(days=2)
+    first = last - dt.timedelta(days=7 * weeks - 1)
+    lo, hi = day_range_bounds(first - dt.timedelta(days=1), last + dt.timedelta(days=1), tz)
+    known = punches.filter(in_instant_range("event_time", lo, hi))
+    curve = hourly_staffing(known, first, last, tz).select("hour_start", "employees")
+    pattern = (clock_hours(punches.sparkSession, first, last, tz).join(curve, "hour_start", "left").fillna(0, ["employees"])
+               .groupBy(F.weekday("work_date").alias("day"), "hour").agg(F.median("employees").alias("expected_employees")))
+    coming = clock_hours(punches.sparkSession, start, start + dt.timedelta(days=days - 1), tz)
+    return (coming.withColumn("day", F.weekday("work_date")).join(F.broadcast(pattern), ["day", "hour"], "left")
+            .select("hour_start", "work_date", "hour", F.coalesce("expected_employees", F.lit(0.0)).alias("expected_employees")))
