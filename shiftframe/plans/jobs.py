@@ -19,9 +19,11 @@ from shiftframe.functions.formats import hhmmss, local_time_label
 from shiftframe.functions.timezone import day_range_bounds, local_date, to_date_value
 from shiftframe.operators import adjustments as A
 from shiftframe.operators import corrections as C
+from shiftframe.operators import couples
 from shiftframe.operators import forecast as FC
 from shiftframe.operators import integrity as I
 from shiftframe.operators import lookup as L
+from shiftframe.operators import payroll as P
 from shiftframe.operators import predict as PR
 from shiftframe.operators import report as R
 from shiftframe.operators import rules as RU
@@ -40,6 +42,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 11, 3, 20, 0)          # a 25-hour local day
 DEFAULT_FIX_TIME = dt.datetime(2025, 1, 20, 0, 0)
 DEFAULT_SINCE = dt.datetime(2024, 12, 1, 0, 0)
 DEFAULT_DAY = dt.date(2024, 11, 3)
+DEFAULT_FIRST_RUN = dt.date(2024, 1, 1)
 DEFAULT_FORECAST_DAY = dt.date(2024, 12, 1)
 DEFAULT_SEARCH = "t00000"
 DEFAULT_CODE = "POOL-01"
@@ -145,6 +148,16 @@ def employee_day_sessions(spark, tables_dir, start=None, end=None) -> DataFrame:
     return work_sessions(T.read_punches(spark, tables_dir), start, end)
 
 
+def buddy_punches(spark, tables_dir, gap: int = 60, min_days: int = 2) -> DataFrame:
+    """Pairs of employees who repeatedly punch back to back at one kiosk."""
+    return couples.buddy_punches(T.read_punches(spark, tables_dir), gap, min_days)
+
+
+def payroll_runs(spark, tables_dir, first=DEFAULT_FIRST_RUN, days: int = 14) -> DataFrame:
+    """What each payroll run pays each employee, with settlements of earlier days that changed."""
+    return P.payroll_runs(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), first, days)
+
+
 def staffing_forecast(spark, tables_dir, start=DEFAULT_FORECAST_DAY, days: int = 14) -> DataFrame:
     """Employees expected on shift in each hour of the days to come."""
     return FC.staffing_forecast(T.read_punches(spark, tables_dir), start, days)
@@ -387,6 +400,15 @@ def run_refresh(spark, tables_dir, store_path: str, since: dt.datetime = DEFAULT
     sinks.write_partitioned(new_parts, store_path, "work_date", ("employee_id",))
 
 
+def run_payroll(spark, tables_dir, store_path: str, today: dt.date, first=DEFAULT_FIRST_RUN, days: int = 14) -> None:
+    """Store the payroll runs that have closed before ``today`` and aren't stored yet.
+
+    Stored runs never change, so a rerun after a stop pays nothing twice.
+    """
+    due = P.unpaid_runs(payroll_runs(spark, tables_dir, first, days), T.read_if_present(spark, store_path), today)
+    sinks.write_partitioned(materialize(due), store_path, "run_start", ("employee_id",))
+
+
 def run_load_punches(spark, tables_dir, store_path: str, quarantine_path: str) -> None:
     """Write the clean store partitioned by work_date and the quarantined rows with reasons."""
     classified = materialize(I.classify_punches(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir)))

@@ -1,18 +1,15 @@
 """Streaming maintenance of the clock's derived tables.
 
-Every job reads its input table as a file stream and handles each micro-batch
-in ``foreachBatch`` the same way:
+Every job reads its input table as a file stream and handles each micro-batch in
+``foreachBatch``: it logs the new rows, recomputes the employee-days they touch with
+the batch operators, from everything logged for them, and stores the result.  Late
+rows for any past day are therefore applied (no watermark), the result never
+depends on arrival order, and a restart from the checkpoint either skips a
+committed batch or redoes it with the same outcome.
 
-1. append the batch's new rows (by id, so a replayed batch adds nothing) to a
-   durable store partitioned by local work date;
-2. find the keys the batch touched (employee-days, employee buckets, dates);
-3. recompute exactly those keys with the batch operators from the store, and
-4. replace only the affected partitions of the output (dynamic overwrite).
-
-Late rows for any past day are therefore applied (no watermark), the result
-never depends on arrival order, and a restart from the checkpoint either
-skips a committed batch or redoes it with the same outcome.  A local day's
-state is not kept in memory: it lives in the store's partition for that day.
+Jobs that follow the punches only add to their tables (see
+:mod:`shiftframe.streaming.versions`); those that follow requests replace the rows
+of the requests they decided anew in the partitions of those days.
 
 Outputs live under a run folder inside the shared checkpoint directory
 (``spark.checkpoint.dir``); pass ``work_dir`` to resume a previous run.
@@ -24,51 +21,26 @@ stopped (``spark.streams.active``), and then returns the result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe import schema as S
+from shiftframe.functions.timezone import instant_literal
 from shiftframe.operators import corrections as C
 from shiftframe.operators import report as R
 from shiftframe.operators import rules as RU
 from shiftframe.operators import state as SS
 from shiftframe.operators.daily import daily_measures
+from shiftframe.operators.overdue import paid_breaks
 from shiftframe.operators.sequence import with_work_date
-from shiftframe.session import ensure_checkpoint_dir, ensure_utc, materialize
+from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
 from shiftframe.sources.sinks import by_partition
-
-BUCKETS = 64
-
-
-def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
-    """The run folder: ``work_dir`` to resume a run, else a new one in the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    return work_dir or os.path.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
-def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A file stream over one table (a Parquet folder, or a single file in ``tables_dir``)."""
-    path = T.table_path(tables_dir, name)
-    reader = spark.readStream.schema(S.TABLES[name])
-    per_trigger = spark.conf.get("spark.shiftframe.maxFilesPerTrigger", None)
-    if per_trigger:
-        reader = reader.option("maxFilesPerTrigger", per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-
-
-def _run(stream: DataFrame, handler, work: str, every: str | None) -> None:
-    """Handle what has arrived, or with ``every`` keep running until the query is stopped."""
-    writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: handler(batch, batch_id))
-              .option("checkpointLocation", os.path.join(work, "_checkpoint")))
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-    query.awaitTermination()
+from shiftframe.streaming.runs import run_stream, table_stream, work_folder
+from shiftframe.streaming.versions import follow_punches
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -141,95 +113,46 @@ def _with_message(df: DataFrame, reason_col: str, messages: dict) -> DataFrame:
     return df.withColumn("message", msg[F.col(reason_col)])
 
 
-def _punch_store(spark, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
-    """Append a batch of punch rows; returns (the store, the touched employee-days)."""
-    rows = with_work_date(batch)
-    batch_rows = _append_new(spark, rows, store, "id", "work_date")
-    # Keys come from the whole batch, not only the rows new to the store: a batch
-    # replayed after a failure between append and rewrite redoes the rewrite.
-    touched = batch_rows.select("employee_id", "work_date").distinct()
-    return spark.read.parquet(store), touched
-
-
-def _touched_events(store: DataFrame, touched: DataFrame) -> DataFrame:
-    dates = touched.select("work_date").distinct()
-    return (store.join(dates, "work_date", "left_semi")
-            .join(touched, ["employee_id", "work_date"], "left_semi"))
-
-
 def stream_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                         every: str | None = None) -> DataFrame:
     """Daily totals per employee and local day, maintained as punch rows arrive."""
-    ensure_utc(spark)
-    work = _work_dir(spark, "daily-totals", work_dir)
-    store, out = os.path.join(work, "punches"), os.path.join(work, "daily_totals")
-    staff = T.read_staff(spark, tables_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        punches, touched = _punch_store(spark, batch, store)
-        fresh = R.with_staff(daily_measures(_touched_events(punches, touched)), staff)
-        _replace_keys(spark, fresh, out, ["employee_id", "work_date"], "work_date")
-
-    _run(_source(spark, tables_dir, "punches"), handle, work, every)
-    return _read(spark, out, R.all_days_report(T.read_punches(spark, tables_dir), staff)).select(*S.DAILY_COLUMNS)
+    return R.with_staff(follow_punches(spark, tables_dir, "daily_totals", daily_measures, work_dir, every),
+                        T.read_staff(spark, tables_dir))
 
 
 def stream_open_items(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                       every: str | None = None) -> DataFrame:
     """Open punches per employee and local day, maintained as punch rows arrive."""
-    ensure_utc(spark)
-    work = _work_dir(spark, "open-items", work_dir)
-    store, out = os.path.join(work, "punches"), os.path.join(work, "open_items")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        punches, touched = _punch_store(spark, batch, store)
-        fresh = SS.open_items(_touched_events(punches, touched))
-        _replace_keys(spark, fresh, out, ["employee_id", "work_date"], "work_date")
-
-    _run(_source(spark, tables_dir, "punches"), handle, work, every)
-    empty = SS.open_items(with_work_date(T.read_punches(spark, tables_dir)))
-    return _read(spark, out, empty).select(*empty.columns)
+    return follow_punches(spark, tables_dir, "open_items", SS.open_items, work_dir, every)
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _board(day: DataFrame) -> DataFrame:
-    """Status rows of the board from the punches of each employee's day."""
-    return SS.end_of_day_state(day).select(
+def _board(events: DataFrame) -> DataFrame:
+    """Clock status at the end of each employee-day."""
+    return SS.end_of_day_state(events).select(
         "employee_id", "work_date", "clocked_in", "meal_active", "paid10_active", "paid10_completed",
-        SS.status_label().alias("status"), "last_event_type", "last_event_time", _bucket("employee_id").alias("bucket"))
+        SS.status_label().alias("status"), "last_event_type", "last_event_time")
 
 
 def stream_today_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                         every: str | None = None) -> DataFrame:
-    """Each employee's clock status on their latest local day with punches.
+    """Each employee's clock status on their latest local day with punches."""
+    board = follow_punches(spark, tables_dir, "status", _board, work_dir, every)
+    today = board.groupBy("employee_id").agg(F.max("work_date").alias("work_date"))
+    return board.join(today, ["employee_id", "work_date"], "left_semi")
 
-    The board is stored in hash buckets of employee_id; a batch rewrites only the
-    buckets of employees it touched.
-    """
-    ensure_utc(spark)
-    work = _work_dir(spark, "today-status", work_dir)
-    store, out = os.path.join(work, "punches"), os.path.join(work, "status")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        punches, touched = _punch_store(spark, batch, store)
-        # The store only grows, so an employee's latest day is the later of the day
-        # on the board and the days this batch touched.
-        board = read_store(spark, out)
-        shown = (board.select("employee_id", "work_date")
-                 .join(touched.select("employee_id").distinct(), "employee_id", "left_semi")
-                 if board is not None else touched.limit(0))
-        latest = (touched.unionByName(shown).groupBy("employee_id")
-                  .agg(F.max("work_date").alias("work_date")))
-        dates = latest.select("work_date").distinct()
-        day = (punches.join(dates, "work_date", "left_semi")
-               .join(latest, ["employee_id", "work_date"], "left_semi"))
-        _replace_keys(spark, _board(day), out, ["employee_id"], "bucket")
-
-    _run(_source(spark, tables_dir, "punches"), handle, work, every)
-    return _read(spark, out, _board(with_work_date(T.read_punches(spark, tables_dir)))).drop("bucket")
+def stream_break_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, every: str | None = None,
+                        now: dt.datetime | None = None) -> DataFrame:
+    """Paid breaks that ran past their ten minutes, maintained as punch rows arrive.
+
+    A break is on record from its start, with the time its alert falls due, so an
+    alert needs no further punch: it shows once ``now`` has reached that time (by
+    default all time has passed).  A late punch that ended the break in time
+    withdraws the alert.
+    """
+    breaks = follow_punches(spark, tables_dir, "breaks", paid_breaks, work_dir, every).filter("overdue")
+    due = breaks if now is None else breaks.filter(F.col("alert_time") <= instant_literal(now))
+    return due.select("id", "employee_id", "start_time", "alert_time")
 
 
 def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -244,7 +167,7 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
     recorded punches.
     """
     ensure_utc(spark)
-    work = _work_dir(spark, "validate", work_dir)
+    work = work_folder(spark, "validate", work_dir)
     log, out, recorded, rejects = (os.path.join(work, p) for p in
                                    ("requests", "decisions", "recorded_punches", "rejects"))
     staff = T.read_staff(spark, tables_dir)
@@ -268,7 +191,7 @@ def stream_validate(spark: SparkSession, tables_dir: str, work_dir: str | None =
             "work_date", F.to_date(F.from_utc_timestamp("event_time", S.BUSINESS_TZ)))
         _replace_keys(spark, punches, recorded, ["request_id"], "work_date", redone)
 
-    _run(_source(spark, tables_dir, "punch_requests"), handle, work, every)
+    run_stream(table_stream(spark, tables_dir, "punch_requests"), handle, work, every)
     nothing = RU.validate_events(T.read_punch_requests(spark, tables_dir).limit(0), staff, stored)
     return _read(spark, out, nothing).select("request_id", "employee_id", "event_type", "received_at",
                                              "work_date", "accepted", "rule")
@@ -285,7 +208,7 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     refreshed as well.
     """
     ensure_utc(spark)
-    work = _work_dir(spark, "corrections", work_dir)
+    work = work_folder(spark, "corrections", work_dir)
     log, out, totals, rejects, originals = (os.path.join(work, p) for p in
                                             ("fix_log", "punches", "daily_totals", "rejects", "originals"))
     staff = T.read_staff(spark, tables_dir)
@@ -322,5 +245,5 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         refreshed = R.with_staff(daily_measures(fresh), staff)
         _replace_keys(spark, refreshed, totals, keys, "work_date", touched)
 
-    _run(_source(spark, tables_dir, "fix_requests"), handle, work, every)
+    run_stream(table_stream(spark, tables_dir, "fix_requests"), handle, work, every)
     return read_store(spark, out).select(*C.PUNCH_COLUMNS)

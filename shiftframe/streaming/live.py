@@ -5,10 +5,7 @@ employee-days they touch: from the punches stored at the start and everything
 logged for those days, in the order it was sent.  So late requests of either kind
 take their place, and may turn earlier decisions around.
 
-All tables are written alike: rows of the touched employee-days go into a new
-partition for the batch, nothing else is rewritten, and of each employee-day the
-rows of its latest batch hold.  A batch that is redone after a failure replaces
-its own partition.
+Its tables hold employee-days by batch (see :mod:`shiftframe.streaming.versions`):
 
 ====================  ============================================================
 ``requests, fixes``   everything received, checked (the log)
@@ -36,8 +33,9 @@ from shiftframe.operators.replay import DECISIONS, replay, stored_place
 from shiftframe.operators.sequence import KEYS, with_work_date
 from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
-from shiftframe.sources.sinks import by_partition
-from shiftframe.streaming.jobs import _run, _source, _with_message, _work_dir
+from shiftframe.streaming.jobs import _with_message
+from shiftframe.streaming.runs import run_stream, table_stream, work_folder
+from shiftframe.streaming.versions import latest, of_days, read_days, write_days
 
 #: The batch number under which the state before all requests is stored.
 START = -1
@@ -45,22 +43,6 @@ PLACED_PUNCHES = "id string, employee_id string, event_type string, event_time t
                  "created_at timestamp, place string"
 
 
-def _write(rows: DataFrame, work: str, name: str, batch: int) -> None:
-    (by_partition(rows.withColumn("batch", F.lit(batch)), "work_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("work_date", "batch").parquet(os.path.join(work, name)))
-
-
-def _read(spark: SparkSession, work: str, name: str, columns: str | None = None) -> DataFrame:
-    reader = spark.read if columns is None else spark.read.schema(f"{columns}, work_date date, batch int")
-    return reader.parquet(os.path.join(work, name))
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    """Of each employee-day the rows written last."""
-    newest = rows.groupBy(*KEYS).agg(F.max("batch").alias("batch"))
-    return rows.join(newest, [*KEYS, "batch"], "left_semi").drop("batch")
-
-
 def day_rows(store: DataFrame) -> DataFrame:
     """One row per employee-day of the store: daily measures, open punches and clock status."""
     events = store.select(F.col("place").alias("id"), "employee_id", "event_type", "event_time", "work_date")
@@ -70,19 +52,19 @@ def day_rows(store: DataFrame) -> DataFrame:
 
 def live_totals(spark: SparkSession, work: str, staff: DataFrame) -> DataFrame:
     """Daily totals per employee and local day, as of the last batch."""
-    return R.with_staff(_latest(_read(spark, work, "days")), staff)
+    return R.with_staff(latest(read_days(spark, work, "days")), staff)
 
 
 def live_open_items(spark: SparkSession, work: str) -> DataFrame:
     """Employee-days with open punches, as of the last batch."""
-    return (_latest(_read(spark, work, "days")).filter("missing_out OR missing_meal_end OR missing_paid10_end")
+    return (latest(read_days(spark, work, "days")).filter("missing_out OR missing_meal_end OR missing_paid10_end")
             .select(*KEYS, "missing_out", "missing_meal_end", "missing_paid10_end", "last_in_time", "last_meal_start",
                     "last_paid10_start", "missing_label"))
 
 
 def live_status(spark: SparkSession, work: str) -> DataFrame:
     """Each employee's clock status on their latest local day with punches."""
-    board = _latest(_read(spark, work, "days"))
+    board = latest(read_days(spark, work, "days"))
     today = board.groupBy("employee_id").agg(F.max("work_date").alias("work_date"))
     return board.join(today, list(KEYS), "left_semi").select(
         *KEYS, "clocked_in", "meal_active", "paid10_active", "paid10_completed", "status", "last_event_type", "last_event_time")
@@ -90,27 +72,27 @@ def live_status(spark: SparkSession, work: str) -> DataFrame:
 
 def live_punches(spark: SparkSession, work: str) -> DataFrame:
     """The punch store as of the last batch."""
-    return _latest(_read(spark, work, "punches")).select(*C.PUNCH_COLUMNS, "work_date")
+    return latest(read_days(spark, work, "punches")).select(*C.PUNCH_COLUMNS, "work_date")
 
 
 def rejected_requests(spark: SparkSession, work: str) -> DataFrame:
     """Kiosk requests that stand rejected, with the reason and its message."""
-    log = _read(spark, work, "requests")
+    log = read_days(spark, work, "requests")
     refused = log.filter("status <> 'ok'").drop("batch").distinct().select(
         "request_id", "employee_id", "event_type", "received_at", "work_date", F.col("status").alias("rule"))
-    by_rule = _latest(_read(spark, work, "decisions", DECISIONS.replace(", work_date date", ""))).filter("NOT accepted")
+    by_rule = latest(read_days(spark, work, "decisions", DECISIONS.replace(", work_date date", ""))).filter("NOT accepted")
     return _with_message(refused.unionByName(by_rule.select(*refused.columns)), "rule", S.RULE_MESSAGES)
 
 
 def rejected_fixes(spark: SparkSession, work: str) -> DataFrame:
     """Corrections that can't be applied, with the reason and its message."""
-    bad = _read(spark, work, "fixes").filter("status <> 'ok'").drop("batch").distinct()
+    bad = read_days(spark, work, "fixes").filter("status <> 'ok'").drop("batch").distinct()
     return _with_message(bad, "status", S.CORRECTION_MESSAGES)
 
 
 def _both_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stream of both kinds; a row has either ``punch`` or ``fix``."""
-    punch, fix = (_source(spark, tables_dir, name) for name in ("punch_requests", "fix_requests"))
+    punch, fix = (table_stream(spark, tables_dir, name) for name in ("punch_requests", "fix_requests"))
     return (punch.select(F.struct("*").alias("punch"), F.lit(None).cast(S.FIX_REQUESTS).alias("fix"))
             .unionByName(fix.select(F.lit(None).cast(S.PUNCH_REQUESTS).alias("punch"), F.struct("*").alias("fix"))))
 
@@ -123,12 +105,12 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
     keeps running until its query is stopped.
     """
     ensure_utc(spark)
-    work = _work_dir(spark, "live-clock", work_dir)
+    work = work_folder(spark, "live-clock", work_dir)
     staff = T.read_staff(spark, tables_dir)
     if T.read_if_present(spark, os.path.join(work, "days")) is None:
         first = with_work_date(T.read_punches(spark, tables_dir).distinct()).withColumn("place", stored_place(F.col("id")))
-        _write(first, work, "punches", START)
-        _write(day_rows(_read(spark, work, "punches", PLACED_PUNCHES)), work, "days", START)
+        write_days(first, work, "punches", START)
+        write_days(day_rows(read_days(spark, work, "punches", PLACED_PUNCHES)), work, "days", START)
 
     def handle(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -137,26 +119,23 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
         # A correction that names no usable day is logged under the day it was sent.
         fixes = materialize(C.correction_intake(batch.filter("fix IS NOT NULL").select("fix.*"), staff)
                             .withColumn("work_date", F.coalesce(F.to_date("local_time"), local_date("submitted_at"))))
-        _write(requests, work, "requests", number)
-        _write(fixes, work, "fixes", number)
+        write_days(requests, work, "requests", number)
+        write_days(fixes, work, "fixes", number)
         touched = materialize(requests.filter("status = 'ok'").select(*KEYS)
                               .unionByName(fixes.filter("status = 'ok'").select(*KEYS)).distinct())
 
         def of_touched_days(name, like):
-            """Rows up to this batch; a redone batch doesn't see what came after it."""
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema if f.name != "work_date")
-            rows = _read(spark, work, name, columns).filter(F.col("batch") <= number)
-            return (rows.join(touched.select("work_date").distinct(), "work_date", "left_semi")
-                    .join(touched, list(KEYS), "left_semi"))
+            return of_days(read_days(spark, work, name, columns), touched, number)
 
         punches = of_touched_days("punches", spark.createDataFrame([], PLACED_PUNCHES)).filter(F.col("batch") == START)
         sent = [of_touched_days(name, like).filter("status = 'ok'").drop("batch").distinct()
                 for name, like in (("requests", requests), ("fixes", fixes))]
         store, decisions = replay(punches, sent[0].drop("work_date"), sent[1].drop("work_date"))
         store = materialize(store)
-        _write(store, work, "punches", number)
-        _write(decisions, work, "decisions", number)
-        _write(day_rows(store), work, "days", number)
+        write_days(store, work, "punches", number)
+        write_days(decisions, work, "decisions", number)
+        write_days(day_rows(store), work, "days", number)
 
-    _run(_both_streams(spark, tables_dir), handle, work, every)
+    run_stream(_both_streams(spark, tables_dir), handle, work, every)
     return live_totals(spark, work, staff)
