@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from shiftframe.llm.text import free_name
+
 #: The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ADJACENT_SPACES = re.compile(r"\s\s")
@@ -79,38 +81,39 @@ ALL_PLACES = """
 """
 
 
-def read_ranks(path: str) -> bytes:
-    """The content of a ``.tiktoken`` file: a base64 token and its rank per line."""
+def read_ranks(path: str) -> tuple[dict[bytes, int], np.ndarray]:
+    """The tokens of a ``.tiktoken`` file with their ranks, and the merge table.
+
+    Its rows are both tokens of a pair, the token they merge into, and whether no
+    pair with that token ranks lower.
+    """
     with open(path, "rb") as file:
-        return file.read()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
+    merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
+                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks], dtype=np.int64).reshape(-1, 3)
+    a, b, merged = merges.T
+    settled = ~np.isin(merged, np.concatenate([a[merged < a], b[merged < b]]))
+    return ranks, np.column_stack([merges, settled])
 
 
 class Coder:
     """Encodes and decodes batches of texts in one process."""
 
-    def __init__(self, ranks: bytes):
-        self.ranks = {base64.b64decode(token): int(rank)
-                      for token, rank in (line.split() for line in ranks.splitlines() if line)}
+    def __init__(self, vocabulary: tuple[dict[bytes, int], np.ndarray]):
+        self.ranks, merges = vocabulary
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.piece = regex.compile(PATTERN)
         # Words by themselves, and words after a space: with the ids of their tokens.
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB",
-                                         "temp_directory": f"{tempfile.gettempdir()}/duckdb-{id(self)}"})
-        vocabulary = pa.table({"token": pa.array(self.ranks.values(), pa.int64()),
-                               "piece": pa.array(self.ranks.keys(), pa.binary())})
-        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary")
-        merges = pa.table(dict(zip(("a", "b", "merged"), np.array(
-            [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
-             for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks],
-            dtype=np.int64).reshape(-1, 3).T)))
-        self.db.execute("""
-            CREATE TABLE merges AS
-            WITH early AS (SELECT a AS token FROM merges WHERE merged < a
-                           UNION SELECT b FROM merges WHERE merged < b)
-            SELECT (a << 20) | b AS pair, merged, early.token IS NULL AS settled
-            FROM merges LEFT JOIN early ON merged = early.token""")
-        del vocabulary, merges
+        # A folder of its own, also beside other workers, which goes with the coder.
+        self.spill = tempfile.TemporaryDirectory(prefix="duckdb-")
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": self.spill.name})
+        tokens = pa.table({"token": pa.array(self.ranks.values(), pa.int64()),
+                           "piece": pa.array(self.ranks.keys(), pa.binary())})
+        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM tokens")
+        a, b, merged, settled = merges.T
+        pairs = pa.table({"pair": (a << 20) | b, "merged": merged, "settled": settled.astype(bool)})
+        self.db.execute("CREATE TABLE merges AS SELECT * FROM pairs")
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         """The token ids of each word, from its bytes."""
@@ -224,18 +227,19 @@ def _with_columns(docs: DataFrame, ranks_path: str, column: str, keep: list[str]
     """Columns of ``docs`` and those that ``make(coder, values)`` gives for slices of one column."""
     names = {f.name for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    docs = docs.select(F.col(f"`{column}`").alias("_value"), *[F.col(f"`{c}`") for c in kept])
+    value = free_name(docs, "value")
+    docs = docs.select(F.col(f"`{column}`").alias(value), *[F.col(f"`{c}`") for c in kept])
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(ranks.value)  # for this task only: idle workers keep what is global
         for batch in batches:
-            sizes = np.cumsum([len(v.as_buffer()) if v.is_valid else 0 for v in batch["_value"]] or [0])
+            sizes = np.cumsum([len(v.as_buffer()) if v.is_valid else 0 for v in batch.column(0)] or [0])
             at = 0
             while at < len(batch):
                 end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TEXT_BYTES, "right")))
                 part = batch.slice(at, end - at)
-                values = part["_value"].to_pylist()
+                values = part.column(0).to_pylist()
                 columns = [pa.array(c, t) for c, t in zip(make(coder, values), kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], names=out)
                 at = end

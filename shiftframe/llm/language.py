@@ -8,7 +8,6 @@ language of most of its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -16,12 +15,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+from shiftframe.llm.text import free_name
+
+LETTERS = regex.compile(r"\p{L}+")
 #: Rows per language to learn from, at most, and the lexicon of each language.
 TRAINING_ROWS, LEXICON = 400, 1000
+#: Parts that the texts of a language are ranked in before the best of all are.
+PARTS = 64
 #: Hashed features; words per training sequence, and how many sequences.
 FEATURES, SEQUENCE, SEQUENCES, ROUNDS = 1 << 16, 24, 6000, 60
 #: Words a worker remembers, and words it labels at a time: memory only.
@@ -151,10 +155,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("code"),
                        (F.xxhash64(text_col) if order is None else order).alias("place")).dropna(subset=["text", "lang"])
-    # Hashes are chosen first, so that copies cost no place and only chosen texts are shuffled.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("place", "code"))
-    chosen = (rows.groupBy("lang", "code").agg(F.min("place").alias("place")).withColumn("place", place)
-              .filter(F.col("place") <= TRAINING_ROWS))
+    # Hashes are chosen first, so that copies cost no place and only chosen texts are shuffled;
+    # first within parts of each language, as one language may have most texts.
+    part = F.pmod("code", F.lit(PARTS))
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("place", "code"))
+    chosen = (rows.groupBy("lang", "code").agg(F.min("place").alias("place"))
+              .withColumn("in_part", first("lang", part)).filter(F.col("in_part") <= TRAINING_ROWS).drop("in_part")
+              .withColumn("place", first("lang")).filter(F.col("place") <= TRAINING_ROWS))
     texts = rows.drop("place").join(F.broadcast(chosen), ["lang", "code"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sorted(texts.toLocalIterator(), key=lambda r: (r.lang, r.place)):
@@ -196,8 +203,9 @@ def predict(docs: DataFrame, model: Chain, text_col: str = "text", keep: list[st
     are null or have no letter get ``und`` and 0, as do all if nothing was learned.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    source = docs.select(F.col(f"`{text_col}`").alias("_value"), *[F.col(f"`{c}`") for c in kept])
-    schema = source.drop("_value").schema.add("lang_pred", "string").add("score", "double")
+    value = free_name(docs, "value")
+    source = docs.select(F.col(f"`{text_col}`").alias(value), *[F.col(f"`{c}`") for c in kept])
+    schema = source.drop(value).schema.add("lang_pred", "string").add("score", "double")
     names = schema.names
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -205,12 +213,12 @@ def predict(docs: DataFrame, model: Chain, text_col: str = "text", keep: list[st
         reader = Reader(shared.value)
         for batch in batches:
             # Six bytes a word, about.
-            weights = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch["_value"]]) // 6
+            weights = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(0)]) // 6
             at = 0
             while at < len(batch):
                 end = max(at + 1, int(np.searchsorted(weights, (weights[at - 1] if at else 0) + BATCH_WORDS, "right")))
                 part = batch.slice(at, end - at)
-                labels, certain = reader.texts(part["_value"].to_pylist())
+                labels, certain = reader.texts(part.column(0).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[1:], pa.array(labels, pa.string()), pa.array(certain, pa.float64())], names=names)
                 at = end

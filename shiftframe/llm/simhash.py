@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shiftframe.llm.graph import components
+from shiftframe.llm.text import free_name
 from shiftframe.session import materialize
 
 #: Bits of a trie's upper part that Spark deals out, at least; deeper for more than 2^24
@@ -51,13 +52,14 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text",
                  keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (default: all) and ``simhash``, a long."""
     kept = [c for c in (docs.columns if keep is None else keep) if c != "simhash"]
-    source = docs.select(F.col(f"`{text_col}`").alias("_value"), *[F.col(f"`{c}`") for c in kept])
-    schema = source.drop("_value").schema.add("simhash", LongType())
+    value = free_name(docs, "value")
+    source = docs.select(F.col(f"`{text_col}`").alias(value), *[F.col(f"`{c}`") for c in kept])
+    schema = source.drop(value).schema.add("simhash", LongType())
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = pa.array([fingerprint(t.as_py(), shingle) for t in batch["_value"]], pa.int64())
+            codes = pa.array([fingerprint(t.as_py(), shingle) for t in batch.column(0)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], codes], names=names)
 
     return source.mapInArrow(run, schema)
@@ -184,6 +186,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, i
     # The least id may come with several fingerprints of its group: take the first of them.
     keep = (groups.filter(F.col("least_id").eqNullSafe(F.col("component_id")))
             .groupBy("root").agg(F.min("simhash").alias("code"), F.first("component_id").alias("id")))
-    rows = fingerprints(docs, shingle, text_col)
+    own = free_name(docs, "own_simhash")  # where the documents bring a column of that name
+    rows = fingerprints(docs.withColumnRenamed("simhash", own), shingle, text_col)
     kept = rows.join(keep, (rows.simhash == keep.code) & rows[id_col].eqNullSafe(keep.id), "left_semi")
-    return kept.dropDuplicates(["simhash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return kept.dropDuplicates(["simhash"]).select(
+        *[F.col(own).alias(c) if c == "simhash" else F.col(f"`{c}`") for c in docs.columns])

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline: ``(spark, docs, tables_dir)`` in, a DataFrame out.
 
-All stages but the last return the columns they got.
+All stages but the last return the columns they got, whatever other columns these
+are.  Null texts count as empty, and tables without rows give none.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe.llm import bpe, exact_dedup, mixing, perplexity, queries, simhash
-from shiftframe.llm.text import word_count
+from shiftframe.llm.text import free_name, word_count
 from shiftframe.session import materialize
 
 
@@ -33,15 +34,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Equal rows are taken together: as often as the mix takes all of them.
     """
-    same = F.concat_ws(":", F.col("doc_id").cast("string"),
-                       F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).cast("string"))
-    rows = materialize(docs.select("doc_id", "source", same.alias("same"), word_count(F.col("text")).alias("size")))
+    same, copies, copy = (free_name(docs, name) for name in ("same", "copies", "copy"))
+    row = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).cast("string"))
+    rows = materialize(docs.select("doc_id", "source", row.alias(same), word_count(F.col("text")).alias("size")))
     _, targets = queries.source_targets(rows)
     mixed = mixing.mix(rows.withColumn("sources", F.array("source")), targets)
-    copies = mixed.groupBy("same").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
-    return (docs.withColumn("same", same).dropDuplicates(["same"]).join(copies, "same")
+    taken = mixed.groupBy(same).agg(F.sum("copies").cast("int").alias(copies)).filter(F.col(copies) > 0)
+    return (docs.withColumn(same, row).dropDuplicates([same]).join(taken, same)
             .select(*[F.col(f"`{c}`") for c in docs.columns],
-                    F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))
+                    F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).drop(copy))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,3 +31,11 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Words of a text as a long; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added while a column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
