@@ -25,7 +25,7 @@ LETTERS = regex.compile(r"\p{L}+")
 #: Rows per language to learn from, at most, and the lexicon of each language.
 TRAINING_ROWS, LEXICON = 400, 1000
 #: Parts that the texts of a language are ranked in before the best of all are.
-PARTS = 64
+PARTS = 8
 #: Hashed features; words per training sequence, and how many sequences.
 FEATURES, SEQUENCE, SEQUENCES, ROUNDS = 1 << 16, 24, 6000, 60
 #: Words a worker remembers, and words it labels at a time: memory only.
