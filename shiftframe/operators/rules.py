@@ -93,13 +93,6 @@ def violated(ty: Column, s: Column) -> Column:
     return rule_violated(ty, clocked, meal, paid, done)
 
 
-def step(s: Column, e: Column) -> Column:
-    """Apply one event: stored punches always, requests only when no rule is broken."""
-    ty = e.getField("ty")
-    applies = (e.getField("kind") == 0) | violated(ty, s).isNull()
-    return F.when(applies, transition(ty, s)).otherwise(s)
-
-
 # --- chunked fold ---------------------------------------------------------------------
 
 KIND_STORED, KIND_REQUEST, KIND_CHECKED_OUT = 0, 1, 2

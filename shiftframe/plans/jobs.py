@@ -58,6 +58,12 @@ def check_range(start, end) -> tuple[dt.date, dt.date]:
     return lo, hi
 
 
+def _check_order(start, end) -> None:
+    """Either date may be left open, but start must not come after end."""
+    if start is not None and end is not None:
+        check_range(start, end)
+
+
 def _staff_ids(spark, tables_dir, ids):
     """Every staff id as a one-column DataFrame, unless ids were given."""
     return L.ids_of(T.read_staff(spark, tables_dir)) if ids is None else ids
@@ -67,17 +73,20 @@ def _staff_ids(spark, tables_dir, ids):
 
 def daily_report(spark: SparkSession, tables_dir: str, start=None, end=None, range_tz: str = "UTC") -> DataFrame:
     """Per employee and local work day: first IN, last OUT, gross, meal, paid-break count and overage, net."""
+    _check_order(start, end)
     return R.daily_report(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), start, end, range_tz)
 
 
 def daily_report_lateral(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
     """The daily report under the older export rule (an OUT at the next IN's instant closes the pair)."""
+    _check_order(start, end)
     return R.daily_report_lateral(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir),
                                   start, end, range_tz)
 
 
 def period_totals(spark, tables_dir, start=None, end=None, range_tz="UTC") -> DataFrame:
     """Payroll sums per employee over the date range (net is the sum of daily nets)."""
+    _check_order(start, end)
     return R.period_totals(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), start, end, range_tz)
 
 

@@ -72,11 +72,16 @@ def stream_json_requests(spark: SparkSession, path: str, name: str = "punch_requ
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Any other failure to read it is an error: a store must not look empty because of it.
+    """
     from pyspark.errors import AnalysisException
     try:
         df = spark.read.parquet(path)
         df.schema
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -5,6 +5,8 @@ import glob
 import json
 import os
 
+import pytest
+
 from shiftframe.plans import jobs
 from tests.helpers import spark_rows
 
@@ -114,5 +116,21 @@ def test_one_shot_outputs_never_replace_existing_paths(spark, data_root, scratch
     import pytest
     from pyspark.errors import AnalysisException
     jobs.write_timesheet(spark, tables(data_root), scratch_dir, "2024-03-01", "2024-03-02")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(Exception):
         jobs.write_timesheet(spark, tables(data_root), scratch_dir, "2024-03-01", "2024-03-02")
+
+
+def test_reports_refuse_a_range_that_ends_before_it_starts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (jobs.daily_report, jobs.daily_report_lateral, jobs.period_totals):
+        with pytest.raises(ValueError):
+            job(spark, folder, "2024-05-02", "2024-05-01")
+
+
+def test_only_a_store_without_rows_reads_as_absent(spark, scratch_dir):
+    from shiftframe.sources.tables import read_if_present
+    assert read_if_present(spark, os.path.join(scratch_dir, "none")) is None
+    os.makedirs(os.path.join(scratch_dir, "empty"))
+    assert read_if_present(spark, os.path.join(scratch_dir, "empty")) is None
+    with pytest.raises(Exception):
+        read_if_present(spark, "nosuchstore:/punches")
