@@ -21,6 +21,7 @@ from shiftframe.operators import adjustments as A
 from shiftframe.operators import corrections as C
 from shiftframe.operators import couples
 from shiftframe.operators import forecast as FC
+from shiftframe.operators import habits
 from shiftframe.operators import integrity as I
 from shiftframe.operators import lookup as L
 from shiftframe.operators import payroll as P
@@ -162,6 +163,11 @@ def buddy_punches(spark, tables_dir, gap: int = 60, min_days: int = 2) -> DataFr
     return couples.buddy_punches(T.read_punches(spark, tables_dir), gap, min_days)
 
 
+def mistimed_punches(spark, tables_dir) -> DataFrame:
+    """Every IN and OUT with a suspicion that its time is wrong, for administrators to check."""
+    return habits.mistimed_punches(T.read_punches(spark, tables_dir))
+
+
 def payroll_runs(spark, tables_dir, first=DEFAULT_FIRST_RUN, days: int = 14) -> DataFrame:
     """What each payroll run pays each employee, with settlements of earlier days that changed."""
     return P.payroll_runs(T.read_punches(spark, tables_dir), T.read_staff(spark, tables_dir), first, days)
