@@ -2,19 +2,12 @@
 
 A request is decided by the state of its employee's local day at the moment it
 was received: stored punches always change that state, requests only when
-accepted.  That is a fold with feedback.  It is computed as a parallel prefix
-without ever gathering a whole employee-day, or even a whole minute, in one
-array.  The clock has 24 states (clocked, meal, paid break: 2 x 2 x 2;
-completed paid breaks: 0, 1, 2+), so the effect of any run of events is a
-table of 24 end states, and tables compose:
-
-1. events of one employee and time slice are ranked and cut into sub-chunks of
-   at most ``chunk_events``, each folded into its table;
-2. per slice the sub-chunk tables are composed in order, keeping each
-   sub-chunk's prefix table; per employee-day the slice tables are composed
-   from the empty state, giving each slice's start state;
-3. each sub-chunk is replayed from its exact start state, emitting the
-   decision for every request in it.
+accepted.  That is a fold with feedback.  Nearly all employee-days are short and
+are folded whole.  A busy one, as on a shared badge, is never gathered in one
+array: it is cut into chunks by event count.  The clock has 24 states (clocked,
+meal, paid break: 2 x 2 x 2; completed paid breaks: 0, 1, 2+), so the effect of
+a chunk is a table of 24 end states.  Following these tables through the day
+gives each chunk's start state, from which it is folded like a short day.
 
 All steps are Spark SQL higher-order functions over bounded arrays; no Python
 runs per row.
@@ -30,9 +23,8 @@ from shiftframe.schema import BUSINESS_TZ, EVENT_TYPES, PAID_BREAKS_PER_DAY
 from shiftframe.session import materialize
 from shiftframe.sources.tables import distinct_rows
 
-DEFAULT_CHUNK_SECONDS = 60
-# Largest number of events folded in one array.
-DEFAULT_CHUNK_EVENTS = 256
+#: Employee-days with more events than this are cut into chunks of that many.
+CHUNK_EVENTS = 2048
 
 
 def intake(requests: DataFrame, staff: DataFrame) -> DataFrame:
@@ -93,126 +85,102 @@ def violated(ty: Column, s: Column) -> Column:
     return rule_violated(ty, clocked, meal, paid, done)
 
 
-# --- chunked fold ---------------------------------------------------------------------
+# --- the fold ---------------------------------------------------------------------------
 
-KIND_STORED, KIND_REQUEST, KIND_CHECKED_OUT = 0, 1, 2
+DAY = ("employee_id", "work_date")
+EVENT = ("t", "sent", "sid", "request_id", "ty")
 
 
-def merged_events(checked: DataFrame, stored: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Stored punches and requests in one ordering per employee-day: by time, stored
-    first at equal times, then stored id / request id.  Requests that failed intake
-    ride along (kind 2) so that every request leaves the fold with its decision."""
-    kind = F.when(F.col("status") == "ok", F.lit(KIND_REQUEST)).otherwise(F.lit(KIND_CHECKED_OUT))
-    req = checked.select(
-        "employee_id", "work_date", F.col("received_at").alias("t"), kind.alias("kind"),
-        F.lit(None).cast("string").alias("sid"), "request_id", F.col("event_type").alias("ty"),
-        F.col("status"))
-    sto = stored.select(
-        "employee_id", "work_date", F.col("event_time").alias("t"), F.lit(KIND_STORED).alias("kind"),
-        F.col("id").alias("sid"), F.lit(None).cast("long").alias("request_id"), F.col("event_type").alias("ty"),
-        F.lit(None).cast("string").alias("status"))
-    both = req.unionByName(sto)
-    return both.withColumn("chunk", F.floor(F.unix_micros("t") / F.lit(chunk_seconds * 1_000_000)))
+def merged_events(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored punches and requests that passed intake, as events of employee-days.
+
+    ``EVENT`` orders them by time, stored ones first at equal times (``sent`` is 0
+    for these, 1 for requests), then by stored id or request id.
+    """
+    sent = requests.select(*DAY, F.col("received_at").alias("t"), F.lit(1).alias("sent"),
+                           F.lit(None).cast("string").alias("sid"), "request_id", F.col("event_type").alias("ty"))
+    return sent.unionByName(stored.select(
+        *DAY, F.col("event_time").alias("t"), F.lit(0).alias("sent"), F.col("id").alias("sid"),
+        F.lit(None).cast("long").alias("request_id"), F.col("event_type").alias("ty")))
 
 
 def step(s: Column, e: Column) -> Column:
     """Apply one event: stored punches always, requests only when no rule is broken."""
     ty = e.getField("ty")
-    applies = (e.getField("kind") == KIND_STORED) | (
-        (e.getField("kind") == KIND_REQUEST) & violated(ty, s).isNull())
-    return F.when(applies, transition(ty, s)).otherwise(s)
+    return F.when((e.getField("sent") == 0) | violated(ty, s).isNull(), transition(ty, s)).otherwise(s)
 
 
-def _compose(first: Column, then: Column) -> Column:
-    """Transition table of applying ``first`` and then ``then`` (tables map state s to
-    the element at position s + 1)."""
-    return F.transform(first, lambda x: F.element_at(then, x + 1))
+def gathered(events: DataFrame, *keys: str) -> DataFrame:
+    """The events of each key in one array, in order."""
+    return events.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*EVENT))).alias("events"))
 
 
-def identity_table() -> Column:
-    """The table that leaves every one of the 24 states unchanged."""
-    return F.sequence(F.lit(0), F.lit(23))
+def decisions(runs: DataFrame, start: Column) -> DataFrame:
+    """Fold each row's ``events`` from its state ``start``: one row per request, with the rule it breaks."""
+    met = "array<struct<request_id:bigint,received_at:timestamp,event_type:string,s:int>>"
+    # Only the states are found in the fold; the rules follow from them row by row.
+    folded = F.aggregate(
+        "events", F.struct(start.cast("int").alias("s"), F.array().cast(met).alias("met")),
+        lambda acc, e: F.struct(
+            step(acc.getField("s"), e).alias("s"),
+            F.when(e.getField("sent") == 0, acc.getField("met")).otherwise(F.concat(acc.getField("met"), F.array(F.struct(
+                e.getField("request_id").alias("request_id"), e.getField("t").alias("received_at"),
+                e.getField("ty").alias("event_type"), acc.getField("s").alias("s"))))).alias("met")))
+    return (runs.select(*DAY, F.inline(folded.getField("met")))
+            .withColumn("rule", violated(F.col("event_type"), F.col("s"))).drop("s"))
 
 
-def decide(checked: DataFrame, stored: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-           chunk_events: int = DEFAULT_CHUNK_EVENTS) -> DataFrame:
-    """One row per request: request_id, employee_id, event_type, received_at, work_date,
-    accepted and rule (the intake status for requests that failed intake).
-
-    Levels of the fold, each over arrays of bounded size:
+def busy_day_decisions(events: DataFrame, chunk_events: int) -> DataFrame:
+    """Decisions for employee-days of any length; ``events`` has each day's size as ``n``.
 
-    * events of one employee and time slice are ranked and cut into sub-chunks of
-      at most ``chunk_events``; each sub-chunk becomes a 24-state transition table;
-    * per slice, the sub-chunk tables are composed in order, keeping each
-      sub-chunk's prefix table (the effect of the slice's earlier sub-chunks);
-    * per employee-day, the slice tables are composed in order from the empty
-      state, giving each slice's start state (at most one per slice of a day);
-    * every sub-chunk is replayed from its start state, emitting decisions.
+    An event's position in its day is its rank within its minute after the events of
+    earlier minutes, so that no task orders a whole day.  Chunks grow with the square
+    root of very long days, which keeps the list of a day's chunks as short as a chunk.
     """
-    keys = ["employee_id", "work_date", "chunk"]
-    ev = merged_events(checked, stored, chunk_seconds)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("t", "kind", "sid", "request_id"))
-    ev = ev.withColumn("sub", F.floor((rank - 1) / F.lit(chunk_events)))
-    item = F.struct("t", "kind", "sid", "request_id", "ty", "status")
-    subs = materialize(
-        ev.groupBy(*keys, "sub").agg(F.array_sort(F.collect_list(item)).alias("events"))
-        .withColumn("table", F.transform(identity_table(), lambda s0: F.aggregate("events", s0, lambda s, e: step(s, e)))))
-
-    prefix_t = "array<struct<sub:bigint,prefix:array<int>>>"
-    within = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("sub", "table"))),
-        F.struct(identity_table().alias("acc"), F.array().cast(prefix_t).alias("prefixes")),
-        lambda a, c: F.struct(
-            _compose(a.getField("acc"), c.getField("table")).alias("acc"),
-            F.concat(a.getField("prefixes"), F.array(F.struct(c.getField("sub").alias("sub"),
-                                                              a.getField("acc").alias("prefix")))).alias("prefixes")))
-    slices = materialize(subs.groupBy(*keys).agg(within.alias("_w")).select(
-        *keys, F.col("_w.acc").alias("table"), F.col("_w.prefixes").alias("prefixes")))
-
-    across = F.aggregate(
+    rows = events.withColumn("minute", F.floor(F.unix_micros("t") / F.lit(60_000_000)))
+    earlier = Window.partitionBy(*DAY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*DAY, "minute").agg(F.count(F.lit(1)).alias("m"))
+              .select(*DAY, "minute", F.coalesce(F.sum("m").over(earlier), F.lit(0)).alias("before")))
+    rank = F.row_number().over(Window.partitionBy(*DAY, "minute").orderBy(*EVENT))
+    size = F.greatest(F.lit(chunk_events), F.ceil(F.sqrt("n")))
+    cut = rows.withColumn("rank", rank).join(before, [*DAY, "minute"]).withColumn(
+        "chunk", F.floor((F.col("before") + F.col("rank") - 1) / size))
+    table = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda s0: F.aggregate("events", s0, step))
+    chunks = materialize(gathered(cut, *DAY, "chunk").withColumn("table", table))
+
+    # Through each day's tables in order, from the empty state.
+    follow = F.aggregate(
         F.array_sort(F.collect_list(F.struct("chunk", "table"))),
         F.struct(F.lit(0).alias("s"), F.array().cast("array<struct<chunk:bigint,s:int>>").alias("starts")),
         lambda a, c: F.struct(
             F.element_at(c.getField("table"), a.getField("s") + 1).alias("s"),
-            F.concat(a.getField("starts"),
-                     F.array(F.struct(c.getField("chunk").alias("chunk"), a.getField("s").alias("s"))))
+            F.concat(a.getField("starts"), F.array(F.struct(c.getField("chunk").alias("chunk"), a.getField("s").alias("s"))))
             .alias("starts")))
-    slice_starts = (slices.groupBy("employee_id", "work_date").agg(across.alias("_c"))
-                    .select("employee_id", "work_date", F.explode("_c.starts").alias("st"))
-                    .select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
-                            F.col("st.chunk").alias("_c"), F.col("st.s").alias("_s")))
-    # Requests that failed intake may have no employee: match null-safely.
-    on = (slices["employee_id"].eqNullSafe(slice_starts["_e"]) & (slices["work_date"] == slice_starts["_d"])
-          & (slices["chunk"] == slice_starts["_c"]))
-    sub_starts = (slices.join(slice_starts, on)
-                  .select(*keys, "_s", F.explode("prefixes").alias("p"))
-                  .select(F.col("employee_id").alias("_e"), F.col("work_date").alias("_d"),
-                          F.col("chunk").alias("_c"), F.col("p.sub").alias("_b"),
-                          F.element_at(F.col("p.prefix"), F.col("_s") + 1).alias("s0")))
-
-    decision_t = "array<struct<request_id:bigint,t:timestamp,ty:string,rule:string>>"
-
-    def decision(acc_s, e):
-        rule = F.when(e.getField("kind") == KIND_CHECKED_OUT, e.getField("status")).otherwise(
-            violated(e.getField("ty"), acc_s))
-        return F.struct(e.getField("request_id").alias("request_id"), e.getField("t").alias("t"),
-                        e.getField("ty").alias("ty"), rule.alias("rule"))
-
-    replay = F.aggregate(
-        "events",
-        F.struct(F.col("s0").alias("s"), F.array().cast(decision_t).alias("out")),
-        lambda acc, e: F.struct(
-            step(acc.getField("s"), e).alias("s"),
-            F.when(e.getField("kind") != KIND_STORED,
-                   F.concat(acc.getField("out"), F.array(decision(acc.getField("s"), e))))
-             .otherwise(acc.getField("out")).alias("out")))
-    on_sub = (subs["employee_id"].eqNullSafe(sub_starts["_e"]) & (subs["work_date"] == sub_starts["_d"])
-              & (subs["chunk"] == sub_starts["_c"]) & (subs["sub"] == sub_starts["_b"]))
-    decided = (subs.join(sub_starts, on_sub)
-               .select("employee_id", "work_date", F.explode(replay.getField("out")).alias("d")))
-    return decided.select(F.col("d.request_id").alias("request_id"), "employee_id",
-                          F.col("d.ty").alias("event_type"), F.col("d.t").alias("received_at"), "work_date",
-                          F.col("d.rule").isNull().alias("accepted"), F.col("d.rule").alias("rule"))
+    starts = (chunks.groupBy(*DAY).agg(follow.getField("starts").alias("starts"))
+              .select(*DAY, F.inline("starts")))
+    return decisions(chunks.join(starts, [*DAY, "chunk"]), F.col("s"))
+
+
+def decide(checked: DataFrame, stored: DataFrame, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
+    """One row per request: request_id, employee_id, event_type, received_at, work_date,
+    accepted and rule (the intake status for requests that failed intake).
+
+    ``checked`` are requests after intake and ``stored`` the punches of their
+    employee-days, both with ``work_date``.
+    """
+    passed = F.col("status") == "ok"
+    events = materialize(merged_events(checked.filter(passed), stored))
+    busy = events.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > chunk_events)
+    if busy.isEmpty():
+        decided = decisions(gathered(events, *DAY), F.lit(0))
+    else:
+        busy = materialize(busy)
+        decided = (decisions(gathered(events.join(busy, list(DAY), "left_anti"), *DAY), F.lit(0))
+                   .unionByName(busy_day_decisions(events.join(busy, list(DAY)), chunk_events)))
+    failed = checked.filter(~passed).withColumn("rule", F.col("status"))
+    columns = ["request_id", "employee_id", "event_type", "received_at", "work_date"]
+    return (decided.select(*columns, "rule").unionByName(failed.select(*columns, "rule"))
+            .select(*columns, F.col("rule").isNull().alias("accepted"), "rule"))
 
 
 def stored_on_request_days(punches: DataFrame, checked: DataFrame, requests: DataFrame,
@@ -235,12 +203,11 @@ def stored_on_request_days(punches: DataFrame, checked: DataFrame, requests: Dat
 
 
 def validate_events(requests: DataFrame, staff: DataFrame, punches: DataFrame,
-                    tz: str = BUSINESS_TZ, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                    chunk_events: int = DEFAULT_CHUNK_EVENTS) -> DataFrame:
+                    tz: str = BUSINESS_TZ, chunk_events: int = CHUNK_EVENTS) -> DataFrame:
     """Accept or reject each distinct request: intake checks first, then rules V1..V13
     per employee and local day of received_at, merged with that day's stored punches."""
     checked = materialize(intake(requests, staff).withColumn("work_date", local_date("received_at", tz)))
-    return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_seconds, chunk_events)
+    return decide(checked, stored_on_request_days(punches, checked, requests, tz), chunk_events)
 
 
 def record_events(validated: DataFrame, requests: DataFrame) -> DataFrame:

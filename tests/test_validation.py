@@ -11,9 +11,9 @@ from tests.days import la, punches, requests, staff
 TYPES = ("IN", "OUT", "MEAL_START", "MEAL_END", "PAID10_START", "PAID10_END")
 
 
-def decide(spark, reqs, stored=(), chunk_seconds=60, people=(("e1", "001", "Ann", True),), chunk_events=256):
+def decide(spark, reqs, stored=(), people=(("e1", "001", "Ann", True),), chunk_events=256):
     out = RU.validate_events(requests(spark, reqs), staff(spark, list(people)), punches(spark, list(stored)),
-                             chunk_seconds=chunk_seconds, chunk_events=chunk_events)
+                             chunk_events=chunk_events)
     return {r.request_id: r.rule for r in out.collect()}
 
 
@@ -118,8 +118,20 @@ def test_matches_a_sequential_fold(spark, seed):
         t = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 40))
         stored.append((f"s{n:03d}", rnd.choice(list(codes.values())), rnd.choice(TYPES), t))
     expected = brute_force(reqs, stored, codes)
-    for chunk, events in ((30, 256), (60, 3), (86400 * 2, 1), (86400 * 2, 7)):
-        assert decide(spark, reqs, stored, chunk, people, events) == expected
+    # All days whole, some cut into chunks, and all cut, down to chunks of few events.
+    for events in (256, 60, 7, 3, 1):
+        assert decide(spark, reqs, stored, people, events) == expected
+
+
+def test_busy_minutes_are_cut_too(spark):
+    rnd = random.Random(7)
+    people = [("e1", "001", "Ann", True), ("e2", "002", "Bob", True)]
+    start = la(2024, 5, 1, 8, 0)
+    reqs = [(i, start + dt.timedelta(seconds=rnd.randrange(90)), "001", rnd.choice(TYPES)) for i in range(1, 500)]
+    reqs += [(500, start, "002", "IN"), (501, start, "002", "IN")]
+    stored = [(f"s{i:03d}", "e1", rnd.choice(TYPES), start + dt.timedelta(seconds=rnd.randrange(90))) for i in range(100)]
+    expected = brute_force(reqs, stored, {"001": "e1", "002": "e2"})
+    assert decide(spark, reqs, stored, people, 10) == decide(spark, reqs, stored, people) == expected
 
 
 def test_record_events_appends_accepted_rows_with_defaults(spark):
