@@ -28,6 +28,7 @@ from shiftframe.operators import payroll as P
 from shiftframe.operators import predict as PR
 from shiftframe.operators import report as R
 from shiftframe.operators import rules as RU
+from shiftframe.operators import search_index as SI
 from shiftframe.operators import staff as ST
 from shiftframe.operators import state as SS
 from shiftframe.schema import (ACTIVATION_MESSAGES, CORRECTION_MESSAGES, DAILY_COLUMNS, HIRE_MESSAGES,
@@ -217,6 +218,16 @@ def employee_search(spark, tables_dir, q: str = DEFAULT_SEARCH) -> DataFrame:
     return L.employee_search(T.read_staff(spark, tables_dir), q)
 
 
+def write_search_index(spark, tables_dir, path: str) -> None:
+    """Write the search index of the employee table to a new path; make one for each version of the table."""
+    sinks.write_version(SI.index_rows(T.read_staff(spark, tables_dir)), path, "part")
+
+
+def indexed_employee_search(spark, tables_dir, index_path: str, q: str = DEFAULT_SEARCH) -> DataFrame:
+    """``employee_search`` through a written index, for tables too large to scan for each search."""
+    return SI.indexed_search(spark.read.parquet(index_path), T.read_staff(spark, tables_dir), q)
+
+
 def employee_events(spark, tables_dir, ids=None, lo=None, hi=None, start=None, end=None,
                     range_tz: str = "UTC") -> DataFrame:
     """Punch history of ``ids`` (default: every employee) over [lo, hi), or over the
