@@ -30,41 +30,51 @@ from shiftframe.operators import rules as RU
 from shiftframe.operators import state as SS
 from shiftframe.operators.daily import daily_measures
 from shiftframe.operators.replay import DECISIONS, replay, stored_place
-from shiftframe.operators.sequence import KEYS, with_work_date
+from shiftframe.operators.sequence import KEYS, hot_day_settings, hot_days, hot_key_join_side, with_work_date
 from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
 from shiftframe.streaming.jobs import _with_message
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
-from shiftframe.streaming.versions import latest, of_days, read_days, write_days
+from shiftframe.streaming.versions import START, joinable, latest, of_days, read_days, write_days, write_distinct_days
 
-#: The batch number under which the state before all requests is stored.
-START = -1
-PLACED_PUNCHES = "id string, employee_id string, event_type string, event_time timestamp, kiosk_id string, meta string, " \
-                 "created_at timestamp, place string"
+STORED_PUNCHES = "id string, employee_id string, event_type string, event_time timestamp, kiosk_id string, meta string, " \
+                 "created_at timestamp"
+
+
+def _day_rows(events: DataFrame, hot_day_rows: int | None | str) -> DataFrame:
+    board = SS.end_of_day_state(events).withColumn("status", SS.status_label())
+    return daily_measures(events, hot_day_rows=hot_day_rows).join(SS.open_items(events), list(KEYS)).join(board, list(KEYS))
 
 
 def day_rows(store: DataFrame) -> DataFrame:
-    """One row per employee-day of the store: daily measures, open punches and clock status."""
+    """One row per employee-day of the store: daily measures, open punches and clock status.
+
+    All three come from one shuffle, which brings each employee-day into one task.
+    Hot employee-days are left to the operators, which spread them.
+    """
     events = store.select(F.col("place").alias("id"), "employee_id", "event_type", "event_time", "work_date")
-    board = SS.end_of_day_state(events).withColumn("status", SS.status_label())
-    return daily_measures(events).join(SS.open_items(events), list(KEYS)).join(board, list(KEYS))
+    hot = hot_key_join_side(hot_days(events, hot_day_settings(events)[0]))
+    if hot is None:
+        return _day_rows(events.repartition(*KEYS), None)
+    return (_day_rows(events.join(hot, list(KEYS), "left_anti").repartition(*KEYS), None)
+            .unionByName(_day_rows(events.join(hot, list(KEYS), "left_semi"), "session")))
 
 
 def live_totals(spark: SparkSession, work: str, staff: DataFrame) -> DataFrame:
     """Daily totals per employee and local day, as of the last batch."""
-    return R.with_staff(latest(read_days(spark, work, "days")), staff)
+    return R.with_staff(latest(read_days(spark, work, "days"), START), staff)
 
 
 def live_open_items(spark: SparkSession, work: str) -> DataFrame:
     """Employee-days with open punches, as of the last batch."""
-    return (latest(read_days(spark, work, "days")).filter("missing_out OR missing_meal_end OR missing_paid10_end")
+    return (latest(read_days(spark, work, "days"), START).filter("missing_out OR missing_meal_end OR missing_paid10_end")
             .select(*KEYS, "missing_out", "missing_meal_end", "missing_paid10_end", "last_in_time", "last_meal_start",
                     "last_paid10_start", "missing_label"))
 
 
 def live_status(spark: SparkSession, work: str) -> DataFrame:
     """Each employee's clock status on their latest local day with punches."""
-    board = latest(read_days(spark, work, "days"))
+    board = latest(read_days(spark, work, "days"), START)
     today = board.groupBy("employee_id").agg(F.max("work_date").alias("work_date"))
     return board.join(today, list(KEYS), "left_semi").select(
         *KEYS, "clocked_in", "meal_active", "paid10_active", "paid10_completed", "status", "last_event_type", "last_event_time")
@@ -72,7 +82,7 @@ def live_status(spark: SparkSession, work: str) -> DataFrame:
 
 def live_punches(spark: SparkSession, work: str) -> DataFrame:
     """The punch store as of the last batch."""
-    return latest(read_days(spark, work, "punches")).select(*C.PUNCH_COLUMNS, "work_date")
+    return latest(read_days(spark, work, "punches"), START).select(*C.PUNCH_COLUMNS, "work_date")
 
 
 def rejected_requests(spark: SparkSession, work: str) -> DataFrame:
@@ -108,9 +118,9 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
     work = work_folder(spark, "live-clock", work_dir)
     staff = T.read_staff(spark, tables_dir)
     if T.read_if_present(spark, os.path.join(work, "days")) is None:
-        first = with_work_date(T.read_punches(spark, tables_dir).distinct()).withColumn("place", stored_place(F.col("id")))
-        write_days(first, work, "punches", START)
-        write_days(day_rows(read_days(spark, work, "punches", PLACED_PUNCHES)), work, "days", START)
+        write_distinct_days(with_work_date(T.read_punches(spark, tables_dir)), work, "punches", START)
+        stored = read_days(spark, work, "punches", STORED_PUNCHES).withColumn("place", stored_place(F.col("id")))
+        write_days(day_rows(stored), work, "days", START)
 
     def handle(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -126,11 +136,15 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
 
         def of_touched_days(name, like):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema if f.name != "work_date")
-            return of_days(read_days(spark, work, name, columns), touched, number)
-
-        punches = of_touched_days("punches", spark.createDataFrame([], PLACED_PUNCHES)).filter(F.col("batch") == START)
-        sent = [of_touched_days(name, like).filter("status = 'ok'").drop("batch").distinct()
-                for name, like in (("requests", requests), ("fixes", fixes))]
+            sent = of_days(read_days(spark, work, name, columns), touched, number).filter("status = 'ok'").drop("batch")
+            return sent.distinct() if number else sent  # each batch's rows are distinct
+
+        # Only those touched days that have punches from the start are looked for in the store.
+        began = read_days(spark, work, "days", "employee_id string").filter(F.col("batch") == START).select(*KEYS)
+        began = joinable(began.join(touched, list(KEYS), "left_semi"))
+        punches = materialize(read_days(spark, work, "punches", STORED_PUNCHES).filter(F.col("batch") == START)
+                              .join(began, list(KEYS), "left_semi"))
+        sent = [of_touched_days(name, like) for name, like in (("requests", requests), ("fixes", fixes))]
         store, decisions = replay(punches, sent[0].drop("work_date"), sent[1].drop("work_date"))
         store = materialize(store)
         write_days(store, work, "punches", number)

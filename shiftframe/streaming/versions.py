@@ -15,16 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe.operators.report import EVENT_COLUMNS
-from shiftframe.operators.sequence import KEYS, with_work_date
+from shiftframe.operators.sequence import KEYS, MAX_BROADCAST_KEYS, with_work_date
 from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources.sinks import by_partition
 from shiftframe.sources.tables import read_if_present
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
 
 
+#: The batch number under which a table's state before all batches is stored.
+START = -1
+#: Of a day with more rows than this, distinct rows are found in several tasks.
+ROWS_PER_PIECE = 250_000
+
+
 def write_days(rows: DataFrame, work: str, name: str, batch: int) -> None:
     """Add a batch's rows, which have a ``work_date``, to a table."""
-    (by_partition(rows.withColumn("batch", F.lit(batch)), "work_date").write.mode("overwrite")
+    _write(by_partition(rows, "work_date"), work, name, batch)
+
+
+def write_distinct_days(punches: DataFrame, work: str, name: str, batch: int) -> None:
+    """Add a batch's distinct punches; one shuffle both brings repeats together and deals the rows out by day."""
+    most = punches.groupBy("work_date").count().agg(F.max("count")).first()[0] or 0
+    piece = F.pmod(F.xxhash64("id"), F.lit(most // ROWS_PER_PIECE + 1))
+    dealt = punches.withColumn("piece", piece).repartition("work_date", "piece")
+    _write(dealt.distinct().drop("piece"), work, name, batch)
+
+
+def _write(rows: DataFrame, work: str, name: str, batch: int) -> None:
+    # Ids are most of a row: zstd halves them, and side by side the rows of an employee
+    # take less room when they are shuffled again.
+    (rows.withColumn("batch", F.lit(batch)).sortWithinPartitions("work_date", "batch", "employee_id")
+     .write.mode("overwrite").option("compression", "zstd")
      .option("partitionOverwriteMode", "dynamic").partitionBy("work_date", "batch").parquet(os.path.join(work, name)))
 
 
@@ -34,16 +55,28 @@ def read_days(spark: SparkSession, work: str, name: str, columns: str | None = N
     return reader.parquet(os.path.join(work, name))
 
 
-def latest(rows: DataFrame) -> DataFrame:
-    """Of each employee-day the rows written last."""
-    newest = rows.groupBy(*KEYS).agg(F.max("batch").alias("batch"))
-    return rows.join(newest, [*KEYS, "batch"], "left_semi").drop("batch")
+def joinable(days: DataFrame) -> DataFrame:
+    """Employee-days computed once; while they are few, a join takes them to the other rows, which then stay in place."""
+    days = materialize(days)
+    return F.broadcast(days) if days.count() <= MAX_BROADCAST_KEYS else days
+
+
+def latest(rows: DataFrame, first: int = 0) -> DataFrame:
+    """Of each employee-day the rows written last; ``first`` is the table's first batch."""
+    later = rows.filter(F.col("batch") > first)
+    if later.isEmpty():
+        return rows.drop("batch")
+    newest = joinable(later.groupBy(*KEYS).agg(F.max("batch").alias("newest")))
+    return rows.join(newest, list(KEYS), "left").filter("newest IS NULL OR batch = newest").drop("batch", "newest")
 
 
 def of_days(rows: DataFrame, days: DataFrame, batch: int) -> DataFrame:
-    """Rows of some employee-days up to a batch; a redone batch doesn't see what came after it."""
-    return (rows.filter(F.col("batch") <= batch).join(days.select("work_date").distinct(), "work_date", "left_semi")
-            .join(days, list(KEYS), "left_semi"))
+    """A batch's own rows, and the earlier ones of some employee-days; a redone batch doesn't see what came after it."""
+    own = rows.filter(F.col("batch") == batch)
+    if batch == 0:
+        return own
+    earlier = rows.filter(F.col("batch") < batch).join(days.select("work_date").distinct(), "work_date", "left_semi")
+    return own.unionByName(earlier.join(days, list(KEYS), "left_semi"))
 
 
 def follow_punches(spark: SparkSession, tables_dir: str, name: str, per_day: Callable[[DataFrame], DataFrame],
