@@ -35,10 +35,9 @@ from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
 from shiftframe.streaming.jobs import _with_message
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
-from shiftframe.streaming.versions import START, joinable, latest, of_days, read_days, write_days, write_distinct_days
-
-STORED_PUNCHES = "id string, employee_id string, event_type string, event_time timestamp, kiosk_id string, meta string, " \
-                 "created_at timestamp"
+from shiftframe.streaming.versions import (
+    START, STORED_PUNCHES, joinable, latest, of_days, read_days, write_days, write_distinct_days,
+)
 
 
 def _day_rows(events: DataFrame, hot_day_rows: int | None | str) -> DataFrame:

@@ -24,6 +24,9 @@ from shiftframe.streaming.runs import run_stream, table_stream, work_folder
 
 #: The batch number under which a table's state before all batches is stored.
 START = -1
+#: The punches of such a state.
+STORED_PUNCHES = "id string, employee_id string, event_type string, event_time timestamp, kiosk_id string, meta string, " \
+                 "created_at timestamp"
 #: Of a day with more rows than this, distinct rows are found in several tasks.
 ROWS_PER_PIECE = 250_000
 
@@ -80,21 +83,25 @@ def of_days(rows: DataFrame, days: DataFrame, batch: int) -> DataFrame:
 
 
 def follow_punches(spark: SparkSession, tables_dir: str, name: str, per_day: Callable[[DataFrame], DataFrame],
-                   work_dir: str | None, every: str | None) -> DataFrame:
+                   work_dir: str | None, every: str | None, types: tuple[str, ...] | None = None) -> DataFrame:
     """Keep ``per_day`` of all punches current as they arrive; returns its rows at the end.
 
     ``per_day`` takes whole employee-days of punches.  A batch computes those it has
     punches for, from all that ever arrived, so late ones count for any past day.
+    Repeats stay in the log, so ``per_day`` has to count them once.  It gets punches of
+    ``types`` only, by default of all.
     """
     ensure_utc(spark)
     work = work_folder(spark, name, work_dir)
     columns = "id string, employee_id string, event_type string, event_time timestamp"
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows = materialize(with_work_date(batch.select(*EVENT_COLUMNS)).distinct())
-        write_days(rows, work, "punches", number)
-        arrived = of_days(read_days(spark, work, "punches", columns), rows.select(*KEYS).distinct(), number)
-        write_days(per_day(arrived.drop("batch").distinct()), work, name, number)
+        rows = with_work_date(batch.select(*EVENT_COLUMNS)).dropna(subset=list(KEYS))
+        write_days(rows if types is None else rows.filter(F.col("event_type").isin(*types)), work, "punches", number)
+        log = read_days(spark, work, "punches", columns)
+        days = log.filter(F.col("batch") == number).select(*KEYS).distinct()
+        arrived = of_days(log, materialize(days) if number else days, number)
+        write_days(per_day(arrived.drop("batch")), work, name, number)
 
     run_stream(table_stream(spark, tables_dir, "punches"), handle, work, every)
     if read_if_present(spark, os.path.join(work, name)) is None:

@@ -1,11 +1,15 @@
 """Tables of employee-days by batch: what is read again, moved and written.  People and punches are made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
+from shiftframe import streaming as STR
 from shiftframe.operators.sequence import with_work_date
 from shiftframe.streaming import live, versions as V
-from tests.days import la, punches
+from tests.days import fixes, la, punches, staff
 from tests.helpers import spark_rows
+from tests.test_streaming import write_tables
 
 
 def plan(df):
@@ -39,3 +43,20 @@ def test_distinct_punches_of_a_day_in_several_pieces(spark, scratch_dir, monkeyp
     rows = with_work_date(two_days(spark))
     V.write_distinct_days(rows.unionByName(rows), scratch_dir, "punches", V.START)
     assert spark_rows(V.read_days(spark, scratch_dir, "punches").select(*rows.columns)) == spark_rows(rows)
+
+
+def tables(spark, folder, **more):
+    return write_tables(os.path.join(folder, "t"), staff(spark, [("e1", "100", "Ann", True), ("e2", "200", "Bo", True)]),
+                        punches=[two_days(spark)], **more)
+
+
+def test_a_first_batch_is_computed_from_its_log_as_it_lies(spark, scratch_dir):
+    seen = []
+
+    def count(events):
+        seen.append(plan(events))
+        return events.groupBy("employee_id", "work_date").count()
+
+    got = V.follow_punches(spark, tables(spark, scratch_dir), "counts", count, os.path.join(scratch_dir, "w"), None)
+    assert {r.employee_id: r["count"] for r in got.collect()} == {"e1": 2, "e2": 1}
+    assert len(seen) == 1 and "Exchange" not in seen[0]
