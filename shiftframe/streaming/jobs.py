@@ -40,7 +40,9 @@ from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
 from shiftframe.sources.sinks import by_partition
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
-from shiftframe.streaming.versions import follow_punches
+from shiftframe.streaming.versions import (
+    START, STORED_PUNCHES, follow_punches, joinable, latest, read_days, write_days, write_distinct_days,
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -209,15 +211,10 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """
     ensure_utc(spark)
     work = work_folder(spark, "corrections", work_dir)
-    log, out, totals, rejects, originals = (os.path.join(work, p) for p in
-                                            ("fix_log", "punches", "daily_totals", "rejects", "originals"))
+    log, totals, rejects = (os.path.join(work, p) for p in ("fix_log", "daily_totals", "rejects"))
     staff = T.read_staff(spark, tables_dir)
-    if not _exists(spark, out):
-        # The original punches, written once by local day: batches read only the
-        # partitions of the days they rebuild.
-        _replace_partitions(with_work_date(T.read_punches(spark, tables_dir).distinct()), originals, "work_date")
-        _replace_partitions(spark.read.parquet(originals).withColumn("_emptied", F.lit(None).cast("boolean")),
-                            out, "work_date")
+    if not _exists(spark, os.path.join(work, "punches")):
+        write_distinct_days(with_work_date(T.read_punches(spark, tables_dir)), work, "punches", START)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A correction is logged under the local day it names, or where it names none that
@@ -230,20 +227,20 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
         _replace_partitions(bad, rejects, "log_date")
         keys = ["employee_id", "work_date"]
-        touched = (batch_rows.filter(F.col("status") == "ok")
-                   .select("employee_id", F.col("log_date").alias("work_date")).distinct())
+        touched = joinable(batch_rows.filter(F.col("status") == "ok")
+                           .select("employee_id", F.col("log_date").alias("work_date")).distinct())
         dates = touched.select("work_date").distinct()
         fixes = (spark.read.parquet(log).filter(F.col("status") == "ok")
                  .join(dates.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi")
                  .join(touched.withColumnRenamed("work_date", "log_date"), ["employee_id", "log_date"], "left_semi")
                  .drop("log_date"))
-        day_rows = (spark.read.parquet(originals).join(dates, "work_date", "left_semi")
-                    .join(touched, keys, "left_semi").drop("work_date"))
+        day_rows = materialize(read_days(spark, work, "punches", STORED_PUNCHES).filter(F.col("batch") == START)
+                               .join(touched, keys, "left_semi").select(*C.PUNCH_COLUMNS))
         table, _ = C.apply_corrections(day_rows, fixes, "submitted_at")
         fresh = materialize(with_work_date(table))
-        _replace_keys(spark, fresh, out, keys, "work_date", touched)
+        write_days(fresh, work, "punches", batch_id)
         refreshed = R.with_staff(daily_measures(fresh), staff)
         _replace_keys(spark, refreshed, totals, keys, "work_date", touched)
 
     run_stream(table_stream(spark, tables_dir, "fix_requests"), handle, work, every)
-    return read_store(spark, out).select(*C.PUNCH_COLUMNS)
+    return latest(read_days(spark, work, "punches", STORED_PUNCHES), START).select(*C.PUNCH_COLUMNS)

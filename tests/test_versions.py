@@ -60,3 +60,11 @@ def test_a_first_batch_is_computed_from_its_log_as_it_lies(spark, scratch_dir):
     got = V.follow_punches(spark, tables(spark, scratch_dir), "counts", count, os.path.join(scratch_dir, "w"), None)
     assert {r.employee_id: r["count"] for r in got.collect()} == {"e1": 2, "e2": 1}
     assert len(seen) == 1 and "Exchange" not in seen[0]
+
+
+def test_a_correction_writes_only_its_own_employee_day(spark, scratch_dir):
+    sent = fixes(spark, [(1, la(2025, 1, 9, 9, 0), "e2", "OUT", "2025-01-08T17:00", None)])
+    folder, work = tables(spark, scratch_dir, fix_requests=[sent]), os.path.join(scratch_dir, "w")
+    assert STR.stream_corrections(spark, folder, work).count() == 4
+    written = V.read_days(spark, work, "punches").filter("batch = 0")
+    assert sorted((r.employee_id, r.event_type) for r in written.collect()) == [("e2", "IN"), ("e2", "OUT")]
