@@ -9,6 +9,9 @@ from shiftframe.functions.timezone import micros_between
 from shiftframe.operators.sequence import sequence_features
 from shiftframe.schema import BUSINESS_TZ, PAID_BREAK_ALLOWANCE_US
 
+#: The punches that begin or end a paid break.
+BREAK_TYPES = ("PAID10_START", "PAID10_END", "OUT")
+
 
 def paid_breaks(events: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Every start of a paid break, when its ten minutes are over, and whether it is ``overdue`` then.
@@ -18,7 +21,7 @@ def paid_breaks(events: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     and work_date; exact repeats count once.
     """
     ends = F.when(F.col("event_type") == "PAID10_END", "OUT").otherwise(F.col("event_type"))
-    rows = events.filter(F.col("event_type").isin("PAID10_START", "PAID10_END", "OUT")).withColumn("event_type", ends)
+    rows = events.filter(F.col("event_type").isin(*BREAK_TYPES)).withColumn("event_type", ends)
     midnight = F.to_utc_timestamp(F.date_add("work_date", 1).cast("timestamp"), tz)
     lasted = micros_between(F.coalesce(F.col("next_out.t"), midnight), "event_time")
     return (sequence_features(rows).filter("event_type = 'PAID10_START'")

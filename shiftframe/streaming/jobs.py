@@ -34,7 +34,7 @@ from shiftframe.operators import report as R
 from shiftframe.operators import rules as RU
 from shiftframe.operators import state as SS
 from shiftframe.operators.daily import daily_measures
-from shiftframe.operators.overdue import paid_breaks
+from shiftframe.operators.overdue import BREAK_TYPES, paid_breaks
 from shiftframe.operators.sequence import with_work_date
 from shiftframe.session import ensure_utc, materialize
 from shiftframe.sources import tables as T
@@ -152,7 +152,7 @@ def stream_break_alerts(spark: SparkSession, tables_dir: str, work_dir: str | No
     default all time has passed).  A late punch that ended the break in time
     withdraws the alert.
     """
-    breaks = follow_punches(spark, tables_dir, "breaks", paid_breaks, work_dir, every).filter("overdue")
+    breaks = follow_punches(spark, tables_dir, "breaks", paid_breaks, work_dir, every, BREAK_TYPES).filter("overdue")
     due = breaks if now is None else breaks.filter(F.col("alert_time") <= instant_literal(now))
     return due.select("id", "employee_id", "start_time", "alert_time")
 

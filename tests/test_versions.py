@@ -68,3 +68,9 @@ def test_a_correction_writes_only_its_own_employee_day(spark, scratch_dir):
     assert STR.stream_corrections(spark, folder, work).count() == 4
     written = V.read_days(spark, work, "punches").filter("batch = 0")
     assert sorted((r.employee_id, r.event_type) for r in written.collect()) == [("e2", "IN"), ("e2", "OUT")]
+
+
+def test_break_alerts_log_only_punches_that_begin_or_end_breaks(spark, scratch_dir):
+    work = os.path.join(scratch_dir, "w")
+    assert STR.stream_break_alerts(spark, tables(spark, scratch_dir), work).count() == 0
+    assert [r.id for r in V.read_days(spark, work, "punches").collect()] == ["p2"]
