@@ -74,3 +74,14 @@ def test_break_alerts_log_only_punches_that_begin_or_end_breaks(spark, scratch_d
     work = os.path.join(scratch_dir, "w")
     assert STR.stream_break_alerts(spark, tables(spark, scratch_dir), work).count() == 0
     assert [r.id for r in V.read_days(spark, work, "punches").collect()] == ["p2"]
+
+
+def test_repeats_in_one_batch_and_in_a_later_one_count_once_on_the_board(spark, scratch_dir):
+    folder, work = tables(spark, scratch_dir), os.path.join(scratch_dir, "w")
+    rest = punches(spark, [("p4", "e2", "PAID10_START", la(2025, 1, 8, 10, 0)), ("p5", "e2", "PAID10_END", la(2025, 1, 8, 10, 9))])
+    for _ in range(2):
+        rest.unionByName(rest).coalesce(1).write.mode("append").parquet(os.path.join(folder, "punches.parquet"))
+        board = {r.employee_id: (r.status, r.paid10_completed) for r in STR.stream_today_status(spark, folder, work).collect()}
+        assert board == {"e1": ("Not clocked in", 0), "e2": ("Clocked in", 1)}
+    log = V.read_days(spark, work, "punches")
+    assert "Exchange" not in plan(V.of_days(log, log, 0))
