@@ -85,3 +85,10 @@ def test_repeats_in_one_batch_and_in_a_later_one_count_once_on_the_board(spark,
         assert board == {"e1": ("Not clocked in", 0), "e2": ("Clocked in", 1)}
     log = V.read_days(spark, work, "punches")
     assert "Exchange" not in plan(V.of_days(log, log, 0))
+
+
+def test_rows_of_a_single_batch_are_the_latest_as_they_lie(spark, scratch_dir):
+    work = os.path.join(scratch_dir, "w")
+    items = STR.stream_open_items(spark, tables(spark, scratch_dir), work)
+    assert {r.employee_id: r.missing_label for r in items.collect()} == {"e1": "No missing punches found", "e2": "Missing OUT"}
+    assert "Exchange" not in plan(V.latest(V.read_days(spark, work, "open_items")))
