@@ -7,8 +7,8 @@ rows for any past day are therefore applied (no watermark), the result never
 depends on arrival order, and a restart from the checkpoint either skips a
 committed batch or redoes it with the same outcome.
 
-Jobs that follow the punches only add to their tables (see
-:mod:`shiftframe.streaming.versions`); those that follow requests replace the rows
+Jobs that follow the punches, and the store of corrected ones, only add to their tables (see
+:mod:`shiftframe.streaming.versions`); other tables of requests replace the rows
 of the requests they decided anew in the partitions of those days.
 
 Outputs live under a run folder inside the shared checkpoint directory
