@@ -42,7 +42,7 @@ from shiftframe.streaming.versions import (
 
 def _day_rows(events: DataFrame, hot_day_rows: int | None | str) -> DataFrame:
     board = SS.end_of_day_state_by_id(events).withColumn("status", SS.status_label())
-    return (daily_measures(events, hot_day_rows=hot_day_rows).join(SS.open_items(events), list(KEYS))
+    return (daily_measures(events, hot_day_rows=hot_day_rows).join(SS.open_items_by_id(events), list(KEYS))
             .join(board, list(KEYS)))
 
 
