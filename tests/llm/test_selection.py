@@ -169,6 +169,16 @@ def test_perplexity_knows_every_trusted_word(spark):
     assert found[0] + 3 < found[2] and found[0] + 3 < found[1]
 
 
+def test_words_and_bigrams_travel_in_few_bytes(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.sample("abcdefghijklmnop", 6)) for _ in range(3000)]
+    texts = [[rng.choice(words) for _ in range(300)] for _ in range(200)]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string").coalesce(1)
+    parts = perplexity._blocks(docs, 6).filter("kind = 2")
+    entries = sum(len({*t}) + len({*zip(t, t[1:])}) for t in texts)
+    assert parts.agg(F.sum(F.octet_length("part"))).first()[0] < 6 * entries
+
+
 def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     letters = {"xx": "aeioubdg", "yy": "aeiouklp", "zz": "aeioumnr"}
