payroll_runs: shuffle punches once for versions, measures and differences

Symptom: payroll_runs wrote 874 MB of shuffle data for 92 MB of punches, nearly ten times its input.
Evidence: Punches were shuffled to drop repeats, again to join the versions of their day (in two jobs) and again for the daily measures, whose key hid the employee in a struct, so that no earlier partitioning could be used.
Fix: The daily measures take the version as a third key column, so one shuffle by employee and day serves the join, the measures and the differences between versions. The measures count repeats once anyway. Versions, last run and busiest day come from one count per employee-day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 434 s, shuffle 10.03 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 348 MB; at 6 GB of input CPU 3837 -> 1617 s, shuffle 61.50 -> 13.91 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 7.85 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 382 MB; with hot keys, at 1 GB of input CPU 827 -> 450 s, shuffle 9.67 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 382 MB.

@@ -52,16 +52,17 @@ def measure_aggregates() -> list[Column]:
     ]
 
 
-def daily_measures(events: DataFrame, inclusive_tie: bool = False, hot_day_rows: int | None | str = "session") -> DataFrame:
+def daily_measures(events: DataFrame, inclusive_tie: bool = False, hot_day_rows: int | None | str = "session",
+                   keys: tuple[str, ...] = KEYS) -> DataFrame:
     """One row per (employee_id, work_date) with the day's measures.
 
     ``events`` needs id, employee_id, event_type, event_time and work_date; exact
     repeats are removed.  ``inclusive_tie`` selects the older export rule where an
-    OUT at the same instant as the next IN still closes the pair.  ``hot_day_rows`` is
-    as for :func:`sequence_features`.
+    OUT at the same instant as the next IN still closes the pair.  ``hot_day_rows`` and
+    ``keys`` are as for :func:`sequence_features`.
     """
-    rows = with_row_measures(sequence_features(events, hot_day_rows), inclusive_tie)
-    return rows.groupBy(*KEYS).agg(*measure_aggregates())
+    rows = with_row_measures(sequence_features(events, hot_day_rows, keys=keys), inclusive_tie)
+    return rows.groupBy(*keys).agg(*measure_aggregates())
 
 
 def shift_pairs(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftframe.functions.timezone import local_date, to_date_value
 from shiftframe.operators.daily import daily_measures
-from shiftframe.operators.sequence import with_work_date
+from shiftframe.operators.sequence import KEYS, hot_day_settings, with_work_date
 from shiftframe.schema import BUSINESS_TZ
 from shiftframe.session import materialize
 
@@ -23,22 +23,26 @@ def payroll_runs(punches: DataFrame, staff: DataFrame, first, days: int = 14, tz
 
     A day is measured once for each run that learned something new about it, which
     for most days is one: a version of a day is a day of its own to the daily
-    measures.  A run pays the difference to the version before.
+    measures.  A run pays the difference to the version before.  Punches are shuffled
+    once, by employee and day, which serves the versions, the measures and the differences.
     """
     first = to_date_value(first)
     run_of = lambda date: F.greatest(F.floor(F.datediff(date, F.lit(first)) / F.lit(days)), F.lit(0)).cast("int")
-    last_written = punches.agg(F.max(local_date("created_at", tz))).first()[0]
-    last_run = 0 if last_written is None else max(0, (last_written - first).days // days)
-    known = materialize(with_work_date(punches.select("id", "employee_id", "event_type", "event_time", "created_at").distinct(), tz)
-                        .filter(F.col("work_date") >= F.lit(first))
-                        .withColumn("own_run", run_of(F.col("work_date")))
-                        .withColumn("run", F.greatest("own_run", run_of(local_date("created_at", tz))))
-                        .filter(F.col("run") <= last_run).drop("created_at"))
-    versions = known.select("employee_id", "work_date", F.col("run").alias("as_of")).distinct()
-    seen = (known.join(versions, ["employee_id", "work_date"]).filter("run <= as_of")
-            .select("id", F.struct(F.col("employee_id").alias("id"), "as_of").alias("employee_id"), "event_type", "event_time", "work_date"))
-    nets = daily_measures(seen).select(F.col("employee_id.id").alias("employee_id"), F.col("employee_id.as_of").alias("run"), "work_date", "net_us")
-    before = F.lag("net_us", 1, 0).over(Window.partitionBy("employee_id", "work_date").orderBy("run"))
+    written = run_of(local_date("created_at", tz))
+    punches = (with_work_date(punches.select("id", "employee_id", "event_type", "event_time", "created_at"), tz)
+               .withColumn("run", F.greatest(run_of(F.col("work_date")), written)))
+    learned = materialize(punches.groupBy(*KEYS, "run").agg(F.count(F.lit(1)).alias("rows"), F.max(written).alias("written")))
+    last_run, most = (learned.groupBy(*KEYS).agg(F.max("written").alias("written"), F.sum("rows").alias("rows"))
+                      .agg(F.max("written"), F.max("rows")).first())
+    counts = (F.col("work_date") >= F.lit(first)) & (F.col("run") <= F.lit(last_run or 0))
+    versions = learned.filter(counts).select(*KEYS, F.col("run").alias("as_of"))
+    # Hashing the versions spares a sort of all punches.
+    seen = (punches.filter(counts).drop("created_at").join(versions.hint("shuffle_hash"), list(KEYS))
+            .filter("run <= as_of").drop("run"))
+    hot = (most or 0) > hot_day_settings(punches)[0]
+    nets = (daily_measures(seen, hot_day_rows="session" if hot else None, keys=(*KEYS, "as_of"))
+            .select(*KEYS, F.col("as_of").alias("run"), "net_us"))
+    before = F.lag("net_us", 1, 0).over(Window.partitionBy(*KEYS).orderBy("run"))
     own = F.col("run") == run_of(F.col("work_date"))
     paid = (nets.withColumn("change", F.col("net_us") - before).groupBy("employee_id", "run")
             .agg(F.sum(F.when(own, F.col("change")).otherwise(0)).cast("long").alias("period_us"),

@@ -114,25 +114,25 @@ def _features(rows: DataFrame, w: Window) -> DataFrame:
     )
 
 
-def hot_days(events: DataFrame, hot_day_rows: int) -> DataFrame:
+def hot_days(events: DataFrame, hot_day_rows: int, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """(employee_id, work_date) keys with more than ``hot_day_rows`` rows.
 
     Counted map-side first, so the shuffle carries one small row per key and task.
     At most (rows / hot_day_rows) keys qualify; they are counted before any
     broadcast (see :func:`hot_key_join_side`).
     """
-    counts = events.select(*KEYS).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > hot_day_rows).select(*KEYS)
+    counts = events.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > hot_day_rows).select(*keys)
 
 
-def _whole_days(events: DataFrame) -> DataFrame:
-    w = backward_window()
+def _whole_days(events: DataFrame, day: tuple[str, ...]) -> DataFrame:
+    w = backward_window(day)
     return _features(drop_repeats(events, w), w)
 
 
-def _sliced_days(events: DataFrame, slice_seconds: int) -> DataFrame:
+def _sliced_days(events: DataFrame, slice_seconds: int, day: tuple[str, ...]) -> DataFrame:
     """Features for hot days, computed per time slice and stitched across slices."""
-    keys = (*KEYS, "_slice")
+    keys = (*day, "_slice")
     parts = events.withColumn(
         "_slice", F.floor(F.unix_micros("event_time") / F.lit(slice_seconds * 1_000_000)).cast("long"))
     w = backward_window(keys)
@@ -148,7 +148,7 @@ def _sliced_days(events: DataFrame, slice_seconds: int) -> DataFrame:
                  F.col("event_type").alias("ty")).alias("_head"),
         F.when(F.col("event_type") == "OUT", stamp).otherwise(F.col("next_out")).alias("_head_out"),
         F.when(F.col("event_type") == "IN", stamp).otherwise(F.col("next_in")).alias("_head_in"))
-    by_slice = Window.partitionBy(*KEYS).orderBy(F.col("_slice").desc())
+    by_slice = Window.partitionBy(*day).orderBy(F.col("_slice").desc())
     later = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     after = summary.select(
         *keys,
@@ -167,7 +167,7 @@ def _sliced_days(events: DataFrame, slice_seconds: int) -> DataFrame:
 
 
 def sequence_features(events: DataFrame, hot_day_rows: int | None | str = "session",
-                      slice_seconds: int | None = None) -> DataFrame:
+                      slice_seconds: int | None = None, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """One row per distinct punch with what follows it within its employee-day.
 
     Input columns: id, employee_id, event_type, event_time, work_date.
@@ -179,17 +179,18 @@ def sequence_features(events: DataFrame, hot_day_rows: int | None | str = "sessi
     cold days keep that plan and hot days are processed per time slice.
     ``hot_day_rows=None`` skips the check; by default the threshold and the slice
     width come from the session settings (see :func:`hot_day_settings`).
+    ``keys`` may have more columns than KEYS, where an employee-day occurs in versions.
     """
     if hot_day_rows is None:
-        return _whole_days(events)
+        return _whole_days(events, keys)
     default_rows, default_width = hot_day_settings(events)
     hot_day_rows = default_rows if hot_day_rows == "session" else hot_day_rows
     slice_seconds = default_width if slice_seconds is None else slice_seconds
-    hot_keys = hot_key_join_side(hot_days(events, hot_day_rows))
+    hot_keys = hot_key_join_side(hot_days(events, hot_day_rows, keys))
     if hot_keys is None:
-        return _whole_days(events)
-    cold = _whole_days(events.join(hot_keys, list(KEYS), "left_anti"))
-    warm = _sliced_days(events.join(hot_keys, list(KEYS), "left_semi"), slice_seconds)
+        return _whole_days(events, keys)
+    cold = _whole_days(events.join(hot_keys, list(keys), "left_anti"), keys)
+    warm = _sliced_days(events.join(hot_keys, list(keys), "left_semi"), slice_seconds, keys)
     return cold.unionByName(warm)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -58,6 +59,39 @@ def test_payroll_runs(spark, rows, first, length):
     assert spark_rows(got) == norm_rows(paid_by_run(table, codes, first, length))
 
 
+def test_payroll_runs_with_hot_days(spark, rows):
+    spark.conf.set("spark.shiftframe.hotDayRows", "5")
+    try:
+        sliced = spark_rows(jobs.payroll_runs(spark, rows[0]))
+    finally:
+        spark.conf.unset("spark.shiftframe.hotDayRows")
+    assert sliced == spark_rows(jobs.payroll_runs(spark, rows[0]))
+
+
+def test_payroll_runs_shuffle_punches_once(spark, rows):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    try:
+        plan = jobs.payroll_runs(spark, rows[0])._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sum("event_type#" in columns for columns in shuffled) == 1
+
+
+def test_payroll_runs_count_repeats_once_and_leave_out_punches_without_time_or_employee(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "t")
+    start, end, late = la(2024, 1, 2, 9, 0), la(2024, 1, 2, 10, 0), la(2024, 1, 20, 9, 0)
+    worked = [("a", "e1", "IN", start), ("b", "e1", "OUT", end), ("c", "e1", "OUT", la(2024, 1, 2, 9, 30), "{}", late),
+              ("d", "e1", "IN", None, "{}", late), ("e", None, "IN", start), ("f", None, "OUT", end)]
+    write_tables(folder, staff(spark, [("e1", "100", "Ann", True)]), punches=[punches(spark, worked + worked[:3])])
+    assert sorted((r.run_start.day, r.period_us, r.adjustment_us) for r in jobs.payroll_runs(spark, folder).collect()) == [
+        (1, 3_600_000_000, 0), (15, 0, -1_800_000_000)]
+    nothing = os.path.join(scratch_dir, "n")
+    write_tables(nothing, staff(spark, [("e1", "100", "Ann", True)]), punches=[punches(spark, [])])
+    assert jobs.payroll_runs(spark, nothing).collect() == []
+
+
 def test_closed_runs_stay_as_they_were_paid(spark, scratch_dir):
     folder, store = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "runs")
     worked = punches(spark, [("a", "e1", "IN", la(2024, 1, 2, 9, 0)), ("b", "e1", "OUT", la(2024, 1, 2, 10, 0))])
