@@ -13,6 +13,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,16 +55,17 @@ def measure_aggregates() -> list[Column]:
 
 
 def daily_measures(events: DataFrame, inclusive_tie: bool = False, hot_day_rows: int | None | str = "session",
-                   keys: tuple[str, ...] = KEYS) -> DataFrame:
+                   keys: tuple[str, ...] = KEYS, more: Sequence[Column] = ()) -> DataFrame:
     """One row per (employee_id, work_date) with the day's measures.
 
     ``events`` needs id, employee_id, event_type, event_time and work_date; exact
     repeats are removed.  ``inclusive_tie`` selects the older export rule where an
     OUT at the same instant as the next IN still closes the pair.  ``hot_day_rows`` and
-    ``keys`` are as for :func:`sequence_features`.
+    ``keys`` are as for :func:`sequence_features`.  ``more`` are further aggregates over a day's
+    punches, which save their readers a pass over these.
     """
     rows = with_row_measures(sequence_features(events, hot_day_rows, keys=keys), inclusive_tie)
-    return rows.groupBy(*keys).agg(*measure_aggregates())
+    return rows.groupBy(*keys).agg(*measure_aggregates(), *more)
 
 
 def shift_pairs(events: DataFrame) -> DataFrame:

@@ -36,24 +36,26 @@ from shiftframe.sources import tables as T
 from shiftframe.streaming.jobs import _with_message
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
 from shiftframe.streaming.versions import (
-    START, STORED_PUNCHES, joinable, latest, of_days, read_days, write_days, write_distinct_days,
+    START, STORED_PUNCHES, earlier_of_days, joinable, latest, on_dates_of, read_days, write_days, write_distinct_days,
 )
 
 
 def _day_rows(events: DataFrame, hot_day_rows: int | None | str) -> DataFrame:
-    board = SS.end_of_day_state_by_id(events).withColumn("status", SS.status_label())
-    return (daily_measures(events, hot_day_rows=hot_day_rows).join(SS.open_items_by_id(events), list(KEYS))
-            .join(board, list(KEYS)))
+    days = daily_measures(events, hot_day_rows=hot_day_rows, more=[*SS.open_punches(), *SS.clock_state()])
+    return (SS.end_of_day_state_by_id(SS.open_items_by_id(days, gathered=True), gathered=True)
+            .withColumn("status", SS.status_label()))
 
 
-def day_rows(store: DataFrame) -> DataFrame:
+def day_rows(store: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per employee-day of the store: daily measures, open punches and clock status.
 
-    All three come from one shuffle, which brings each employee-day into one task.
-    Hot employee-days are left to the operators, which spread them.
+    All three come from one pass over the punches, after a shuffle that brings each employee-day into one task.
+    Hot employee-days are left to the operators, which spread them.  ``sizes`` is as for
+    ``write_distinct_days``.
     """
     events = store.select(F.col("place").alias("id"), "employee_id", "event_type", "event_time", "work_date")
-    hot = hot_key_join_side(hot_days(events, hot_day_settings(events)[0]))
+    most = hot_day_settings(events)[0]
+    hot = hot_key_join_side(hot_days(events, most) if sizes is None else sizes.filter(F.col("count") > most).select(*KEYS))
     if hot is None:
         return _day_rows(events.repartition(*KEYS), None)
     return (_day_rows(events.join(hot, list(KEYS), "left_anti").repartition(*KEYS), None)
@@ -118,9 +120,11 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
     work = work_folder(spark, "live-clock", work_dir)
     staff = T.read_staff(spark, tables_dir)
     if T.read_if_present(spark, os.path.join(work, "days")) is None:
-        write_distinct_days(with_work_date(T.read_punches(spark, tables_dir)), work, "punches", START)
+        punches = with_work_date(T.read_punches(spark, tables_dir))
+        sizes = materialize(punches.groupBy(*KEYS).count())
+        write_distinct_days(punches, work, "punches", START, sizes)
         stored = read_days(spark, work, "punches", STORED_PUNCHES).withColumn("place", stored_place(F.col("id")))
-        write_days(day_rows(stored), work, "days", START)
+        write_days(day_rows(stored, sizes), work, "days", START)
 
     def handle(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -134,17 +138,20 @@ def stream_live_clock(spark: SparkSession, tables_dir: str, work_dir: str | None
         touched = materialize(requests.filter("status = 'ok'").select(*KEYS)
                               .unionByName(fixes.filter("status = 'ok'").select(*KEYS)).distinct())
 
-        def of_touched_days(name, like):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema if f.name != "work_date")
-            sent = of_days(read_days(spark, work, name, columns), touched, number).filter("status = 'ok'").drop("batch")
-            return sent.distinct() if number else sent  # each batch's rows are distinct
+        def of_touched_days(name, own):
+            if number:  # each batch's rows are distinct
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema if f.name != "work_date")
+                earlier = earlier_of_days(read_days(spark, work, name, columns), touched, number).drop("batch")
+                own = own.unionByName(earlier).distinct()
+            return own.filter("status = 'ok'")
 
         # Only those touched days that have punches from the start are looked for in the store.
-        began = read_days(spark, work, "days", "employee_id string").filter(F.col("batch") == START).select(*KEYS)
+        at_start = (F.col("batch") == START) & on_dates_of(touched)
+        began = read_days(spark, work, "days", "employee_id string").filter(at_start).select(*KEYS)
         began = joinable(began.join(touched, list(KEYS), "left_semi"))
-        punches = materialize(read_days(spark, work, "punches", STORED_PUNCHES).filter(F.col("batch") == START)
+        punches = materialize(read_days(spark, work, "punches", STORED_PUNCHES).filter(at_start)
                               .join(began, list(KEYS), "left_semi"))
-        sent = [of_touched_days(name, like) for name, like in (("requests", requests), ("fixes", fixes))]
+        sent = [of_touched_days(name, own) for name, own in (("requests", requests), ("fixes", fixes))]
         store, decisions = replay(punches, sent[0].drop("work_date"), sent[1].drop("work_date"))
         store = materialize(store)
         write_days(store, work, "punches", number)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftframe.operators.report import EVENT_COLUMNS
@@ -36,9 +36,13 @@ def write_days(rows: DataFrame, work: str, name: str, batch: int) -> None:
     _write(by_partition(rows, "work_date"), work, name, batch)
 
 
-def write_distinct_days(punches: DataFrame, work: str, name: str, batch: int) -> None:
-    """Add a batch's distinct punches; one shuffle both brings repeats together and deals the rows out by day."""
-    most = punches.groupBy("work_date").count().agg(F.max("count")).first()[0] or 0
+def write_distinct_days(punches: DataFrame, work: str, name: str, batch: int, sizes: DataFrame | None = None) -> None:
+    """Add a batch's distinct punches; one shuffle both brings repeats together and deals the rows out by day.
+
+    ``sizes`` has their number per employee-day as ``count``, if that is known; else they are counted here.
+    """
+    per_day = punches.groupBy("work_date").count() if sizes is None else sizes.groupBy("work_date").agg(F.sum("count").alias("count"))
+    most = per_day.agg(F.max("count")).first()[0] or 0
     piece = F.pmod(F.xxhash64("id"), F.lit(most // ROWS_PER_PIECE + 1))
     dealt = punches.withColumn("piece", piece).repartition("work_date", "piece")
     _write(dealt.distinct().drop("piece"), work, name, batch)
@@ -73,13 +77,20 @@ def latest(rows: DataFrame, first: int = 0) -> DataFrame:
     return rows.join(newest, list(KEYS), "left").filter("newest IS NULL OR batch = newest").drop("batch", "newest")
 
 
+def on_dates_of(days: DataFrame, date: str = "work_date") -> Column:
+    """Whether a row is on one of the dates of ``days``; of a table filtered by it only the files of these dates are read."""
+    return F.col(date).isin([row[0] for row in days.select(date).distinct().collect()])
+
+
+def earlier_of_days(rows: DataFrame, days: DataFrame, batch: int) -> DataFrame:
+    """What the batches before one wrote of some employee-days; a redone batch doesn't see what came after it."""
+    return rows.filter(F.col("batch") < batch).filter(on_dates_of(days)).join(days, list(KEYS), "left_semi")
+
+
 def of_days(rows: DataFrame, days: DataFrame, batch: int) -> DataFrame:
-    """A batch's own rows, and the earlier ones of some employee-days; a redone batch doesn't see what came after it."""
+    """A batch's own rows, and the earlier ones of some employee-days."""
     own = rows.filter(F.col("batch") == batch)
-    if batch == 0:
-        return own
-    earlier = rows.filter(F.col("batch") < batch).join(days.select("work_date").distinct(), "work_date", "left_semi")
-    return own.unionByName(earlier.join(days, list(KEYS), "left_semi"))
+    return own if batch == 0 else own.unionByName(earlier_of_days(rows, days, batch))
 
 
 def follow_punches(spark: SparkSession, tables_dir: str, name: str, per_day: Callable[[DataFrame], DataFrame],

@@ -1,6 +1,7 @@
 """Tables of employee-days by batch: what is read again, moved and written.  People and punches are made up for the tests."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,35 @@ def test_a_stores_days_are_read_in_one_shuffle(spark):
         ("e1", 8, False), ("e2", 0, True)]
 
 
+def test_a_stores_days_are_read_in_one_pass(spark):
+    store = with_work_date(two_days(spark)).withColumn("place", F.concat(F.lit("0"), "id"))
+    assert plan(live.day_rows(store)).count("REPARTITION_BY_COL") == 1
+
+
+def test_sizes_that_are_known_find_the_same_hot_days(spark, scratch_dir):
+    rows = with_work_date(two_days(spark))
+    store, sizes = rows.withColumn("place", F.concat(F.lit("0"), "id")), rows.groupBy("employee_id", "work_date").count()
+    V.write_distinct_days(rows.unionByName(rows), scratch_dir, "punches", V.START, sizes)
+    assert spark_rows(V.read_days(spark, scratch_dir, "punches").select(*rows.columns)) == spark_rows(rows)
+    expected = spark_rows(live.day_rows(store))
+    spark.conf.set("spark.shiftframe.hotDayRows", "1")
+    try:
+        days = live.day_rows(store, sizes)
+        assert "Union" in plan(days) and spark_rows(days) == expected
+    finally:
+        spark.conf.unset("spark.shiftframe.hotDayRows")
+
+
+def test_earlier_rows_come_from_the_files_of_the_days_dates_only(spark, scratch_dir):
+    rows = with_work_date(two_days(spark))
+    V.write_days(rows, scratch_dir, "punches", 0)
+    log, day = V.read_days(spark, scratch_dir, "punches"), rows.filter("id = 'p3'").select("employee_id", "work_date")
+    earlier = V.earlier_of_days(log, day, 1)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(work_date#\d+ = 2025-01-08\)", plan(earlier))
+    assert [r.id for r in earlier.collect()] == ["p3"]
+    assert V.earlier_of_days(log, day.limit(0), 1).count() == 0
+
+
 def test_a_hot_day_reads_like_any_other(spark):
     store = with_work_date(two_days(spark)).withColumn("place", F.concat(F.lit("0"), "id"))
     expected = spark_rows(live.day_rows(store))
