@@ -41,7 +41,7 @@ from shiftframe.sources import tables as T
 from shiftframe.sources.sinks import by_partition
 from shiftframe.streaming.runs import run_stream, table_stream, work_folder
 from shiftframe.streaming.versions import (
-    START, STORED_PUNCHES, follow_punches, joinable, latest, read_days, write_days, write_distinct_days,
+    START, STORED_PUNCHES, follow_punches, joinable, latest, on_dates_of, read_days, write_days, write_distinct_days,
 )
 
 
@@ -223,18 +223,17 @@ def stream_corrections(spark: SparkSession, tables_dir: str, work_dir: str | Non
         rows = checked.withColumn("log_date", F.when(F.col("status") == "ok", F.to_date("local_time"))
                                   .otherwise(F.to_date(F.from_utc_timestamp("submitted_at", S.BUSINESS_TZ))))
         batch_rows = _append_new(spark, rows, log, "request_id", "log_date")
-        logged = spark.read.parquet(log).join(batch_rows.select("log_date").distinct(), "log_date", "left_semi")
+        logged = materialize(spark.read.parquet(log).filter(on_dates_of(batch_rows, "log_date")))
         bad = _with_message(logged.filter(F.col("status") != "ok"), "status", S.CORRECTION_MESSAGES)
         _replace_partitions(bad, rejects, "log_date")
         keys = ["employee_id", "work_date"]
         touched = joinable(batch_rows.filter(F.col("status") == "ok")
                            .select("employee_id", F.col("log_date").alias("work_date")).distinct())
-        dates = touched.select("work_date").distinct()
-        fixes = (spark.read.parquet(log).filter(F.col("status") == "ok")
-                 .join(dates.withColumnRenamed("work_date", "log_date"), "log_date", "left_semi")
+        fixes = (logged.filter(F.col("status") == "ok")
                  .join(touched.withColumnRenamed("work_date", "log_date"), ["employee_id", "log_date"], "left_semi")
                  .drop("log_date"))
-        day_rows = materialize(read_days(spark, work, "punches", STORED_PUNCHES).filter(F.col("batch") == START)
+        day_rows = materialize(read_days(spark, work, "punches", STORED_PUNCHES)
+                               .filter((F.col("batch") == START) & on_dates_of(touched))
                                .join(touched, keys, "left_semi").select(*C.PUNCH_COLUMNS))
         table, _ = C.apply_corrections(day_rows, fixes, "submitted_at")
         fresh = materialize(with_work_date(table))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftframe import streaming as STR
 from shiftframe.operators.sequence import with_work_date
-from shiftframe.streaming import live, versions as V
+from shiftframe.streaming import jobs, live, versions as V
 from tests.days import fixes, la, punches, staff
 from tests.helpers import spark_rows
 from tests.test_streaming import write_tables
@@ -100,6 +100,14 @@ def test_a_correction_writes_only_its_own_employee_day(spark, scratch_dir):
     assert sorted((r.employee_id, r.event_type) for r in written.collect()) == [("e2", "IN"), ("e2", "OUT")]
 
 
+def test_a_correction_reads_only_the_stored_punches_of_its_date(spark, scratch_dir, monkeypatch):
+    plans, materialize = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: plans.append(plan(df)) or materialize(df))
+    sent = fixes(spark, [(1, la(2025, 1, 9, 9, 0), "e2", "OUT", "2025-01-08T17:00", None)])
+    assert STR.stream_corrections(spark, tables(spark, scratch_dir, fix_requests=[sent])).count() == 4
+    assert any(re.search(r"PartitionFilters: \[[^\]]*\(work_date#\d+ = 2025-01-08\)", text) for text in plans)
+
+
 def test_break_alerts_log_only_punches_that_begin_or_end_breaks(spark, scratch_dir):
     work = os.path.join(scratch_dir, "w")
     assert STR.stream_break_alerts(spark, tables(spark, scratch_dir), work).count() == 0
